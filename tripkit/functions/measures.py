@@ -1,0 +1,38 @@
+"""Aggregates whose result does not depend on row order or partitioning.
+
+A sum of doubles changes in its last bits with the order rows are added, so the same report could differ
+between two runs on a cluster. Money and distances are therefore summed as whole units of a fixed scale
+(cents for dollars, thousandths for miles) in 64-bit integers: exact, associative, and as fast as a long sum.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+CENTS = 100
+THOUSANDTHS = 1000
+
+
+def _col(c: str | Column) -> Column:
+    return F.col(c) if isinstance(c, str) else c
+
+
+def scaled_units(value: str | Column, scale: int = CENTS) -> Column:
+    """The value in whole units of ``1/scale`` (rounded half away from zero), as a bigint."""
+    return F.round(_col(value) * F.lit(scale)).cast("bigint")
+
+
+def exact_sum(value: str | Column, scale: int = CENTS) -> Column:
+    """Sum of the value at a fixed scale, as a double; NULLs skipped, NULL when every value is NULL."""
+    return F.sum(scaled_units(value, scale)).cast("double") / F.lit(float(scale))
+
+
+def exact_mean(value: str | Column, scale: int = CENTS) -> Column:
+    """Mean of the non-NULL values at a fixed scale, as a double; NULL when there are none."""
+    return (F.sum(scaled_units(value, scale)).cast("double") / F.lit(float(scale))) / F.count(_col(value))
+
+
+def exact_mean_integral(value: str | Column) -> Column:
+    """Mean of an integral column (counts, ids) from its exact sum."""
+    return F.sum(_col(value).cast("bigint")).cast("double") / F.count(_col(value))
