@@ -84,3 +84,11 @@ def between_instants(ts: str | Column, lo, hi) -> Column:
 def day_of_week_monday(ts: str | Column) -> Column:
     """Day of the week from 1 (Monday) to 7 (Sunday)."""
     return (F.weekday(_col(ts)) + 1).cast("int")
+
+
+def parse_timestamp(text: str | Column, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
+    """Parse text as a zoneless timestamp and fail the job on text that does not parse (ANSI mode).
+
+    For cleaned loads, where a malformed time means a broken file; raw landings use ``strict_timestamp``.
+    """
+    return F.to_timestamp_ntz(_col(text), F.lit(fmt))

@@ -34,10 +34,13 @@ def external_parquet_table(spark: SparkSession, table: str, path: str) -> DataFr
     return spark.table(table)
 
 
-def external_csv_table(spark: SparkSession, table: str, path: str, header: bool = True) -> DataFrame:
-    """Name CSV files (one root, globs allowed) as a table with every column as text."""
+def external_csv_table(spark: SparkSession, table: str, path: str, header: bool = True,
+                       recursive: bool = False) -> DataFrame:
+    """Name the CSV files under one root (plain or compressed) as a table with every column as text;
+    ``recursive`` also reads files in sub-folders."""
     _replace(spark, table)
-    spark.catalog.createTable(table, path=path, source="csv", header=str(header).lower())
+    spark.catalog.createTable(table, path=path, source="csv", header=str(header).lower(),
+                              recursiveFileLookup=str(recursive).lower())
     return spark.table(table)
 
 
