@@ -92,12 +92,12 @@ def _encoded_inputs(df: DataFrame) -> DataFrame:
                            **{f"{c}__cat": F.coalesce(F.col(c), F.lit(NULL_CATEGORY)) for c in CATEGORICAL}})
 
 
-def _with_null_label(model: StringIndexerModel, column: str) -> StringIndexerModel:
-    labels = list(model.labels)
-    if NULL_CATEGORY not in labels:
-        labels.append(NULL_CATEGORY)
-    return StringIndexerModel.from_labels(labels, inputCol=f"{column}__cat", outputCol=f"{column}__idx",
-                                          handleInvalid="keep")
+def _with_null_labels(model: StringIndexerModel) -> list[StringIndexerModel]:
+    """One indexer per categorical feature from the jointly fitted labels, each with the NULL category
+    added when training did not see it."""
+    return [StringIndexerModel.from_labels(list(ls) + ([] if NULL_CATEGORY in ls else [NULL_CATEGORY]),
+                                           inputCol=f"{c}__cat", outputCol=f"{c}__idx", handleInvalid="keep")
+            for c, ls in zip(CATEGORICAL, model.labelsArray)]
 
 
 def fit(train: DataFrame, reg_param: float = 0.0, elastic_net: float = 0.0) -> PipelineModel:
@@ -105,26 +105,29 @@ def fit(train: DataFrame, reg_param: float = 0.0, elastic_net: float = 0.0) -> P
 
     Each numeric feature is its value with NULL replaced by the training mean; each categorical feature
     gives one indicator per training value plus one for NULL; an unseen value encodes as all zeros.
+    The prepared rows are cached (memory, then disk) for the three passes: means, categories, regression.
     """
-    prepared = _encoded_inputs(train)
-    imputer = Imputer(strategy="mean", inputCols=[f"{c}__num" for c in NUMERIC],
-                      outputCols=[f"{c}__imp" for c in NUMERIC]).fit(prepared)
-    indexers = [_with_null_label(StringIndexer(inputCol=f"{c}__cat", outputCol=f"{c}__idx", handleInvalid="keep",
-                                               stringOrderType="alphabetAsc").fit(prepared), c)
-                for c in CATEGORICAL]
-    encoder = OneHotEncoder(inputCols=[f"{c}__idx" for c in CATEGORICAL],
-                            outputCols=[f"{c}__vec" for c in CATEGORICAL], dropLast=True)
-    assembler = VectorAssembler(inputCols=[f"{c}__imp" for c in NUMERIC] + [f"{c}__vec" for c in CATEGORICAL],
-                                outputCol="features")
-    regression = LinearRegression(featuresCol="features", labelCol=LABEL, predictionCol="prediction",
-                                  solver="normal", regParam=reg_param, elasticNetParam=elastic_net,
-                                  standardization=True, maxIter=200, tol=1e-10)
-    stages = [imputer, *indexers]
-    stages.append(encoder.fit(PipelineModel(stages=stages).transform(prepared)))
-    encoded = PipelineModel(stages=stages).transform(prepared)
-    assembled = assembler.transform(encoded)
-    lr_model = regression.fit(assembled)
-    return PipelineModel(stages=[*stages, assembler, lr_model])
+    prepared = _encoded_inputs(train).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        imputer = Imputer(strategy="mean", inputCols=[f"{c}__num" for c in NUMERIC],
+                          outputCols=[f"{c}__imp" for c in NUMERIC]).fit(prepared)
+        indexers = _with_null_labels(StringIndexer(
+            inputCols=[f"{c}__cat" for c in CATEGORICAL], outputCols=[f"{c}__idx" for c in CATEGORICAL],
+            handleInvalid="keep", stringOrderType="alphabetAsc").fit(prepared))
+        stages = [imputer, *indexers]
+        encoder = OneHotEncoder(inputCols=[f"{c}__idx" for c in CATEGORICAL],
+                                outputCols=[f"{c}__vec" for c in CATEGORICAL], dropLast=True)
+        stages.append(encoder.fit(PipelineModel(stages=stages).transform(prepared)))
+        assembler = VectorAssembler(inputCols=[f"{c}__imp" for c in NUMERIC] + [f"{c}__vec" for c in CATEGORICAL],
+                                    outputCol="features")
+        stages.append(assembler)
+        regression = LinearRegression(featuresCol="features", labelCol=LABEL, predictionCol="prediction",
+                                      solver="normal", regParam=reg_param, elasticNetParam=elastic_net,
+                                      standardization=True, maxIter=200, tol=1e-10)
+        lr_model = regression.fit(PipelineModel(stages=stages).transform(prepared))
+    finally:
+        prepared.unpersist()
+    return PipelineModel(stages=[*stages, lr_model])
 
 
 def predict(model: PipelineModel, rows: DataFrame, output: str = "predicted_tip_amount") -> DataFrame:
@@ -228,10 +231,10 @@ def linear_terms(model: PipelineModel, train: DataFrame) -> LinearTerms:
     for c in NUMERIC:
         numeric[c] = (float(w[pos]), float(means[pos]))
         pos += 1
-    indexers = {s.getOutputCol().rsplit("__", 1)[0]: s for s in model.stages if isinstance(s, StringIndexerModel)}
+    indexers = {s.getOutputCol(): s for s in model.stages if isinstance(s, StringIndexerModel)}
     categorical = {}
     for c in CATEGORICAL:
-        labels = list(indexers[c].labels)
+        labels = list(indexers[f"{c}__idx"].labels)
         size = len(labels)
         weights = {labels[i]: float(w[pos + i]) for i in range(size)}
         offset = float(sum(w[pos + i] * means[pos + i] for i in range(size)))
