@@ -1,0 +1,42 @@
+"""Row predicates with SQL semantics: membership, equality, NULL tests and non-zero values."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def _col(c: str | Column) -> Column:
+    return F.col(c) if isinstance(c, str) else c
+
+
+def is_in(column: str | Column, values: Iterable) -> Column:
+    """``column IN (values)``: NULL never matches."""
+    return _col(column).isin(*list(values))
+
+
+def equals_all(**expected) -> Column:
+    """``a = x AND b = y ...`` over named columns."""
+    out = F.lit(True)
+    for name, value in expected.items():
+        out = out & (F.col(name) == value)
+    return out
+
+
+def all_null(*columns: str) -> Column:
+    """Every listed column is NULL."""
+    out = F.lit(True)
+    for c in columns:
+        out = out & F.col(c).isNull()
+    return out
+
+
+def not_null(column: str | Column) -> Column:
+    return _col(column).isNotNull()
+
+
+def nonzero(column: str | Column) -> Column:
+    """SQL ``column != 0``: false for 0, NULL (so dropped by a filter) for NULL."""
+    return _col(column) != 0

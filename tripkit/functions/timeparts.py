@@ -92,3 +92,8 @@ def parse_timestamp(text: str | Column, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Col
     For cleaned loads, where a malformed time means a broken file; raw landings use ``strict_timestamp``.
     """
     return F.to_timestamp_ntz(_col(text), F.lit(fmt))
+
+
+def on_date(ts: str | Column, day) -> Column:
+    """Rows whose calendar date is ``day``: a half-open range on the time, so it reaches the Parquet reader."""
+    return between_dates(ts, day, day)

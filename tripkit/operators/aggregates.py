@@ -1,0 +1,55 @@
+"""Generic aggregations used by the reports: counts, distinct values, conditional counts, sums and means.
+
+Every helper is one ``groupBy().agg()`` (or a global ``agg``): Spark splits it into a partial aggregate in
+each task and a final aggregate after one shuffle of the partial rows. NULL is a group of its own.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tripkit.functions.measures import CENTS, exact_mean, exact_sum
+
+
+def count_rows(df: DataFrame, name: str = "n_rows") -> DataFrame:
+    """One row: all rows, repeats included."""
+    return df.agg(F.count(F.lit(1)).alias(name))
+
+
+def count_by_group(df: DataFrame, keys: Sequence[str | Column], column: str | None = None,
+                   name: str = "n") -> DataFrame:
+    """Rows (or non-NULL values of ``column``) per group."""
+    counted = F.count(F.lit(1)) if column is None else F.count(F.col(column))
+    return df.groupBy(*keys).agg(counted.alias(name))
+
+
+def count_distinct(df: DataFrame, column: str, name: str | None = None) -> DataFrame:
+    """One row: distinct non-NULL values, exactly."""
+    return df.agg(F.count_distinct(column).alias(name or f"n_distinct_{column}"))
+
+
+def distinct_values(df: DataFrame, column: str) -> DataFrame:
+    """The distinct values of a column, NULL included as one value."""
+    return df.select(column).distinct()
+
+
+def conditional_counts(df: DataFrame, predicates: Mapping[str, Column],
+                       keys: Sequence[str | Column] = ()) -> DataFrame:
+    """Several conditional counts in one pass: one column per named predicate (NULL counts as false)."""
+    aggs = [F.count_if(F.coalesce(p, F.lit(False))).alias(n) for n, p in predicates.items()]
+    return df.groupBy(*keys).agg(*aggs) if keys else df.agg(*aggs)
+
+
+def sum_by_group(df: DataFrame, keys: Sequence[str | Column], columns: Sequence[str], scale: int = CENTS,
+                 prefix: str = "sum_") -> DataFrame:
+    """Exact sums of ``columns`` per group at a fixed scale; an all-NULL group gives NULL."""
+    return df.groupBy(*keys).agg(*[exact_sum(c, scale).alias(f"{prefix}{c}") for c in columns])
+
+
+def avg_by_group(df: DataFrame, keys: Sequence[str | Column], columns: Sequence[str], scale: int = CENTS,
+                 prefix: str = "avg_") -> DataFrame:
+    """Means of the non-NULL values of ``columns`` per group, from exact sums."""
+    return df.groupBy(*keys).agg(*[exact_mean(c, scale).alias(f"{prefix}{c}") for c in columns])

@@ -55,6 +55,23 @@ def ctas(spark: SparkSession, df: DataFrame, table: str, path: str) -> DataFrame
     return spark.table(table)
 
 
+def ctas_typed(spark: SparkSession, df: DataFrame, table: str, path: str, schema) -> DataFrame:
+    """Materialise ``df`` under declared column names and types, matched by position, replacing the table."""
+    if len(df.columns) != len(schema.fields):
+        raise ValueError(f"{len(df.columns)} columns for {len(schema.fields)} declared")
+    typed = df.select(*[F.col(f"`{c}`").cast(f.dataType).alias(f.name) for c, f in zip(df.columns, schema.fields)])
+    return ctas(spark, typed, table, path)
+
+
+def pruned_scan(t: DataFrame, day_column: str, lo: str, hi: str, ts_column: str | None = None) -> DataFrame:
+    """Rows of days ``lo``..``hi`` of a table: on a table partitioned by ``day_column`` the range is stated
+    on that column, so only those partitions are listed and read; otherwise it is a pushed range on
+    ``ts_column``."""
+    if day_column in t.columns:
+        return t.where(F.col(day_column).between(F.lit(lo).cast("date"), F.lit(hi).cast("date")))
+    return t.where(between_dates(ts_column, lo, hi))
+
+
 def ctas_partitioned(spark: SparkSession, df: DataFrame, table: str, path: str, day_column: str,
                      n_tasks: int | None = None) -> DataFrame:
     """Materialise ``df`` partitioned by ``day_column`` (a date; NULL goes to the default partition)."""
@@ -65,18 +82,26 @@ def ctas_partitioned(spark: SparkSession, df: DataFrame, table: str, path: str,
 
 
 def ctas_clustered(spark: SparkSession, df: DataFrame, table: str, path: str, day_column: str,
-                   cluster_by: Sequence[str], n_tasks: int | None = None) -> DataFrame:
-    """Materialise ``df`` partitioned by ``day_column`` with rows ordered by ``cluster_by`` inside each file."""
+                   cluster_by: Sequence[str], n_tasks: int | None = None,
+                   row_group_bytes: int | None = None) -> DataFrame:
+    """Materialise ``df`` partitioned by ``day_column`` with rows ordered by ``cluster_by`` inside each file.
+
+    Row-group statistics then bound ``cluster_by`` tightly, so a predicate on it skips row groups; a smaller
+    ``row_group_bytes`` (Parquet block size) gives finer skipping at the cost of more metadata.
+    """
     _replace(spark, table)
     keys = [F.col(c) for c in cluster_by]
     spread = (df.repartitionByRange(_n_tasks(spark, n_tasks), F.col(day_column), *keys, F.xxhash64(*df.columns))
                 .sortWithinPartitions(day_column, *cluster_by))
-    spread.write.mode("overwrite").format("parquet").option("path", path).partitionBy(day_column).saveAsTable(table)
+    writer = spread.write.mode("overwrite").format("parquet").option("path", path).partitionBy(day_column)
+    if row_group_bytes:
+        writer = writer.option("parquet.block.size", str(row_group_bytes))
+    writer.saveAsTable(table)
     return spark.table(table)
 
 
 def build_yellow_layouts(spark: SparkSession, source_path: str, root: str, prefix: str = "yellow_trips",
-                         n_tasks: int | None = None) -> dict[str, str]:
+                         n_tasks: int | None = None, row_group_bytes: int | None = None) -> dict[str, str]:
     """Register the landed yellow files as an external table and materialise the plain, day-partitioned
     and vendor-clustered copies under ``root``. Returns layout -> table name."""
     ext = f"{prefix}_external"
@@ -86,7 +111,8 @@ def build_yellow_layouts(spark: SparkSession, source_path: str, root: str, prefi
              "clustered": f"{prefix}_clustered"}
     ctas(spark, source, names["plain"], f"{root}/plain")
     ctas_partitioned(spark, with_day, names["partitioned"], f"{root}/partitioned", "pickup_date", n_tasks)
-    ctas_clustered(spark, with_day, names["clustered"], f"{root}/clustered", "pickup_date", ["VendorID"], n_tasks)
+    ctas_clustered(spark, with_day, names["clustered"], f"{root}/clustered", "pickup_date", ["VendorID"], n_tasks,
+                   row_group_bytes)
     return names
 
 
@@ -127,10 +153,7 @@ def vendor_questions(t: DataFrame, lo: str, hi: str, vendor: int) -> DataFrame:
     partitions of those days are listed and read (``PartitionFilters``); elsewhere it is a pushed range on
     the pickup time.
     """
-    if "pickup_date" in t.columns:
-        rows = t.where(F.col("pickup_date").between(F.lit(lo).cast("date"), F.lit(hi).cast("date")))
-    else:
-        rows = t.where(between_dates("tpep_pickup_datetime", lo, hi))
+    rows = pruned_scan(t, "pickup_date", lo, hi, "tpep_pickup_datetime")
     return rows.agg(
         (F.count_distinct("VendorID") + F.coalesce(F.max(F.col("VendorID").isNull().cast("int")), F.lit(0)))
         .cast("bigint").alias("n_vendors"),
