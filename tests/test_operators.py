@@ -62,3 +62,13 @@ def test_typed_table_and_pruned_scan(spark, trips):
     assert got.count() == 2
     assert "PartitionFilters: [isnotnull(d" in got._jdf.queryExecution().executedPlan().toString()
     assert layouts.pruned_scan(trips, "d", "2022-01-02", "2022-01-02", "t").count() == 2
+
+
+def test_exact_sums_skip_nan_and_do_not_drift(spark):
+    from tripkit.functions.measures import exact_mean, exact_sum
+
+    # Made-up amounts: many cents that a floating sum would not add exactly, one NaN, one NULL.
+    rows = [(0.1,)] * 1000 + [(float("nan"),), (None,)]
+    df = spark.createDataFrame(rows, "x double").repartition(7)
+    got = df.agg(exact_sum("x").alias("s"), exact_mean("x").alias("m")).first()
+    assert got.s == 100.0 and got.m == 0.1

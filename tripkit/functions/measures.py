@@ -19,8 +19,12 @@ def _col(c: str | Column) -> Column:
 
 
 def scaled_units(value: str | Column, scale: int = CENTS) -> Column:
-    """The value in whole units of ``1/scale`` (rounded half away from zero), as a bigint."""
-    return F.round(_col(value) * F.lit(scale)).cast("bigint")
+    """The value in whole units of ``1/scale`` (rounded half away from zero), as a bigint.
+
+    NaN counts as missing (NULL), as it does in the missing-value reports.
+    """
+    v = _col(value)
+    return F.when(~F.isnan(v), F.round(v * F.lit(scale))).cast("bigint")
 
 
 def exact_sum(value: str | Column, scale: int = CENTS) -> Column:
@@ -29,8 +33,9 @@ def exact_sum(value: str | Column, scale: int = CENTS) -> Column:
 
 
 def exact_mean(value: str | Column, scale: int = CENTS) -> Column:
-    """Mean of the non-NULL values at a fixed scale, as a double; NULL when there are none."""
-    return (F.sum(scaled_units(value, scale)).cast("double") / F.lit(float(scale))) / F.count(_col(value))
+    """Mean of the non-NULL (and non-NaN) values at a fixed scale, as a double; NULL when there are none."""
+    units = scaled_units(value, scale)
+    return (F.sum(units).cast("double") / F.lit(float(scale))) / F.count(units)
 
 
 def exact_mean_integral(value: str | Column) -> Column:
