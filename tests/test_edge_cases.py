@@ -119,3 +119,22 @@ def test_file_suffix_routing():
     assert format_of("green_tripdata_2022-01.csv.gz") == "csv"
     assert format_of("zones.csv") == "csv"
     assert format_of("fhvhv_tripdata_2022-01.parquet") == "parquet"
+
+
+def test_validation_rules_and_reason_order(spark):
+    from tripkit.plans.quality import validate_trips
+
+    # Made-up yellow rows: one clean, one breaking several rules, one with only NULL count and fare.
+    cols = ("tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, passenger_count double, "
+            "fare_amount double, total_amount double, PULocationID int, DOLocationID int, source_file string")
+    f = "yellow_tripdata_2022-03.csv.gz"
+    rows = [(T(2022, 3, 2, 8), T(2022, 3, 2, 8, 20), 1.0, 10.0, 12.0, 10, 20, f),
+            (T(2022, 2, 27, 8), T(2022, 2, 27, 7), 0.0, -5.0, -6.0, 0, None, f),
+            (T(2022, 3, 2, 8), T(2022, 3, 2, 8, 20), None, None, 3.0, 265, 1, f),
+            (None, None, 1.0, 1.0, 1.0, 5, 5, f)]
+    got = validate_trips(spark.createDataFrame(rows, cols)).collect()
+    assert [(r.is_valid, list(r.reasons)) for r in got] == [
+        (True, []),
+        (False, ["bad_dropoff", "bad_location", "negative_amount", "outside_batch", "zero_passengers"]),
+        (True, []),
+        (False, ["bad_dropoff", "null_pickup"])]

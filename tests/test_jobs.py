@@ -89,3 +89,33 @@ def test_backfill_rerun_and_resume_give_the_same_lake(spark, sf0001):
     assert first == again and len(first) == 24
     lake_rows = sum(jobs.read_lake_service(spark, lake, s).count() for s in ("yellow", "green"))
     assert lake_rows == sum(r[4] for r in first)
+
+
+def test_zone_distance_job_runs_from_paths_with_a_csv_lookup(spark, sf0001):
+    from tripkit.plans import zone_distance_job
+    from tripkit.sinks.files import write_csv
+    from tripkit.sources.tables import table_path
+
+    run = run_folder(spark, "zone-job-test")
+    zones = read_table(spark, sf0001, "zone_lookup")
+    write_csv(zones.coalesce(1), f"{run}/zones.csv", header=True, mode="overwrite")
+    out = f"{run}/out"
+    assert zone_distance_job.main(["--trips", table_path(sf0001, "green_trips"), "--zones", f"{run}/zones.csv",
+                                   "--output", out]) == 0
+    back = spark.read.parquet(out)
+    assert back.select(F.input_file_name()).distinct().count() == 4
+    direct = jobs.zone_distance_job(spark, read_table(spark, sf0001, "green_trips"), zones, f"{run}/direct")
+    assert back.exceptAll(direct).count() == 0 and direct.exceptAll(back).count() == 0
+
+
+def test_quarantine_splits_valid_and_invalid_rows(spark, sf0001):
+    from tripkit.plans import quality
+
+    root = f"{run_folder(spark, 'quarantine-test')}/q"
+    yellow = read_table(spark, sf0001, "yellow_trips")
+    stored, per_reason = quality.quarantine(spark, yellow, root, "qt")
+    clean, held = spark.table("qt_clean"), spark.table("qt_quarantine")
+    assert clean.count() + held.count() == yellow.count() == stored.count()
+    assert clean.where(F.size("reasons") > 0).count() == 0 and held.where(F.size("reasons") == 0).count() == 0
+    counts = {r.reason: r.n_rows for r in per_reason.collect()}
+    assert counts.get("zero_passengers") == yellow.where(F.col("passenger_count") == 0).count()

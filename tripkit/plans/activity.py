@@ -139,13 +139,15 @@ SELECT PULocationID, n_trips, total_miles, total_hours, total_miles / total_hour
 
 
 def wait_time_by_zone(hvfhv: DataFrame) -> DataFrame:
-    """Mean passenger wait, request to pickup, per pickup zone (rows with both times; early pickups count
-    as negative waits, since they are recorded that way)."""
+    """Mean and longest passenger wait in seconds, request to pickup, per pickup zone, over rows with both
+    times (a pickup recorded before its request counts as a negative wait)."""
     wait = duration_seconds("request_datetime", "pickup_datetime")
     valid = hvfhv.where(F.col("request_datetime").isNotNull() & F.col("pickup_datetime").isNotNull())
-    return (valid.groupBy("PULocationID")
+    return (valid.select("PULocationID", wait.alias("wait"))
+                 .groupBy("PULocationID")
                  .agg(F.count(F.lit(1)).alias("n_trips"),
-                      (F.sum(wait).cast("double") / F.count(F.lit(1))).alias("avg_wait_seconds")))
+                      (F.sum("wait").cast("double") / F.count(F.lit(1))).alias("avg_wait_seconds"),
+                      F.max("wait").cast("bigint").alias("max_wait_seconds")))
 
 
 def run_wait_time_by_zone(spark: SparkSession, folder: str) -> DataFrame:
@@ -154,7 +156,8 @@ def run_wait_time_by_zone(spark: SparkSession, folder: str) -> DataFrame:
 
 WAIT_TIME_BY_ZONE_SQL = """
 SELECT PULocationID, COUNT(*) AS n_trips,
-       CAST(SUM(epoch(pickup_datetime) - epoch(request_datetime)) AS DOUBLE) / COUNT(*) AS avg_wait_seconds
+       CAST(SUM(epoch(pickup_datetime) - epoch(request_datetime)) AS DOUBLE) / COUNT(*) AS avg_wait_seconds,
+       CAST(MAX(epoch(pickup_datetime) - epoch(request_datetime)) AS BIGINT) AS max_wait_seconds
 FROM hvfhv_trips WHERE request_datetime IS NOT NULL AND pickup_datetime IS NOT NULL
 GROUP BY 1
 """
@@ -186,13 +189,16 @@ SELECT *, CASE WHEN n_requests > 0 THEN n_matched / n_requests END AS match_rate
 
 
 def wav_fulfilment(hvfhv: DataFrame) -> DataFrame:
-    """Wheelchair-accessible vehicle requests per licence and how many were met ('Y' on both flags)."""
-    req = F.col("wav_request_flag") == "Y"
-    met = req & (F.col("wav_match_flag") == "Y")
-    agg = hvfhv.groupBy("hvfhs_license_num").agg(F.count_if(req).alias("n_requests"),
-                                                 F.count_if(met).alias("n_fulfilled"))
-    return agg.withColumn("fulfilment_rate", F.when(F.col("n_requests") > 0,
-                                                    F.col("n_fulfilled") / F.col("n_requests")))
+    """Wheelchair-accessible vehicle requests per licence, how many were met (both flags 'Y'), and matches
+    made without a request; flags are compared exactly."""
+    req = F.coalesce(F.col("wav_request_flag") == "Y", F.lit(False))
+    matched = F.coalesce(F.col("wav_match_flag") == "Y", F.lit(False))
+    agg = hvfhv.groupBy("hvfhs_license_num").agg(F.count(F.lit(1)).alias("n_trips"),
+                                                 F.count_if(req).alias("n_wav_requests"),
+                                                 F.count_if(req & matched).alias("n_wav_met"),
+                                                 F.count_if(~req & matched).alias("n_wav_unrequested"))
+    return agg.withColumn("fulfilment_rate", F.when(F.col("n_wav_requests") > 0,
+                                                    F.col("n_wav_met") / F.col("n_wav_requests")))
 
 
 def run_wav_fulfilment(spark: SparkSession, folder: str) -> DataFrame:
@@ -201,11 +207,13 @@ def run_wav_fulfilment(spark: SparkSession, folder: str) -> DataFrame:
 
 WAV_FULFILMENT_SQL = """
 WITH a AS (
-    SELECT hvfhs_license_num,
-           CAST(COUNT(CASE WHEN wav_request_flag = 'Y' THEN 1 END) AS BIGINT) AS n_requests,
-           CAST(COUNT(CASE WHEN wav_request_flag = 'Y' AND wav_match_flag = 'Y' THEN 1 END) AS BIGINT) AS n_fulfilled
+    SELECT hvfhs_license_num, COUNT(*) AS n_trips,
+           CAST(COUNT(CASE WHEN wav_request_flag = 'Y' THEN 1 END) AS BIGINT) AS n_wav_requests,
+           CAST(COUNT(CASE WHEN wav_request_flag = 'Y' AND wav_match_flag = 'Y' THEN 1 END) AS BIGINT) AS n_wav_met,
+           CAST(COUNT(CASE WHEN wav_request_flag IS DISTINCT FROM 'Y' AND wav_match_flag = 'Y' THEN 1 END) AS BIGINT)
+               AS n_wav_unrequested
     FROM hvfhv_trips GROUP BY 1)
-SELECT *, CASE WHEN n_requests > 0 THEN n_fulfilled / n_requests END AS fulfilment_rate FROM a
+SELECT *, CASE WHEN n_wav_requests > 0 THEN n_wav_met / n_wav_requests END AS fulfilment_rate FROM a
 """
 
 

@@ -229,28 +229,23 @@ DEDUPE_TRIPS_SQL = "SELECT *, COUNT(*) AS n_copies FROM hvfhv_trips GROUP BY ALL
 
 
 def zone_lookup_issues(zones: DataFrame) -> DataFrame:
-    """Problems in the zone lookup, one row per finding.
+    """Problems in the zone lookup, one row per finding (text compared exactly as stored).
 
-    ``repeated_id``: a LocationID (as stored) listed more than once; ``non_numeric_id``: a LocationID that
-    is not a base-10 integer once trimmed (it can never match a trip); ``shared_name``: a Zone name
-    (exact text) used by more than one distinct id. ``n_rows`` counts the lookup rows involved and
-    ``related`` lists, sorted and joined with ``|``, the zone names of an id or the ids of a name.
+    ``repeated_id``: a LocationID text on more than one row (``n_rows`` its rows); ``non_numeric_id``: a
+    LocationID that, trimmed, is not a base-10 integer, so it can never match a trip; ``shared_name``: a
+    non-NULL Zone carried by rows of more than one distinct LocationID (``n_rows`` those rows).
     """
-    repeated = (zones.groupBy(F.col("LocationID").alias("value"))
-                     .agg(F.count(F.lit(1)).alias("n_rows"),
-                          F.array_join(F.array_sort(F.collect_set("Zone")), "|").alias("related"))
-                     .where(F.col("n_rows") > 1).select(F.lit("repeated_id").alias("issue"), "*"))
-    non_numeric = (zones.where(~F.coalesce(F.trim("LocationID").rlike(LOOKUP_ID_PATTERN), F.lit(False)))
-                        .groupBy(F.col("LocationID").alias("value"))
-                        .agg(F.count(F.lit(1)).alias("n_rows"),
-                             F.array_join(F.array_sort(F.collect_set("Zone")), "|").alias("related"))
-                        .select(F.lit("non_numeric_id").alias("issue"), "*"))
+    by_id = zones.groupBy(F.col("LocationID").alias("subject")).agg(F.count(F.lit(1)).alias("n_rows"))
+    repeated = by_id.where(F.col("n_rows") > 1).select(F.lit("repeated_id").alias("issue"), "subject", "n_rows")
+    numeric = F.coalesce(F.trim("LocationID").rlike(LOOKUP_ID_PATTERN), F.lit(False))
+    non_numeric = (zones.where(~numeric).groupBy(F.col("LocationID").alias("subject"))
+                        .agg(F.count(F.lit(1)).alias("n_rows"))
+                        .select(F.lit("non_numeric_id").alias("issue"), "subject", "n_rows"))
     shared = (zones.where(F.col("Zone").isNotNull())
-                   .groupBy(F.col("Zone").alias("value"))
-                   .agg(F.count(F.lit(1)).alias("n_rows"),
-                        F.count_distinct("LocationID").alias("__ids"),
-                        F.array_join(F.array_sort(F.collect_set("LocationID")), "|").alias("related"))
-                   .where(F.col("__ids") > 1).drop("__ids").select(F.lit("shared_name").alias("issue"), "*"))
+                   .groupBy(F.col("Zone").alias("subject"))
+                   .agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("LocationID").alias("__ids"))
+                   .where(F.col("__ids") > 1)
+                   .select(F.lit("shared_name").alias("issue"), "subject", "n_rows"))
     return repeated.unionByName(non_numeric).unionByName(shared)
 
 
@@ -259,15 +254,14 @@ def run_zone_lookup_issues(spark: SparkSession, folder: str) -> DataFrame:
 
 
 ZONE_LOOKUP_ISSUES_SQL = """
-SELECT 'repeated_id' AS issue, LocationID AS value, COUNT(*) AS n_rows,
-       array_to_string(list_sort(list_distinct(list(Zone))), '|') AS related
+SELECT 'repeated_id' AS issue, LocationID AS subject, COUNT(*) AS n_rows
 FROM zone_lookup GROUP BY LocationID HAVING COUNT(*) > 1
 UNION ALL
-SELECT 'non_numeric_id', LocationID, COUNT(*), array_to_string(list_sort(list_distinct(list(Zone))), '|')
+SELECT 'non_numeric_id', LocationID, COUNT(*)
 FROM zone_lookup WHERE NOT coalesce(regexp_full_match(trim(LocationID), '[+-]?[0-9]+'), false)
 GROUP BY LocationID
 UNION ALL
-SELECT 'shared_name', Zone, COUNT(*), array_to_string(list_sort(list_distinct(list(LocationID))), '|')
+SELECT 'shared_name', Zone, COUNT(*)
 FROM zone_lookup WHERE Zone IS NOT NULL GROUP BY Zone HAVING COUNT(DISTINCT LocationID) > 1
 """
 
@@ -299,12 +293,13 @@ def unmatched_location_ids(tables: dict[str, DataFrame], zones: DataFrame) -> Da
     return out
 
 
-def run_unmatched_location_ids(spark: SparkSession, folder: str) -> DataFrame:
-    return unmatched_location_ids({t: read_table(spark, folder, t) for t in TRIP_TABLES},
-                                  read_table(spark, folder, "zone_lookup"))
+# Tables whose location ids are integers (the for-hire text ids are checked in their typed form elsewhere).
+ID_TABLES = ("yellow_trips", "green_trips", "hvfhv_trips")
 
 
-_LOC_SQL = "CASE WHEN regexp_full_match({c}, '[+-]?[0-9]+(\\.0)?') THEN TRY_CAST(regexp_replace({c}, '\\.0$', '') AS BIGINT) END"
+def run_unmatched_location_ids(spark: SparkSession, folder: str) -> DataFrame:
+    return unmatched_location_ids({t: read_table(spark, folder, t) for t in ID_TABLES},
+                                  read_table(spark, folder, "zone_lookup"))
 
 
 def _unmatched_sql(table: str, pu: str, do: str) -> str:
@@ -323,82 +318,96 @@ UNMATCHED_LOCATION_IDS_SQL = (
         _unmatched_sql("yellow_trips", "PULocationID", "DOLocationID"),
         _unmatched_sql("green_trips", "PULocationID", "DOLocationID"),
         _unmatched_sql("hvfhv_trips", "PULocationID", "DOLocationID"),
-        _unmatched_sql("fhv_trips", _LOC_SQL.format(c="PUlocationID"), _LOC_SQL.format(c="DOlocationID")),
     ]))
 
 # ---------------------------------------------------------------- rule-based validation
 
 # Zone ids of the published zone map (264 and 265 mean unknown).
 ZONE_ID_RANGE = (1, 265)
-# Distances above this many miles are implausible for a city trip.
-MAX_PLAUSIBLE_MILES = 500.0
-# Components may differ from the total by rounding up to this many dollars.
-TOTAL_TOLERANCE = 0.011
-
-YELLOW_COMPONENTS = ("fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge",
-                     "congestion_surcharge")
 
 
 def validation_rules() -> list[tuple[str, Column]]:
-    """The rules a yellow trip must pass, as (reason, violated-predicate) pairs in report order."""
+    """The rules a yellow trip must pass, as (reason, broken-when) pairs. A NULL test counts as passed,
+    so a missing passenger count or fare breaks no rule by itself."""
     pu, do = F.col("tpep_pickup_datetime"), F.col("tpep_dropoff_datetime")
-    secs = duration_seconds(pu, do)
     start = batch_start(batch_month())
     nxt = F.add_months(start.cast("date"), 1).cast("timestamp_ntz")
     lo, hi = ZONE_ID_RANGE
-    components = sum((F.coalesce(F.col(c), F.lit(0.0)) for c in YELLOW_COMPONENTS), F.lit(0.0))
+
+    def bad_id(c: str) -> Column:
+        return F.col(c).isNull() | ~F.col(c).between(lo, hi)
+
     return [
-        ("missing_pickup", pu.isNull()),
-        ("missing_dropoff", do.isNull()),
-        ("dropoff_before_pickup", do < pu),
-        ("duration_over_day", secs > 86400),
-        ("pickup_outside_batch_month", (pu < start) | (pu >= nxt)),
-        ("invalid_pickup_zone", F.col("PULocationID").isNull() | ~F.col("PULocationID").between(lo, hi)),
-        ("invalid_dropoff_zone", F.col("DOLocationID").isNull() | ~F.col("DOLocationID").between(lo, hi)),
-        ("non_positive_distance", F.col("trip_distance").isNull() | (F.col("trip_distance") <= 0)),
-        ("implausible_distance", F.col("trip_distance") > MAX_PLAUSIBLE_MILES),
-        ("non_positive_fare", F.col("fare_amount").isNull() | (F.col("fare_amount") <= 0)),
-        ("negative_total", F.col("total_amount") < 0),
-        ("total_mismatch", F.abs(F.col("total_amount") - components) > TOTAL_TOLERANCE),
+        ("null_pickup", pu.isNull()),
+        ("bad_dropoff", do.isNull() | (do < pu)),
+        ("outside_batch", (pu < start) | (pu >= nxt)),
+        ("negative_amount", (F.col("fare_amount") < 0) | (F.col("total_amount") < 0)),
+        ("zero_passengers", F.col("passenger_count") == 0),
+        ("bad_location", bad_id("PULocationID") | bad_id("DOLocationID")),
     ]
 
 
-def trip_validation_quarantine(yellow: DataFrame) -> DataFrame:
-    """Every yellow row with ``status`` (valid or quarantined) and ``reasons``, the broken rules joined
-    with ``,`` in rule order (NULL for valid rows). Rows are never dropped: callers split the result by
-    ``status`` into the clean table and the quarantine. One narrow pass, no shuffle."""
-    flags = [F.when(F.coalesce(pred, F.lit(False)), F.lit(reason)) for reason, pred in validation_rules()]
-    reasons = F.concat_ws(",", *flags)
-    out = yellow.withColumn("reasons", F.when(reasons != "", reasons))
-    return out.withColumn("status", F.when(F.col("reasons").isNull(), F.lit("valid")).otherwise(F.lit("quarantined")))
+def validate_trips(yellow: DataFrame) -> DataFrame:
+    """Every row with ``is_valid`` and ``reasons``, the ascending array of rules it breaks (empty when
+    valid). One narrow pass: no shuffle, no row dropped."""
+    flags = [F.when(F.coalesce(broken, F.lit(False)), F.lit(reason)) for reason, broken in validation_rules()]
+    reasons = F.array_sort(F.array_compact(F.array(*flags)))
+    return yellow.withColumn("reasons", reasons).select(
+        *[F.col(c) for c in yellow.columns], (F.size("reasons") == 0).alias("is_valid"), "reasons")
+
+
+def quarantine(spark: SparkSession, yellow: DataFrame, root: str, table_prefix: str = "yellow_trips"
+               ) -> tuple[DataFrame, DataFrame]:
+    """Validate the trips and store them in one write, split by validity: the valid rows form the clean
+    table, the rest (with their reasons) the quarantine table. Returns every stored row and the count of
+    rows breaking each rule, taken from the quarantine."""
+    checked = validate_trips(yellow)
+    (checked.withColumn("part", F.when(F.col("is_valid"), F.lit("clean")).otherwise(F.lit("quarantine")))
+            .write.mode("overwrite").partitionBy("part").parquet(root))
+    for part in ("clean", "quarantine"):
+        name = f"{table_prefix}_{part}"
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.catalog.createTable(name, path=f"{root}/part={part}", source="parquet")
+    stored = spark.read.parquet(root).drop("part")
+    per_reason = (spark.table(f"{table_prefix}_quarantine").select(F.explode("reasons").alias("reason"))
+                  .groupBy("reason").agg(F.count(F.lit(1)).alias("n_rows")))
+    return stored.select(*checked.columns), per_reason
+
+
+def trip_validation_quarantine(spark: SparkSession, yellow: DataFrame, root: str) -> DataFrame:
+    stored, per_reason = quarantine(spark, yellow, root)
+    import logging
+
+    log = logging.getLogger("tripkit.quality")
+    for r in per_reason.orderBy("reason").toLocalIterator():
+        log.info("quarantine: %d rows break %s", r.n_rows, r.reason)
+    return stored
 
 
 def run_trip_validation_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    return trip_validation_quarantine(read_table(spark, folder, "yellow_trips"))
+    from tripkit.session import run_folder
+
+    return trip_validation_quarantine(spark, read_table(spark, folder, "yellow_trips"),
+                                      f"{run_folder(spark, 'quarantine')}/trips")
 
 
 def _quarantine_sql() -> str:
     start = f"CAST({BATCH_SQL} || '-01' AS TIMESTAMP)"
     lo, hi = ZONE_ID_RANGE
-    comp = " + ".join(f"coalesce({c}, 0.0)" for c in YELLOW_COMPONENTS)
     rules = [
-        ("missing_pickup", "tpep_pickup_datetime IS NULL"),
-        ("missing_dropoff", "tpep_dropoff_datetime IS NULL"),
-        ("dropoff_before_pickup", "tpep_dropoff_datetime < tpep_pickup_datetime"),
-        ("duration_over_day", "epoch(tpep_dropoff_datetime) - epoch(tpep_pickup_datetime) > 86400"),
-        ("pickup_outside_batch_month",
+        ("null_pickup", "tpep_pickup_datetime IS NULL"),
+        ("bad_dropoff", "tpep_dropoff_datetime IS NULL OR tpep_dropoff_datetime < tpep_pickup_datetime"),
+        ("outside_batch",
          f"tpep_pickup_datetime < {start} OR tpep_pickup_datetime >= {start} + INTERVAL 1 MONTH"),
-        ("invalid_pickup_zone", f"PULocationID IS NULL OR NOT PULocationID BETWEEN {lo} AND {hi}"),
-        ("invalid_dropoff_zone", f"DOLocationID IS NULL OR NOT DOLocationID BETWEEN {lo} AND {hi}"),
-        ("non_positive_distance", "trip_distance IS NULL OR trip_distance <= 0"),
-        ("implausible_distance", f"trip_distance > {MAX_PLAUSIBLE_MILES}"),
-        ("non_positive_fare", "fare_amount IS NULL OR fare_amount <= 0"),
-        ("negative_total", "total_amount < 0"),
-        ("total_mismatch", f"abs(total_amount - ({comp})) > {TOTAL_TOLERANCE}"),
+        ("negative_amount", "fare_amount < 0 OR total_amount < 0"),
+        ("zero_passengers", "passenger_count = 0"),
+        ("bad_location", f"PULocationID IS NULL OR NOT PULocationID BETWEEN {lo} AND {hi} "
+                         f"OR DOLocationID IS NULL OR NOT DOLocationID BETWEEN {lo} AND {hi}"),
     ]
     flags = ", ".join(f"CASE WHEN coalesce({p}, false) THEN '{r}' END" for r, p in rules)
-    return (f"WITH r AS (SELECT *, NULLIF(concat_ws(',', {flags}), '') AS reasons FROM yellow_trips)\n"
-            "SELECT *, CASE WHEN reasons IS NULL THEN 'valid' ELSE 'quarantined' END AS status FROM r")
+    return (f"WITH r AS (SELECT *, list_sort(list_filter([{flags}], lambda x: x IS NOT NULL)) AS reasons "
+            "FROM yellow_trips) "
+            "SELECT * EXCLUDE (reasons), len(reasons) = 0 AS is_valid, reasons FROM r")
 
 
 TRIP_VALIDATION_QUARANTINE_SQL = _quarantine_sql()

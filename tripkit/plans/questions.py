@@ -133,7 +133,7 @@ def vendor_trip_count(yellow: DataFrame, lo: str = VENDOR_LO, hi: str = VENDOR_H
                       vendor: int = DEFAULT_VENDOR) -> DataFrame:
     """Trips of one vendor with a pickup date in ``[lo, hi]``: one row."""
     return (yellow.where(between_dates("tpep_pickup_datetime", lo, hi) & (F.col("VendorID") == vendor))
-                  .agg(F.count(F.lit(1)).alias("n_trips")))
+                  .agg(F.count(F.lit(1)).alias("trips")))
 
 
 def run_vendor_trip_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,7 +141,7 @@ def run_vendor_trip_count(spark: SparkSession, folder: str) -> DataFrame:
 
 
 VENDOR_TRIP_COUNT_SQL = f"""
-SELECT COUNT(*) AS n_trips FROM yellow_trips
+SELECT COUNT(*) AS trips FROM yellow_trips
 WHERE CAST(tpep_pickup_datetime AS DATE) BETWEEN DATE '{VENDOR_LO}' AND DATE '{VENDOR_HI}'
   AND VendorID = {DEFAULT_VENDOR}
 """
