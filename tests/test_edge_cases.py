@@ -138,3 +138,17 @@ def test_validation_rules_and_reason_order(spark):
         (False, ["bad_dropoff", "bad_location", "negative_amount", "outside_batch", "zero_passengers"]),
         (True, []),
         (False, ["bad_dropoff", "null_pickup"])]
+
+
+def test_row_digest_tells_rows_apart_exactly(spark):
+    from tripkit.operators.duplicates import row_digest
+
+    # Made-up rows differing only in a microsecond, a sign of zero, NULL against text, or text quoting.
+    rows = [(T(2022, 1, 1, 0, 0, 0, 1), 0.0, "a"), (T(2022, 1, 1, 0, 0, 0, 2), 0.0, "a"),
+            (T(2022, 1, 1, 0, 0, 0, 1), -0.0, "a"), (T(2022, 1, 1, 0, 0, 0, 1), 0.0, None),
+            (T(2022, 1, 1, 0, 0, 0, 1), 0.0, 'a","b'), (T(2022, 1, 1, 0, 0, 0, 1), 0.0, "a")]
+    df = spark.createDataFrame(rows, "t timestamp_ntz, x double, s string")
+    digests = [r[0] for r in df.select(row_digest(df)).collect()]
+    assert digests[0] == digests[2] == digests[5]
+    assert len({digests[0], digests[1], digests[3], digests[4]}) == 4
+    assert df.distinct().count() == len(set(digests))

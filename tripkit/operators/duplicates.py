@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _cols(df: DataFrame, columns: Sequence[str] | None) -> list:
@@ -27,12 +28,30 @@ def drop_repeats(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
+def row_digest(df: DataFrame, columns: Sequence[str] | None = None) -> Column:
+    """A SHA-256 digest of a row's values that is equal exactly when the rows are equal (NULL equal to NULL).
+
+    Each value is written losslessly as text (full timestamp precision, exact double digits, -0.0 as 0.0
+    and one NaN, as Spark's grouping compares them) into a JSON object, which escapes any text, then hashed.
+    """
+    fields = []
+    for name in (columns if columns is not None else df.columns):
+        c = F.col(f"`{name}`")
+        dtype = df.schema[name].dataType
+        if isinstance(dtype, (T.DoubleType, T.FloatType)):
+            c = F.when(c == 0, F.lit(0.0)).otherwise(c)
+        fields.append(c.cast("string").alias(name))
+    return F.sha2(F.to_json(F.struct(*fields)), 256)
+
+
 def repeat_stats(df: DataFrame, group: Sequence[str]) -> DataFrame:
     """Per group: ``n_rows``, ``n_distinct`` different rows and ``n_repeated = n_rows - n_distinct``.
 
-    Copies are counted per distinct row first (partially aggregated), then summed per group.
+    Only a 32-byte digest of each row travels: copies are counted per (group, digest), partially in each
+    task, and then summed per group.
     """
-    copies = count_copies(df, "__copies")
+    keyed = df.select(*[F.col(f"`{g}`") for g in group], row_digest(df).alias("__row"))
+    copies = keyed.groupBy(*group, "__row").agg(F.count(F.lit(1)).alias("__copies"))
     return (copies.groupBy(*group)
                   .agg(F.sum("__copies").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct"))
                   .withColumn("n_repeated", F.col("n_rows") - F.col("n_distinct")))

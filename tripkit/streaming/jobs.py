@@ -17,6 +17,7 @@ from tripkit.functions.batches import batch_month
 from tripkit.functions.measures import exact_sum
 from tripkit.functions.timeparts import calendar_date
 from tripkit.operators.cleaning import drop_zero_passengers
+from tripkit.operators.duplicates import row_digest
 from tripkit.schemas import GREEN_DECLARED, HVFHV_DECLARED, YELLOW_RAW, column_names
 from tripkit.session import run_folder
 
@@ -188,17 +189,13 @@ def run_stream_late_trip_windows(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- stream dedupe
 
-def row_key() -> F.Column:
-    """A 256-bit digest of a row's values (NULL distinct from any text), the state key of the dedupe."""
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in column_names(HVFHV_LANDED)])), 256)
-
-
 def dedupe_stream(hvfhv: DataFrame) -> DataFrame:
     """Drop rows equal to any row seen before, in this or an earlier micro-batch.
 
-    The state holds one 32-byte digest per distinct row instead of the row itself.
+    The state holds one 32-byte digest per distinct row (``row_digest``) instead of the row itself.
     """
-    return hvfhv.withColumn("__row_key", row_key()).dropDuplicates(["__row_key"]).drop("__row_key")
+    key = row_digest(hvfhv, column_names(HVFHV_LANDED))
+    return hvfhv.withColumn("__row_key", key).dropDuplicates(["__row_key"]).drop("__row_key")
 
 
 def start_dedupe_trips(spark: SparkSession, landing: str, lake_root: str, checkpoint: str,
