@@ -152,3 +152,6 @@ def test_row_digest_tells_rows_apart_exactly(spark):
     assert digests[0] == digests[2] == digests[5]
     assert len({digests[0], digests[1], digests[3], digests[4]}) == 4
     assert df.distinct().count() == len(set(digests))
+    swapped = spark.createDataFrame([("a", None), (None, "a")], "p string, q string")
+    keys = [r[0] for r in swapped.select(row_digest(swapped)).collect()]
+    assert keys[0] != keys[1]

@@ -29,26 +29,33 @@ def drop_repeats(df: DataFrame) -> DataFrame:
 
 
 def row_digest(df: DataFrame, columns: Sequence[str] | None = None) -> Column:
-    """A SHA-256 digest of a row's values that is equal exactly when the rows are equal (NULL equal to NULL).
+    """A 128-bit key of a row's values: two independently seeded 64-bit xxHash values over the columns and a
+    mask of which columns are NULL (the hash alone skips NULLs, so the mask keeps NULL positions apart).
+    -0.0 is folded into 0.0, as Spark's grouping compares them.
 
-    Each value is written losslessly as text (full timestamp precision, exact double digits, -0.0 as 0.0
-    and one NaN, as Spark's grouping compares them) into a JSON object, which escapes any text, then hashed.
+    Equal rows always get equal keys; different rows collide with probability about n^2 / 2^129 for n
+    distinct rows (below 1e-18 at ten billion rows), so grouping by the key instead of the row moves
+    16 bytes per row through the shuffle whatever the row's width. Runs in generated code.
     """
-    fields = []
-    for name in (columns if columns is not None else df.columns):
+    names = list(columns if columns is not None else df.columns)
+    values, mask = [], F.lit(0).cast("long")
+    for i, name in enumerate(names):
         c = F.col(f"`{name}`")
-        dtype = df.schema[name].dataType
-        if isinstance(dtype, (T.DoubleType, T.FloatType)):
+        if isinstance(df.schema[name].dataType, (T.DoubleType, T.FloatType)):
             c = F.when(c == 0, F.lit(0.0)).otherwise(c)
-        fields.append(c.cast("string").alias(name))
-    return F.sha2(F.to_json(F.struct(*fields)), 256)
+        values.append(c)
+        mask = mask + F.when(c.isNull(), F.lit(1 << (i % 63))).otherwise(F.lit(0)).cast("long")
+    if len(names) > 63:
+        mask = F.struct(mask, F.xxhash64(*[F.col(f"`{n}`").isNull() for n in names]))
+    return F.struct(F.xxhash64(F.lit(1), mask, *values).alias("h1"),
+                    F.xxhash64(F.lit(2), mask, *values).alias("h2"))
 
 
 def repeat_stats(df: DataFrame, group: Sequence[str]) -> DataFrame:
     """Per group: ``n_rows``, ``n_distinct`` different rows and ``n_repeated = n_rows - n_distinct``.
 
-    Only a 32-byte digest of each row travels: copies are counted per (group, digest), partially in each
-    task, and then summed per group.
+    Only a 16-byte key of each row (``row_digest``) travels: copies are counted per (group, key),
+    partially in each task, and then summed per group.
     """
     keyed = df.select(*[F.col(f"`{g}`") for g in group], row_digest(df).alias("__row"))
     copies = keyed.groupBy(*group, "__row").agg(F.count(F.lit(1)).alias("__copies"))

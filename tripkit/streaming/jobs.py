@@ -192,7 +192,7 @@ def run_stream_late_trip_windows(spark: SparkSession, folder: str) -> DataFrame:
 def dedupe_stream(hvfhv: DataFrame) -> DataFrame:
     """Drop rows equal to any row seen before, in this or an earlier micro-batch.
 
-    The state holds one 32-byte digest per distinct row (``row_digest``) instead of the row itself.
+    The state holds one 16-byte key per distinct row (``row_digest``) instead of the row itself.
     """
     key = row_digest(hvfhv, column_names(HVFHV_LANDED))
     return hvfhv.withColumn("__row_key", key).dropDuplicates(["__row_key"]).drop("__row_key")
