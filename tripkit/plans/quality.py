@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripkit.functions.batches import batch_month, batch_start
-from tripkit.functions.ids import LOOKUP_ID_PATTERN, location_parity, lookup_id, parse_location_id
-from tripkit.functions.timeparts import calendar_date, duration_seconds, strict_timestamp
+from tripkit.functions.ids import LOOKUP_ID_PATTERN, location_parity, parse_location_id
+from tripkit.functions.timeparts import calendar_date, strict_timestamp
 from tripkit.operators import cleaning, duplicates
 from tripkit.operators.zones import typed_lookup, broadcast_if_small
 from tripkit.schemas import FHV_TEXT, GREEN_DECLARED, HVFHV_DECLARED, YELLOW_RAW, ZONES_TEXT

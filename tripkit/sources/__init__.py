@@ -1,3 +1 @@
 """Readers for landed trip files, lake datasets, catalog tables and databases."""
-
-from tripkit.sources.tables import read_table
