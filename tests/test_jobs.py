@@ -119,3 +119,16 @@ def test_quarantine_splits_valid_and_invalid_rows(spark, sf0001):
     assert clean.where(F.size("reasons") > 0).count() == 0 and held.where(F.size("reasons") == 0).count() == 0
     counts = {r.reason: r.n_rows for r in per_reason.collect()}
     assert counts.get("zero_passengers") == yellow.where(F.col("passenger_count") == 0).count()
+
+
+def test_lake_files_are_gzip_parquet(spark, sf0001):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    lake = run_folder(spark, "gzip-test")
+    jobs.clean_month_to_lake(spark, read_table(spark, sf0001, "green_trips"), "green", "2022-04", lake)
+    files = glob.glob(f"{jobs.batch_path(lake, 'green', '2022-04')}/*.parquet")
+    assert files
+    meta = pq.ParquetFile(files[0]).metadata
+    assert {meta.row_group(0).column(i).compression for i in range(meta.num_columns)} == {"GZIP"}

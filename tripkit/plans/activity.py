@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripkit.functions.batches import batch_month
@@ -254,19 +254,22 @@ FROM fhv_trips GROUP BY 1, 2
 def month_over_month_trips(yellow: DataFrame, green: DataFrame, hvfhv: DataFrame, fhv: DataFrame) -> DataFrame:
     """Trips per service and batch month, with the previous calendar month's count and the change ratio.
 
-    Counting happens per table before the union; the previous month is found by joining the (tiny) monthly
-    counts with themselves shifted by one month.
+    The four tables are projected to (service, batch month), unioned and counted in one aggregation; the
+    previous month comes from a window over the (few) monthly counts of each service, and counts only when
+    it is the calendar month just before.
     """
-    def counts(df: DataFrame, service: str) -> DataFrame:
-        return (df.groupBy(F.lit(service).alias("service"), batch_month().alias("batch_month"))
-                  .agg(F.count(F.lit(1)).alias("n_trips")))
-    monthly = (counts(yellow, "yellow").unionByName(counts(green, "green"))
-               .unionByName(counts(hvfhv, "hvfhv")).unionByName(counts(fhv, "fhv")))
-    next_month = F.date_format(F.add_months(F.concat(F.col("batch_month"), F.lit("-01")).cast("date"), 1), "yyyy-MM")
-    shifted = monthly.select("service", next_month.alias("batch_month"), F.col("n_trips").alias("prev_n_trips"))
-    joined = monthly.join(shifted, ["service", "batch_month"], "left")
-    return joined.select("service", "batch_month", "n_trips", "prev_n_trips",
-                         (F.col("n_trips") / F.col("prev_n_trips") - 1).alias("change_ratio"))
+    batches = (yellow.select(F.lit("yellow").alias("service"), batch_month().alias("batch_month"))
+               .unionByName(green.select(F.lit("green").alias("service"), batch_month().alias("batch_month")))
+               .unionByName(hvfhv.select(F.lit("hvfhv").alias("service"), batch_month().alias("batch_month")))
+               .unionByName(fhv.select(F.lit("fhv").alias("service"), batch_month().alias("batch_month"))))
+    monthly = batches.groupBy("service", "batch_month").agg(F.count(F.lit(1)).alias("n_trips"))
+    w = Window.partitionBy("service").orderBy("batch_month")
+    month_start_of = F.concat(F.col("batch_month"), F.lit("-01")).cast("date")
+    previous = F.date_format(F.add_months(month_start_of, -1), "yyyy-MM")
+    prev_n = F.when(F.lag("batch_month").over(w) == previous, F.lag("n_trips").over(w))
+    return (monthly.withColumn("prev_n_trips", prev_n)
+                   .select("service", "batch_month", "n_trips", "prev_n_trips",
+                           (F.col("n_trips") / F.col("prev_n_trips") - 1).alias("change_ratio")))
 
 
 def run_month_over_month_trips(spark: SparkSession, folder: str) -> DataFrame:

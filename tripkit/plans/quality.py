@@ -31,8 +31,14 @@ def _pickup(table: str) -> Column:
 # ---------------------------------------------------------------- cleaning audit
 
 def cleaning_audit(yellow: DataFrame, green: DataFrame) -> DataFrame:
-    """Rows before and after dropping zero-passenger trips, per service and batch month."""
-    return cleaning.cleaning_audit(yellow, "yellow").unionByName(cleaning.cleaning_audit(green, "green"))
+    """Rows before and after dropping zero-passenger trips, per service and batch month (one aggregation
+    over both tables)."""
+    def rows(df: DataFrame, service: str) -> DataFrame:
+        return df.select(F.lit(service).alias("service"), batch_month().alias("batch_month"),
+                         cleaning.keep_nonzero_passengers().alias("kept"))
+    both = rows(yellow, "yellow").unionByName(rows(green, "green"))
+    return both.groupBy("service", "batch_month").agg(F.count(F.lit(1)).alias("rows_before"),
+                                                      F.count_if("kept").alias("rows_after"))
 
 
 def run_cleaning_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -144,22 +150,24 @@ FROM information_schema.columns c JOIN n ON n.t = c.table_name
 
 
 def late_rows_report(tables: dict[str, DataFrame]) -> DataFrame:
-    """Per service and batch month: rows, and rows picked up before, after, or without a time."""
-    parts = []
-    for table, df in tables.items():
-        month = batch_month()
-        start = batch_start(month)
-        nxt = F.add_months(start.cast("date"), 1).cast("timestamp_ntz")
-        ts = _pickup(table)
-        parts.append(df.groupBy(F.lit(SERVICE_OF_TABLE[table]).alias("service"), month.alias("batch_month"))
-                       .agg(F.count(F.lit(1)).alias("n_rows"),
-                            F.count_if(ts < start).alias("n_before"),
-                            F.count_if(ts >= nxt).alias("n_after"),
-                            F.count_if(ts.isNull()).alias("n_null_pickup")))
-    out = parts[0]
+    """Per service and batch month: rows, and rows picked up before, after, or without a time.
+
+    Each table is projected to (service, batch month, pickup) and the projections are counted together in
+    one aggregation.
+    """
+    parts = [df.select(F.lit(SERVICE_OF_TABLE[table]).alias("service"), batch_month().alias("batch_month"),
+                       _pickup(table).alias("pickup")) for table, df in tables.items()]
+    rows = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        rows = rows.unionByName(p)
+    start = batch_start(F.col("batch_month"))
+    nxt = F.add_months(start.cast("date"), 1).cast("timestamp_ntz")
+    ts = F.col("pickup")
+    return (rows.groupBy("service", "batch_month")
+                .agg(F.count(F.lit(1)).alias("n_rows"),
+                     F.count_if(ts < start).alias("n_before"),
+                     F.count_if(ts >= nxt).alias("n_after"),
+                     F.count_if(ts.isNull()).alias("n_null_pickup")))
 
 
 def run_late_rows_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -189,16 +197,20 @@ LATE_ROWS_REPORT_SQL = "\nUNION ALL\n".join([
 
 def duplicate_rows_report(tables: dict[str, DataFrame]) -> DataFrame:
     """Per table and batch month: rows, different rows, and rows that repeat another (all columns equal,
-    NULL equal to NULL)."""
-    parts = [duplicates.repeat_stats(df.withColumn("__batch_month", batch_month()), ["__batch_month"])
-             .select(F.lit(t).alias("table_name"), F.col("__batch_month").alias("batch_month"),
-                     F.col("n_rows").cast("bigint").alias("n_rows"), "n_distinct",
-                     F.col("n_repeated").cast("bigint").alias("n_repeated"))
-             for t, df in tables.items()]
-    out = parts[0]
+    NULL equal to NULL).
+
+    Every table is reduced to (table, batch month, 16-byte row key); the keys of all tables are counted
+    together, so one shuffle of partial counts serves the four tables.
+    """
+    parts = [df.select(F.lit(t).alias("table_name"), batch_month().alias("batch_month"),
+                       duplicates.row_digest(df).alias("row_key")) for t, df in tables.items()]
+    keyed = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        keyed = keyed.unionByName(p)
+    copies = keyed.groupBy("table_name", "batch_month", "row_key").agg(F.count(F.lit(1)).alias("copies"))
+    return (copies.groupBy("table_name", "batch_month")
+                  .agg(F.sum("copies").cast("bigint").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct"))
+                  .withColumn("n_repeated", F.col("n_rows") - F.col("n_distinct")))
 
 
 def run_duplicate_rows_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -269,8 +281,9 @@ FROM zone_lookup WHERE Zone IS NOT NULL GROUP BY Zone HAVING COUNT(DISTINCT Loca
 def unmatched_location_ids(tables: dict[str, DataFrame], zones: DataFrame) -> DataFrame:
     """Location ids of each trip table that match no lookup row, with pickup and drop-off counts.
 
-    Ids are stacked (pickup and drop-off) and counted per table first, so only distinct ids meet the
-    lookup in a (broadcast, size-checked) anti-join. NULL or unparseable ids are not ids and are left out.
+    Both ends of every trip of every table are stacked and counted per (table, id) in one aggregation, so
+    only distinct ids meet the lookup keys in one (size-checked, broadcast) anti-join. NULL ids are not
+    ids and are left out.
     """
     keys = broadcast_if_small(typed_lookup(zones).where(F.col("zone_key").isNotNull())
                               .select(F.col("zone_key").alias("location_id")).distinct())
@@ -282,15 +295,15 @@ def unmatched_location_ids(tables: dict[str, DataFrame], zones: DataFrame) -> Da
             pu, do = F.col("PULocationID").cast("bigint"), F.col("DOLocationID").cast("bigint")
         ends = F.array(F.struct(pu.alias("location_id"), F.lit(1).alias("pu"), F.lit(0).alias("do")),
                        F.struct(do.alias("location_id"), F.lit(0).alias("pu"), F.lit(1).alias("do")))
-        counts = (df.select(F.inline(ends)).where(F.col("location_id").isNotNull())
-                    .groupBy("location_id")
-                    .agg(F.sum("pu").cast("bigint").alias("n_pickups"), F.sum("do").cast("bigint").alias("n_dropoffs")))
-        parts.append(counts.join(keys, "location_id", "left_anti")
-                           .select(F.lit(table).alias("table_name"), "location_id", "n_pickups", "n_dropoffs"))
-    out = parts[0]
+        parts.append(df.select(F.lit(table).alias("table_name"), F.inline(ends)))
+    stacked = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        stacked = stacked.unionByName(p)
+    counts = (stacked.where(F.col("location_id").isNotNull())
+                     .groupBy("table_name", "location_id")
+                     .agg(F.sum("pu").cast("bigint").alias("n_pickups"), F.sum("do").cast("bigint").alias("n_dropoffs")))
+    return counts.join(keys, "location_id", "left_anti").select("table_name", "location_id", "n_pickups",
+                                                               "n_dropoffs")
 
 
 # Tables whose location ids are integers (the for-hire text ids are checked in their typed form elsewhere).
