@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 import pytest
 from pyspark.sql import functions as F
@@ -72,3 +73,21 @@ def test_exact_sums_skip_nan_and_do_not_drift(spark):
     df = spark.createDataFrame(rows, "x double").repartition(7)
     got = df.agg(exact_sum("x").alias("s"), exact_mean("x").alias("m")).first()
     assert got.s == 100.0 and got.m == 0.1
+
+
+@pytest.mark.parametrize("limit", [100_000, 3])
+def test_exact_lower_median_matches_a_sort(spark, limit):
+    import random
+
+    from tripkit.operators.quantiles import exact_lower_medians
+
+    rng = random.Random(7)
+    # Made-up values: a skewed spread with many ties, some NULLs, and an all-NULL column.
+    vals = [float(rng.choice([1, 1, 1, 2, 3])) if i % 3 else round(rng.expovariate(0.1), 2) for i in range(5000)]
+    rows = [(v, None if i % 11 == 0 else v * 7 - 3, None) for i, v in enumerate(vals)]
+    df = spark.createDataFrame(rows, "a double, b double, z double").repartition(5)
+    got = exact_lower_medians(df, ["a", "b", "z"], accuracy=50, collect_limit=limit)
+    for c, col in (("a", [r[0] for r in rows]), ("b", [r[1] for r in rows])):
+        xs = sorted(x for x in col if x is not None)
+        assert got[c] == xs[math.ceil(len(xs) / 2) - 1]
+    assert got["z"] is None

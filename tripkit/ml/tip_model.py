@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripkit.functions.ids import category_text
+from tripkit.operators.quantiles import exact_lower_medians
 
 NUMERIC = ("passenger_count", "trip_distance", "fare_amount", "tolls_amount")
 CATEGORICAL = ("PULocationID", "DOLocationID", "payment_type")
@@ -156,18 +157,23 @@ def training_summary(model: PipelineModel, train: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- description and evaluation
 
-# Quantile summary accuracy for medians: rank error at most n / 100000 (exact below that many rows).
+# Quantile summary accuracy for the median absolute error: rank error at most n / 100000.
 MEDIAN_ACCURACY = 100_000
 
 
 def feature_info(rows: DataFrame) -> DataFrame:
-    """One row per feature: range, mean, lower median, sample standard deviation (numeric features), the
-    number of distinct values (categorical features) and the number of NULLs. One aggregation pass."""
+    """One row per feature: range, mean, exact lower median, sample standard deviation (numeric features),
+    the number of distinct values (categorical features) and the number of NULLs.
+
+    The medians come from ``exact_lower_medians`` (a few aggregation passes, no sort); everything else from
+    one aggregation pass.
+    """
+    medians = exact_lower_medians(rows, NUMERIC)
     aggs = []
     for c in NUMERIC:
         x = F.col(c).cast("double")
         aggs += [F.min(x).alias(f"{c}__min"), F.max(x).alias(f"{c}__max"), F.avg(x).alias(f"{c}__mean"),
-                 F.percentile_approx(x, 0.5, MEDIAN_ACCURACY).alias(f"{c}__median"),
+                 F.lit(medians[c]).cast("double").alias(f"{c}__median"),
                  F.stddev_samp(x).alias(f"{c}__stddev"), F.count_if(x.isNull()).alias(f"{c}__nulls")]
     for c in CATEGORICAL:
         aggs += [F.count_distinct(c).alias(f"{c}__cats"), F.count_if(F.col(c).isNull()).alias(f"{c}__nulls")]
