@@ -155,3 +155,11 @@ def test_row_digest_tells_rows_apart_exactly(spark):
     swapped = spark.createDataFrame([("a", None), (None, "a")], "p string, q string")
     keys = [r[0] for r in swapped.select(row_digest(swapped)).collect()]
     assert keys[0] != keys[1]
+
+
+def test_vectorized_label_matches_the_native_expression(spark):
+    from tripkit.functions.udfs import even_odd, vectorized_label
+
+    df = spark.createDataFrame([(None,), (-3,), (0,), (7,), (132,)], "id bigint")
+    got = df.select(location_parity("id").alias("a"), vectorized_label(even_odd, "id").alias("b")).collect()
+    assert all(r.a == r.b for r in got)
