@@ -75,3 +75,18 @@ def test_watermarked_windows_emit_each_window_once(spark, sf0001):
     full = streams.hourly_zone_pickups(hv.where(F.col("source_file").rlike("2022-0[123]")))
     assert got.join(full, ["window_start", "PULocationID"]).where(
         got.n_trips > full.n_trips).count() == 0
+
+
+def test_hot_copies_are_reduced_before_the_shuffle(spark, sf0001):
+    run = run_folder(spark, "stream-test")
+    landing, out, cp = f"{run}/landing", f"{run}/out", f"{run}/cp"
+    hv = read_table(spark, sf0001, "hvfhv_trips")
+    one = of_batch(hv, "2022-01").limit(1)
+    # Made-up burst: one trip row copied 3,000 times across several files, plus the rest of the month.
+    burst = one.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(3000)))).drop("copy")
+    burst.repartition(6).write.mode("append").parquet(landing)
+    of_batch(hv, "2022-01").coalesce(1).write.mode("append").parquet(landing)
+    streams.start_dedupe_trips(spark, landing, out, cp, pattern="*.parquet")
+    got = spark.read.parquet(out)
+    assert got.count() == of_batch(hv, "2022-01").distinct().count()
+    assert got.exceptAll(of_batch(hv, "2022-01").distinct()).count() == 0

@@ -27,5 +27,9 @@ def vectorized_label(fn: Callable[[object], str], column: str | Column) -> Colum
 
 
 def even_odd(location_id) -> str:
-    """The parity label of a location id, as a plain Python function."""
+    """The parity label of a location id, as a plain Python function.
+
+    Python workers import a module-level function by name, so the package must be installed where the
+    executors run (as for any user function); ``ids.location_parity`` needs nothing of the kind.
+    """
     return "even" if int(location_id) % 2 == 0 else "odd"

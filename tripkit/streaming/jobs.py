@@ -189,13 +189,29 @@ def run_stream_late_trip_windows(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- stream dedupe
 
-def dedupe_stream(hvfhv: DataFrame) -> DataFrame:
+def dedupe_stream(hvfhv: DataFrame, pre_dedupe: bool = True) -> DataFrame:
     """Drop rows equal to any row seen before, in this or an earlier micro-batch.
 
-    The state holds one 16-byte key per distinct row (``row_digest``) instead of the row itself.
+    The state holds one 16-byte key per distinct row (``row_digest``) instead of the row itself. With
+    ``pre_dedupe`` each input partition first forwards only the first copy of every key (a stateless pandas
+    step over Arrow batches), so a row repeated many times in a micro-batch does not flood the one task
+    that owns its key.
     """
+    def first_copies(batches):
+        # Defined here so the function ships to the Python workers by value, with no package import.
+        seen = set()
+        for pdf in batches:
+            pdf = pdf.drop_duplicates(subset=["__h1", "__h2"])
+            keys = list(zip(pdf["__h1"].tolist(), pdf["__h2"].tolist()))
+            keep = [k not in seen for k in keys]
+            seen.update(keys)
+            yield pdf[keep]
+
     key = row_digest(hvfhv, column_names(HVFHV_LANDED))
-    return hvfhv.withColumn("__row_key", key).dropDuplicates(["__row_key"]).drop("__row_key")
+    keyed = hvfhv.withColumns({"__h1": key["h1"], "__h2": key["h2"]})
+    if pre_dedupe:
+        keyed = keyed.mapInPandas(first_copies, keyed.schema)
+    return keyed.dropDuplicates(["__h1", "__h2"]).drop("__h1", "__h2")
 
 
 def start_dedupe_trips(spark: SparkSession, landing: str, lake_root: str, checkpoint: str,
