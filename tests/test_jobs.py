@@ -132,3 +132,25 @@ def test_lake_files_are_gzip_parquet(spark, sf0001):
     assert files
     meta = pq.ParquetFile(files[0]).metadata
     assert {meta.row_group(0).column(i).compression for i in range(meta.num_columns)} == {"GZIP"}
+
+
+def test_partitioned_database_read_and_catalog_writers(spark, sf0001):
+    from tripkit.sinks.files import append_table, replace_table
+    from tripkit.sources.files import scan_jdbc, scan_table
+
+    url = jobs.embedded_database_url(run_folder(spark, "db-read-test"))
+    zones = read_table(spark, sf0001, "zone_lookup")
+    loaded = jobs.load_zones_to_database(spark, zones, url, "ZP")
+    hi = loaded.agg(F.max("index")).first()[0]
+    parts = scan_jdbc(spark, url, "ZP", partition_column="index", lower_bound=0, upper_bound=hi + 1,
+                      num_partitions=3)
+    assert parts.rdd.getNumPartitions() == 3 and parts.count() == zones.count()
+
+    spark.sql("DROP TABLE IF EXISTS zones_appended")
+    spark.sql("DROP TABLE IF EXISTS zones_replaced")
+    append_table(zones, "zones_appended")
+    append_table(zones, "zones_appended")
+    assert scan_table(spark, "zones_appended").count() == 2 * zones.count()
+    replace_table(zones, "zones_replaced")
+    replace_table(zones, "zones_replaced")
+    assert scan_table(spark, "zones_replaced").count() == zones.count()
