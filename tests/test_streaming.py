@@ -75,6 +75,8 @@ def test_watermarked_windows_emit_each_window_once(spark, sf0001):
     full = streams.hourly_zone_pickups(hv.where(F.col("source_file").rlike("2022-0[123]")))
     assert got.join(full, ["window_start", "PULocationID"]).where(
         got.n_trips > full.n_trips).count() == 0
+    # Future-dated clock errors must not push the watermark ahead: most windows are still finalised.
+    assert got.count() >= 0.9 * full.where(F.col("window_start") < "2022-03-31").count()
 
 
 def test_hot_copies_are_reduced_before_the_shuffle(spark, sf0001):

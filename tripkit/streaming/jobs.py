@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripkit.functions.batches import batch_month
+from tripkit.functions.batches import batch_month, batch_start
 from tripkit.functions.measures import exact_sum
 from tripkit.functions.timeparts import calendar_date
 from tripkit.operators.cleaning import drop_zero_passengers
@@ -158,12 +158,23 @@ def event_time(ts: str) -> F.Column:
     return F.make_timestamp(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c), F.second(c), F.lit("UTC"))
 
 
+def after_batch_month(ts: str, source_file: str = "source_file") -> F.Column:
+    """True for a time after the end of the batch month its file belongs to (a clock error, not a trip
+    that is yet to come)."""
+    start = batch_start(batch_month(source_file))
+    return F.coalesce(F.col(ts) >= F.add_months(start.cast("date"), 1).cast("timestamp_ntz"), F.lit(False))
+
+
 def late_trip_windows(hvfhv: DataFrame, lateness: str = LATENESS) -> DataFrame:
     """Hourly zone counts emitted once, when the watermark passes the window's end; trips older than the
-    watermark when they arrive are discarded, so state stays bounded."""
+    watermark when they arrive are discarded, so state stays bounded.
+
+    A pickup dated after the end of its file's batch month would drag the watermark into the future and
+    make every later trip look late, so such rows are kept out of event time.
+    """
     c = F.col("pickup_datetime")
     hour_start = calendar_date(c).cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.hour(c), F.lit(0), F.lit(0))
-    return (hvfhv.where(c.isNotNull())
+    return (hvfhv.where(c.isNotNull() & ~after_batch_month("pickup_datetime"))
                  .withColumn("__event", event_time("pickup_datetime"))
                  .withWatermark("__event", lateness)
                  .groupBy(F.window("__event", "1 hour").alias("w"), "PULocationID")
