@@ -39,14 +39,25 @@ def landing_stream(spark: SparkSession, folder: str, schema: T.StructType, patte
     return reader.parquet(folder)
 
 
-def _run(writer, trigger: str) -> None:
+def _run(writer, trigger: str, spark: SparkSession | None = None, state_partitions: int | None = None) -> None:
+    """Start the query; ``state_partitions`` sets how many partitions its state is split into. That number is
+    fixed in the checkpoint when the query first starts; the session's own setting is restored afterwards
+    (a query copies the session settings when it starts)."""
     if trigger == "availableNow":
         writer = writer.trigger(availableNow=True)
     elif trigger == "once":
         writer = writer.trigger(once=True)
     else:
         writer = writer.trigger(processingTime=trigger)
-    query = writer.start()
+    previous = None
+    if spark is not None and state_partitions:
+        previous = spark.conf.get("spark.sql.shuffle.partitions")
+        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        query = writer.start()
+    finally:
+        if previous is not None:
+            spark.conf.set("spark.sql.shuffle.partitions", previous)
     if trigger in ("availableNow", "once"):
         query.awaitTermination()
 
@@ -105,11 +116,11 @@ def daily_revenue(yellow: DataFrame, green: DataFrame) -> DataFrame:
 
 def start_daily_revenue(spark: SparkSession, yellow_landing: str, green_landing: str, out_path: str,
                         checkpoint: str, yellow_pattern: str | None = None, green_pattern: str | None = None,
-                        trigger: str = "availableNow") -> None:
+                        trigger: str = "availableNow", state_partitions: int | None = None) -> None:
     agg = daily_revenue(landing_stream(spark, yellow_landing, YELLOW_LANDED, yellow_pattern),
                         landing_stream(spark, green_landing, GREEN_LANDED, green_pattern))
     _run(agg.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-            .foreachBatch(_overwrite_table(out_path)), trigger)
+            .foreachBatch(_overwrite_table(out_path)), trigger, spark, state_partitions)
 
 
 def run_stream_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,11 +142,12 @@ def hourly_zone_pickups(hvfhv: DataFrame) -> DataFrame:
 
 
 def start_hourly_zone_pickups(spark: SparkSession, landing: str, out_path: str, checkpoint: str,
-                              pattern: str | None = None, trigger: str = "availableNow") -> None:
+                              pattern: str | None = None, trigger: str = "availableNow",
+                              state_partitions: int | None = None) -> None:
     """Keep every hourly window up to date, late rows included (complete output, rewritten each batch)."""
     agg = hourly_zone_pickups(landing_stream(spark, landing, HVFHV_LANDED, pattern))
     _run(agg.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-            .foreachBatch(_overwrite_table(out_path)), trigger)
+            .foreachBatch(_overwrite_table(out_path)), trigger, spark, state_partitions)
 
 
 def run_stream_hourly_zone_pickups(spark: SparkSession, folder: str) -> DataFrame:
@@ -185,10 +197,10 @@ def late_trip_windows(hvfhv: DataFrame, lateness: str = LATENESS) -> DataFrame:
 
 def start_late_trip_windows(spark: SparkSession, landing: str, out_path: str, checkpoint: str,
                             pattern: str | None = None, lateness: str = LATENESS,
-                            trigger: str = "availableNow") -> None:
+                            trigger: str = "availableNow", state_partitions: int | None = None) -> None:
     agg = late_trip_windows(landing_stream(spark, landing, HVFHV_LANDED, pattern), lateness)
     _run(agg.writeStream.outputMode("append").format("parquet").option("checkpointLocation", checkpoint)
-            .option("path", out_path), trigger)
+            .option("path", out_path), trigger, spark, state_partitions)
 
 
 def run_stream_late_trip_windows(spark: SparkSession, folder: str) -> DataFrame:
@@ -226,10 +238,11 @@ def dedupe_stream(hvfhv: DataFrame, pre_dedupe: bool = True) -> DataFrame:
 
 
 def start_dedupe_trips(spark: SparkSession, landing: str, lake_root: str, checkpoint: str,
-                       pattern: str | None = None, trigger: str = "availableNow") -> None:
+                       pattern: str | None = None, trigger: str = "availableNow",
+                       state_partitions: int | None = None) -> None:
     rows = dedupe_stream(landing_stream(spark, landing, HVFHV_LANDED, pattern))
     _run(rows.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
-             .option("path", lake_root), trigger)
+             .option("path", lake_root), trigger, spark, state_partitions)
 
 
 def run_stream_dedupe_trips(spark: SparkSession, folder: str) -> DataFrame:
