@@ -73,3 +73,20 @@ def test_exact_sum_is_the_cent_sum_whatever_the_partitioning(spark, amounts, par
     want = sum(Decimal(repr(a)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP) for a in present)
     assert got == float(want)
     assert df.agg(F.count("x")).first()[0] == len(present)
+
+
+values = st.lists(st.one_of(st.integers(-50, 50).map(float), st.floats(-1e6, 1e6, allow_nan=False),
+                            st.none()), min_size=1, max_size=300)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(values, st.integers(1, 4))
+def test_exact_median_matches_a_sort_under_forced_narrowing(spark, xs, parts):
+    import math
+
+    from tripkit.operators.quantiles import exact_lower_medians
+
+    df = spark.createDataFrame([(x,) for x in xs], "x double").repartition(parts)
+    got = exact_lower_medians(df, ["x"], accuracy=20, collect_limit=2)["x"]
+    present = sorted(x for x in xs if x is not None)
+    assert got == (present[math.ceil(len(present) / 2) - 1] if present else None)
