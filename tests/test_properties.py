@@ -90,3 +90,24 @@ def test_exact_median_matches_a_sort_under_forced_narrowing(spark, xs, parts):
     got = exact_lower_medians(df, ["x"], accuracy=20, collect_limit=2)["x"]
     present = sorted(x for x in xs if x is not None)
     assert got == (present[math.ceil(len(present) / 2) - 1] if present else None)
+
+
+row = st.tuples(st.one_of(st.none(), st.sampled_from(["a", "b", "", "a,b", '"', "ä"])),
+                st.one_of(st.none(), st.sampled_from([0.0, -0.0, 1.5, 2.0])),
+                st.one_of(st.none(), st.integers(-2, 2)))
+
+
+@SETTINGS
+@given(st.lists(row, min_size=2, max_size=40))
+def test_row_keys_are_equal_exactly_for_equal_rows(spark, rows):
+    from tripkit.operators.duplicates import row_digest
+
+    df = spark.createDataFrame(rows, "s string, x double, n bigint")
+    keys = [tuple(r[0]) for r in df.select(row_digest(df)).collect()]
+
+    def norm(r):
+        return (r[0], None if r[1] is None else r[1] + 0.0, r[2])
+
+    for i in range(len(rows)):
+        for j in range(len(rows)):
+            assert (keys[i] == keys[j]) == (norm(rows[i]) == norm(rows[j]))
