@@ -145,21 +145,23 @@ def _decoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for part, number, docs, sizes, data in zip(*(batch[c] for c in ("part", "number", "docs", "sizes", "data"))):
             ids, ends = decode_ids(data).astype("<u4"), np.cumsum(sizes)
+            own = [ids[b - n:b].tobytes() for b, n in zip(ends, sizes)]
             yield pd.DataFrame({"part": part, "number": number, "doc_id": pd.array([None if pd.isna(d) else int(d) for d in docs], "Int64"),
-                                "before": ends - sizes, "n_tokens": sizes, "ids": [ids[b - n:b].tobytes() for b, n in zip(ends, sizes)]})
+                                "before": ends - sizes, "n_tokens": sizes, "ids_crc32": [zlib.crc32(b) for b in own], "ids": own})
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """(doc_id, start, n_tokens, ids) of every document in ``path``; ``ids`` are little-endian 32-bit integers.
+    """(doc_id, start, n_tokens, ids_crc32, ids) of every document in ``path``, as little-endian 32-bit integers.
 
-    ``start`` counts the ids of all documents before it, from the files' sizes: one small row for each file.
+    ``start`` counts the ids of all documents before it, from the files' sizes: one small row for each file. A
+    reader that leaves out ``ids`` moves none of them between tasks.
     """
     files = spark.read.parquet(path)
     order = Window.orderBy("part", "number").rowsBetween(Window.unboundedPreceding, -1)
     total = F.aggregate("sizes", F.lit(0).cast("long"), lambda a, n: a + n)
     offsets = files.select("part", "number", total.alias("total")).select("part", "number", F.coalesce(F.sum("total").over(order), F.lit(0)).alias("offset"))
-    found = files.mapInPandas(_decoded, "part int, number int, doc_id long, before long, n_tokens long, ids binary")
-    return found.join(offsets, ["part", "number"]).select("doc_id", (F.col("offset") + F.col("before")).alias("start"), "n_tokens", "ids")
+    found = files.mapInPandas(_decoded, "part int, number int, doc_id long, before long, n_tokens long, ids_crc32 long, ids binary")
+    return found.join(offsets, ["part", "number"]).select("doc_id", (F.col("offset") + F.col("before")).alias("start"), "n_tokens", "ids_crc32", "ids")
 
 
 def run_token_files(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
@@ -170,4 +172,4 @@ def run_token_files(spark: SparkSession, folder: str, tokenizers: str | None = N
     tokenizer = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     path = run_folder(spark, "token-files") + "/files"
     write_token_files(spark.read.parquet(f"{folder}/documents.parquet"), tokenizer, path)
-    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    return read_token_files(spark, path).drop("ids")
