@@ -109,8 +109,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     Runs are judged on the input, never on what is left. A null or empty text has no words; a text shorter than
     the window keeps all of them; repeats inside one document stay. A row repeated under one id counts as one
     document. Rows without an id are kept whole. Whole copies are settled by a digest of all their words, so
-    large groups of copies cost one row each; runs are grouped by hash with partial aggregates, and the join
-    that brings the answers back lets Spark split frequent runs.
+    large groups of copies cost one row each; runs are grouped by hash with partial aggregates, and the answers
+    are written before they are joined back, which lets Spark split the rows of a very frequent run.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     summary = staged(docs.where("doc_id is not null").mapInPandas(
@@ -120,7 +120,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     copies = summary.select("doc_id", *whole).join(first, whole).where("doc_id > first").select("doc_id").distinct()
     seeds = summary.select("doc_id", "seeds").join(copies, "doc_id", "left_anti").select("doc_id", F.explode("seeds").alias("seed"))
     seeds = staged(seeds, "repeat-seeds")
-    shared = seeds.groupBy("seed").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("seed")
+    shared = staged(seeds.groupBy("seed").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("seed"), "repeat-seeds")
     near = seeds.join(shared, "seed").groupBy("doc_id").agg(F.collect_set("seed").alias("seeds")).select(
         "doc_id", "seeds", F.lit(False).alias("copy"))
     known = near.unionByName(copies.select("doc_id", F.lit(None).cast("array<long>").alias("seeds"), F.lit(True).alias("copy")))
@@ -129,7 +129,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
         "at array<int>, run array<long>, check array<int>"), "repeat-runs")
     runs = judged.where("at is not null").select("doc_id", F.explode(F.arrays_zip("at", "run", "check")).alias("r")).select(
         "doc_id", "r.at", "r.run", "r.check")
-    earliest = runs.groupBy("run", "check").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").drop("b")
+    earliest = staged(runs.groupBy("run", "check").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").drop("b"), "repeat-runs")
     found = runs.join(earliest, ["run", "check"]).where("doc_id > a").groupBy("doc_id").agg(F.collect_set("at").alias("found"))
     return judged.drop("at", "run", "check").join(found, "doc_id", "left").mapInPandas(
         _cut(window), "doc_id long, n_words long, n_removed long, kept_sha256 string, kept_text string, "
