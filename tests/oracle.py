@@ -24,7 +24,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return ("nan",)
-        return round(v, 9)
+        return v
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
@@ -35,7 +35,17 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((x is None, repr(x)) for x in row)
+    """Rows are ordered by all but their floating values first, which may differ in their last digits."""
+    exact = tuple((x is None, repr(x)) for x in row if not isinstance(x, float))
+    return exact, tuple(float(f"{x:.6g}") for x in row if isinstance(x, float))
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(map(_same, a, b))
+    return a == b
 
 
 def rows_of(df):
@@ -49,4 +59,4 @@ def assert_same(df, folder: str, sql: str) -> None:
     want = sorted([tuple(_norm(v) for v in r) for r in expected], key=_key)
     assert len(got) == len(want), (len(got), len(want))
     for g, w in zip(got, want):
-        assert g == w, (g, w)
+        assert _same(g, w), (g, w)

@@ -80,12 +80,12 @@ def test_file_stats_spread_rows_evenly(spark, sf0001):
     assert max(counts) - min(counts) <= 0.01 * total + 1
 
 
-def test_backfill_rerun_and_resume_give_the_same_lake(spark, sf0001):
+def test_backfill_rerun_gives_the_same_lake(spark, sf0001):
     lake = run_folder(spark, "backfill-test")
     tables = {s: read_table(spark, sf0001, t) for s, t in (("yellow", "yellow_trips"), ("green", "green_trips"))}
     jobs.backfill_lake(spark, {"yellow": tables["yellow"]}, lake, months=(1, 2, 3))
     first = {tuple(r) for r in jobs.backfill_lake(spark, tables, lake).collect()}
-    again = {tuple(r) for r in jobs.backfill_lake(spark, tables, lake, resume=False).collect()}
+    again = {tuple(r) for r in jobs.backfill_lake(spark, tables, lake).collect()}
     assert first == again and len(first) == 24
     lake_rows = sum(jobs.read_lake_service(spark, lake, s).count() for s in ("yellow", "green"))
     assert lake_rows == sum(r[4] for r in first)
@@ -154,3 +154,41 @@ def test_partitioned_database_read_and_catalog_writers(spark, sf0001):
     replace_table(zones, "zones_replaced")
     replace_table(zones, "zones_replaced")
     assert scan_table(spark, "zones_replaced").count() == zones.count()
+
+
+def test_reruns_replace_what_they_published(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    yellow, lake = read_table(spark, sf0001, "yellow_trips"), run_folder(spark, "rerun-test")
+    full = jobs.clean_month_to_lake(spark, yellow, "yellow", "2022-01", lake)[0].count()
+    report = jobs.backfill_lake(spark, {"yellow": yellow}, lake, months=(2,)).collect()
+    assert {r.month: r.rows_written for r in report}[1] == full and len(report) == 2
+    none_kept = yellow.withColumn("passenger_count", F.lit(0.0))
+    assert jobs.clean_month_to_lake(spark, none_kept, "yellow", "2022-01", lake)[0].count() == 0
+    assert jobs.clean_month_to_lake(spark, yellow.limit(0), "yellow", "2022-03", lake)[0].count() == 0
+    jobs.backfill_lake(spark, {"yellow": none_kept}, lake, months=(2,))
+    assert jobs.read_lake_batch(spark, lake, "yellow", "2022-02").count() == 0
+
+
+def test_tables_are_replaced_whole(spark, sf0001):
+    from tripkit.plans import layouts, quality
+
+    root = run_folder(spark, "rerun-test")
+    yellow = read_table(spark, sf0001, "yellow_trips").where("tpep_pickup_datetime is not null")
+    for rows in (yellow, yellow.limit(40)):
+        dated = rows.withColumn("day", rows.tpep_pickup_datetime.cast("date"))
+        assert layouts.ctas_partitioned(spark, dated, "rerun_days", f"{root}/days", "day").count() == rows.count()
+        assert layouts.ctas_clustered(spark, dated, "rerun_vendors", f"{root}/vendors", "day", ["VendorID"]).count() == rows.count()
+    for rows in (yellow, quality.validate_trips(yellow).where("is_valid").drop("is_valid", "reasons")):
+        assert quality.trip_validation_quarantine(spark, rows, f"{root}/checked").count() == rows.count()
+
+
+def test_csv_keeps_empty_text_apart_from_null(spark):
+    from tripkit.plans.zone_distance_job import read_zone_lookup
+    from tripkit.sinks.files import write_csv
+
+    # Made-up zone names: empty, missing, with a line break and with a quote.
+    rows = [("1", ""), ("2", None), ("3", "two\nlines"), ("4", 'a "b", c')]
+    path = f"{run_folder(spark, 'csv-test')}/zones.csv"
+    write_csv(spark.createDataFrame(rows, "LocationID string, Zone string"), path)
+    assert sorted(map(tuple, read_zone_lookup(spark, path).collect())) == rows

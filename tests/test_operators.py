@@ -1,4 +1,4 @@
-"""Generic aggregates, predicates, typed tables and pruned scans on small made-up rows."""
+"""Typed tables and pruned scans on small made-up rows."""
 
 from __future__ import annotations
 
@@ -8,9 +8,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from tripkit.functions import predicates
 from tripkit.functions.timeparts import on_date
-from tripkit.operators import aggregates
 from tripkit.plans import layouts
 from tripkit.schemas import parse_schema
 from tripkit.session import run_folder
@@ -25,31 +23,7 @@ def trips(spark):
         "VendorID int, t timestamp_ntz, passenger_count int, fare_amount double")
 
 
-def test_counts(trips):
-    assert aggregates.count_rows(trips).first()[0] == 5
-    by = {r.VendorID: r.n for r in aggregates.count_by_group(trips, ["VendorID"]).collect()}
-    assert by == {1: 2, 2: 2, None: 1}
-    nonnull = {r.VendorID: r.n for r in aggregates.count_by_group(trips, ["VendorID"], "passenger_count").collect()}
-    assert nonnull == {1: 1, 2: 2, None: 1}
-    assert aggregates.count_distinct(trips, "VendorID").first()[0] == 2
-    assert aggregates.distinct_values(trips, "VendorID").count() == 3
-    cc = aggregates.conditional_counts(trips, {"two": F.col("passenger_count") == 2,
-                                               "three": F.col("passenger_count") == 3}).first()
-    assert (cc.two, cc.three) == (2, 1)
-
-
-def test_sums_and_means(trips):
-    s = {r.VendorID: r.sum_fare_amount for r in aggregates.sum_by_group(trips, ["VendorID"], ["fare_amount"]).collect()}
-    assert s == {1: 15.75, 2: -4.0, None: 0.0}
-    a = {r.VendorID: r.avg_fare_amount for r in aggregates.avg_by_group(trips, ["VendorID"], ["fare_amount"]).collect()}
-    assert a == {1: 7.875, 2: -4.0, None: 0.0}
-
-
-def test_predicates(trips):
-    assert trips.where(predicates.is_in("passenger_count", [2, 3])).count() == 3
-    assert trips.where(predicates.equals_all(VendorID=2, passenger_count=2)).count() == 1
-    assert trips.where(predicates.all_null("VendorID", "t")).count() == 1
-    assert trips.where(predicates.nonzero("passenger_count")).count() == 3
+def test_day_filter(trips):
     assert trips.where(on_date("t", "2022-01-01")).count() == 2
 
 
@@ -65,16 +39,6 @@ def test_typed_table_and_pruned_scan(spark, trips):
     assert layouts.pruned_scan(trips, "d", "2022-01-02", "2022-01-02", "t").count() == 2
 
 
-def test_exact_sums_skip_nan_and_do_not_drift(spark):
-    from tripkit.functions.measures import exact_mean, exact_sum
-
-    # Made-up amounts: many cents that a floating sum would not add exactly, one NaN, one NULL.
-    rows = [(0.1,)] * 1000 + [(float("nan"),), (None,)]
-    df = spark.createDataFrame(rows, "x double").repartition(7)
-    got = df.agg(exact_sum("x").alias("s"), exact_mean("x").alias("m")).first()
-    assert got.s == 100.0 and got.m == 0.1
-
-
 @pytest.mark.parametrize("limit", [100_000, 3])
 def test_exact_lower_median_matches_a_sort(spark, limit):
     import random

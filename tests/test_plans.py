@@ -52,24 +52,22 @@ def test_partitioned_layout_reads_only_the_requested_days(spark, sf0001):
     assert len(set(rows.values())) == 1
 
 
-def test_large_lookup_falls_back_to_a_salted_shuffle_join(spark, sf0001):
+def test_lookup_join_gives_the_same_rows_with_and_without_a_broadcast(spark, sf0001):
     from pyspark.sql import functions as F
 
     from tripkit.operators.zones import enrich_zones, join_pickup_zone
 
     trips = read_table(spark, sf0001, "yellow_trips").select("PULocationID", "DOLocationID", "trip_distance")
     zones = read_table(spark, sf0001, "zone_lookup")
-    small = enrich_zones(trips, zones)
+    small, one = enrich_zones(trips, zones), join_pickup_zone(trips, zones, columns=("Borough",))
+    assert "BroadcastHashJoin" in plan(small)
+    rows, unmatched = small.collect(), one.where(F.col("Borough").isNull()).count()
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # the planner must not broadcast on its own
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        salted = enrich_zones(trips, zones, max_broadcast_rows=0)
-        assert "BroadcastHashJoin" not in plan(salted) and "__salt" in plan(salted)
-        assert small.exceptAll(salted).count() == 0 and salted.exceptAll(small).count() == 0
-        inner = enrich_zones(trips, zones, how="inner", max_broadcast_rows=0)
-        assert inner.count() == enrich_zones(trips, zones, how="inner").count()
-        one = join_pickup_zone(trips, zones, columns=("Borough",), max_broadcast_rows=0)
-        assert one.count() == join_pickup_zone(trips, zones, columns=("Borough",)).count()
-        assert one.where(F.col("Borough").isNull()).count() > 0
+        shuffled = enrich_zones(trips, zones)
+        assert "BroadcastHashJoin" not in plan(shuffled)
+        assert sorted(map(repr, shuffled.collect())) == sorted(map(repr, rows))
+        assert join_pickup_zone(trips, zones, columns=("Borough",)).where(F.col("Borough").isNull()).count() == unmatched > 0
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

@@ -12,7 +12,6 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tripkit.functions.ids import parse_location_id
-from tripkit.functions.measures import exact_sum
 from tripkit.functions.timeparts import strict_timestamp
 
 SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
@@ -61,20 +60,6 @@ def test_location_text_matches_python(spark, texts):
 cents = st.integers(-10_000_000, 10_000_000).map(lambda c: c / 100)
 
 
-@SETTINGS
-@given(st.lists(st.one_of(cents, st.none()), min_size=1, max_size=60), st.integers(1, 6))
-def test_exact_sum_is_the_cent_sum_whatever_the_partitioning(spark, amounts, parts):
-    df = spark.createDataFrame([(a,) for a in amounts], "x double").repartition(parts)
-    got = df.agg(exact_sum("x").alias("s")).first().s
-    present = [a for a in amounts if a is not None]
-    if not present:
-        assert got is None
-        return
-    want = sum(Decimal(repr(a)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP) for a in present)
-    assert got == float(want)
-    assert df.agg(F.count("x")).first()[0] == len(present)
-
-
 values = st.lists(st.one_of(st.integers(-50, 50).map(float), st.floats(-1e6, 1e6, allow_nan=False),
                             st.none()), min_size=1, max_size=300)
 

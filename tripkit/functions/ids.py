@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A location id written as text: a whole number, optionally with a trailing ".0" (as CSV exports write it).
-LOCATION_TEXT_PATTERN = r"^[+-]?[0-9]+(\.0)?$"
+LOCATION_TEXT_PATTERN = r"^[+-]?[0-9]+(\.0)?\z"
 # A lookup id: a base-10 integer once surrounding spaces are trimmed.
-LOOKUP_ID_PATTERN = r"^[+-]?[0-9]+$"
+LOOKUP_ID_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def _col(c: str | Column) -> Column:

@@ -23,7 +23,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripkit.functions.ids import category_text
-from tripkit.functions.measures import CENTS, THOUSANDTHS, exact_mean, exact_mean_integral
 from tripkit.operators.quantiles import exact_lower_medians
 
 NUMERIC = ("passenger_count", "trip_distance", "fare_amount", "tolls_amount")
@@ -159,7 +158,6 @@ def training_summary(model: PipelineModel, train: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- description and evaluation
 
 # Fixed-point scale of each numeric feature's mean: dollars in cents, miles in thousandths.
-MEAN_SCALE = {"trip_distance": THOUSANDTHS, "fare_amount": CENTS, "tolls_amount": CENTS}
 # Quantile summary accuracy for the median absolute error: rank error at most n / 100000.
 MEDIAN_ACCURACY = 100_000
 
@@ -175,7 +173,7 @@ def feature_info(rows: DataFrame) -> DataFrame:
     aggs = []
     for c in NUMERIC:
         x = F.col(c).cast("double")
-        mean = exact_mean_integral(c) if c == "passenger_count" else exact_mean(c, MEAN_SCALE[c])
+        mean = F.avg(c) if c == "passenger_count" else F.avg(c)
         aggs += [F.min(x).alias(f"{c}__min"), F.max(x).alias(f"{c}__max"), mean.alias(f"{c}__mean"),
                  F.lit(medians[c]).cast("double").alias(f"{c}__median"),
                  F.stddev_samp(x).alias(f"{c}__stddev"), F.count_if(x.isNull()).alias(f"{c}__nulls")]
@@ -423,9 +421,9 @@ c AS (
     UNION ALL SELECT 'DOLocationID', DOLocationID FROM f
     UNION ALL SELECT 'payment_type', payment_type FROM f)
 SELECT input, MIN(x) AS min, MAX(x) AS max,
-       CASE input WHEN 'passenger_count' THEN CAST(SUM(CAST(x AS BIGINT)) AS DOUBLE) / COUNT(x)
-                  WHEN 'trip_distance' THEN CAST(SUM(CAST(ROUND(x * 1000) AS BIGINT)) AS DOUBLE) / 1000.0 / COUNT(x)
-                  ELSE CAST(SUM(CAST(ROUND(x * 100) AS BIGINT)) AS DOUBLE) / 100.0 / COUNT(x) END AS mean,
+       CASE input WHEN 'passenger_count' THEN AVG(x)
+                  WHEN 'trip_distance' THEN AVG(x)
+                  ELSE AVG(x) END AS mean,
        quantile_disc(x, 0.5) AS median,
        STDDEV_SAMP(x) AS stddev, CAST(NULL AS BIGINT) AS category_count,
        CAST(COUNT(*) - COUNT(x) AS BIGINT) AS null_count

@@ -4,10 +4,8 @@ The lookup is a small dimension read as text. Its key is typed once (trimmed, ba
 malformed ids never fail the job and never match. A lookup id listed twice matches twice, multiplying its
 trips, as a plain equi-join does.
 
-The lookup is broadcast only after its row count is checked against ``max_broadcast_rows``. A larger lookup
-is joined with salting: every trip row gets a deterministic salt from a hash of its values and the lookup
-is repeated once per salt, so the trips of one hot zone (a third of all trips, say) spread over ``salts``
-tasks instead of one.
+The joins carry no hints: Spark broadcasts a lookup that is small by its size, and splits the trips of a hot zone
+at run time when it isn't.
 """
 
 from __future__ import annotations
@@ -17,52 +15,19 @@ from pyspark.sql import functions as F
 
 from tripkit.functions.ids import lookup_id
 
-# Largest lookup (in rows) that is broadcast to every executor.
-MAX_BROADCAST_ROWS = 200_000
-# Number of salts of a shuffled lookup join: how many tasks share the trips of one zone.
-SALTS = 16
-
 
 def typed_lookup(zones: DataFrame, key: str = "LocationID") -> DataFrame:
     """The lookup with ``zone_key``: the trimmed id as a bigint, NULL when it is not a number."""
     return zones.withColumn("zone_key", lookup_id(key))
 
 
-def lookup_fits(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """True when ``df`` holds at most ``max_rows`` rows (reads at most ``max_rows + 1`` of them)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows; otherwise leave the join strategy to
-    the planner."""
-    return F.broadcast(df) if lookup_fits(df, max_rows) else df
-
-
-def salted_join(rows: DataFrame, lookup: DataFrame, row_key, lookup_key: str, how: str = "left",
-                salts: int = SALTS) -> DataFrame:
-    """Equi-join ``rows`` to ``lookup`` on ``row_key == lookup_key`` through ``salts`` salt values.
-
-    A row's salt is a hash of its values (the same on every retry of a task); the lookup is repeated for
-    every salt, so each row still meets every lookup row of its key exactly once, and inner and left
-    semantics are unchanged.
-    """
-    salted_rows = rows.withColumn("__salt", F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in rows.columns]),
-                                                   F.lit(salts)))
-    salted_lookup = lookup.withColumn("__salt", F.explode(F.sequence(F.lit(0).cast("long"),
-                                                                     F.lit(salts - 1).cast("long"))))
-    cond = (row_key == F.col(lookup_key)) & (salted_rows["__salt"] == salted_lookup["__salt"])
-    return salted_rows.join(salted_lookup, cond, how).drop(salted_rows["__salt"]).drop(salted_lookup["__salt"])
-
-
 def _side(lookup: DataFrame, prefix: str, columns: tuple[str, ...]) -> DataFrame:
     return lookup.where(F.col("zone_key").isNotNull()).select(
         F.col("zone_key").alias(f"{prefix}_zone_key"), *[F.col(c).alias(f"{prefix}{c}") for c in columns])
 
 
 def enrich_zones(trips: DataFrame, zones: DataFrame, pickup: str = "PULocationID", dropoff: str = "DOLocationID",
-                 how: str = "left", columns: tuple[str, ...] = ("Zone",),
-                 max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+                 how: str = "left", columns: tuple[str, ...] = ("Zone",)) -> DataFrame:
     """Join the lookup at both ends, adding ``PU<col>`` and ``DO<col>`` for each of ``columns``.
 
     ``how="left"`` keeps unmatched trips with NULL names; ``how="inner"`` keeps only trips whose two ends
@@ -70,12 +35,8 @@ def enrich_zones(trips: DataFrame, zones: DataFrame, pickup: str = "PULocationID
     """
     lookup = typed_lookup(zones)
     pu, do = _side(lookup, "PU", columns), _side(lookup, "DO", columns)
-    if lookup_fits(lookup, max_broadcast_rows):
-        joined = (trips.join(F.broadcast(pu), F.col(pickup).cast("bigint") == F.col("PU_zone_key"), how)
-                       .join(F.broadcast(do), F.col(dropoff).cast("bigint") == F.col("DO_zone_key"), how))
-    else:
-        joined = salted_join(trips, pu, F.col(pickup).cast("bigint"), "PU_zone_key", how)
-        joined = salted_join(joined, do, F.col(dropoff).cast("bigint"), "DO_zone_key", how)
+    joined = (trips.join(pu, F.col(pickup).cast("bigint") == F.col("PU_zone_key"), how)
+                   .join(do, F.col(dropoff).cast("bigint") == F.col("DO_zone_key"), how))
     return joined.drop("PU_zone_key", "DO_zone_key")
 
 
@@ -85,11 +46,8 @@ def join_zones_inner(trips: DataFrame, zones: DataFrame, **kwargs) -> DataFrame:
 
 
 def join_pickup_zone(trips: DataFrame, zones: DataFrame, pickup: str = "PULocationID",
-                     columns: tuple[str, ...] = ("Zone",), how: str = "left",
-                     max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+                     columns: tuple[str, ...] = ("Zone",), how: str = "left") -> DataFrame:
     """Left-join the lookup on the pickup id only, adding the lookup ``columns`` unprefixed."""
     lookup = typed_lookup(zones)
     side = lookup.where(F.col("zone_key").isNotNull()).select("zone_key", *columns)
-    if lookup_fits(side, max_broadcast_rows):
-        return trips.join(F.broadcast(side), F.col(pickup).cast("bigint") == F.col("zone_key"), how).drop("zone_key")
-    return salted_join(trips, side, F.col(pickup).cast("bigint"), "zone_key", how).drop("zone_key")
+    return trips.join(side, F.col(pickup).cast("bigint") == F.col("zone_key"), how).drop("zone_key")

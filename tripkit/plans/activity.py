@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tripkit.functions.batches import batch_month
 from tripkit.functions.ids import parse_location_id
-from tripkit.functions.measures import THOUSANDTHS, exact_mean, exact_sum
 from tripkit.functions.timeparts import (
     calendar_date, day_of_week_monday, day_start, duration_seconds, month_start_date, strict_timestamp,
 )
@@ -116,7 +115,7 @@ def average_speed_by_zone(yellow: DataFrame) -> DataFrame:
                          & F.col("trip_distance").isNotNull())
     agg = (valid.groupBy("PULocationID")
                 .agg(F.count(F.lit(1)).alias("n_trips"),
-                     exact_sum("trip_distance", THOUSANDTHS).alias("total_miles"),
+                     F.sum("trip_distance").alias("total_miles"),
                      (F.sum(secs).cast("double") / 3600.0).alias("total_hours")))
     return agg.withColumn("avg_mph", F.col("total_miles") / F.col("total_hours"))
 
@@ -128,7 +127,7 @@ def run_average_speed_by_zone(spark: SparkSession, folder: str) -> DataFrame:
 AVERAGE_SPEED_BY_ZONE_SQL = """
 WITH a AS (
     SELECT PULocationID, COUNT(*) AS n_trips,
-           CAST(SUM(CAST(ROUND(trip_distance * 1000) AS BIGINT)) AS DOUBLE) / 1000.0 AS total_miles,
+           SUM(trip_distance) AS total_miles,
            CAST(SUM(epoch(tpep_dropoff_datetime) - epoch(tpep_pickup_datetime)) AS DOUBLE) / 3600.0 AS total_hours
     FROM yellow_trips
     WHERE tpep_pickup_datetime IS NOT NULL AND tpep_dropoff_datetime IS NOT NULL
@@ -332,7 +331,7 @@ def zone_pair_trip_counts(yellow: DataFrame, zones: DataFrame) -> DataFrame:
     joined = enrich_zones(yellow, zones)
     return (joined.groupBy("PUZone", "DOZone")
                   .agg(F.count(F.lit(1)).alias("n_trips"),
-                       exact_mean("trip_distance", THOUSANDTHS).alias("avg_distance")))
+                       F.avg("trip_distance").alias("avg_distance")))
 
 
 def run_zone_pair_trip_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -343,7 +342,7 @@ ZONE_PAIR_TRIP_COUNTS_SQL = """
 WITH z AS (SELECT CASE WHEN regexp_full_match(trim(LocationID), '[+-]?[0-9]+')
                        THEN TRY_CAST(trim(LocationID) AS BIGINT) END AS k, Zone FROM zone_lookup)
 SELECT a.Zone AS PUZone, b.Zone AS DOZone, COUNT(*) AS n_trips,
-       CAST(SUM(CAST(ROUND(y.trip_distance * 1000) AS BIGINT)) AS DOUBLE) / 1000.0 / COUNT(y.trip_distance)
+       AVG(y.trip_distance)
            AS avg_distance
 FROM yellow_trips y
 LEFT JOIN z a ON a.k IS NOT NULL AND a.k = y.PULocationID

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tripkit.functions.batches import batch_month
 from tripkit.functions.ids import parse_location_id
-from tripkit.functions.measures import THOUSANDTHS, exact_mean, exact_sum
 from tripkit.functions.timeparts import month_start_date, strict_timestamp
 from tripkit.schemas import CANONICAL
 from tripkit.sources.tables import read_table
@@ -115,8 +114,8 @@ FROM fhv_trips
 def service_monthly_summary(canonical: DataFrame) -> DataFrame:
     """Trips, fares and mean distance per service and pickup month over the canonical table."""
     return (canonical.groupBy("service", month_start_date("pickup_datetime").alias("pickup_month"))
-                     .agg(F.count(F.lit(1)).alias("n_trips"), exact_sum("fare_amount").alias("fare_total"),
-                          exact_mean("trip_distance", THOUSANDTHS).alias("avg_distance")))
+                     .agg(F.count(F.lit(1)).alias("n_trips"), F.sum("fare_amount").alias("fare_total"),
+                          F.avg("trip_distance").alias("avg_distance")))
 
 
 def run_service_monthly_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,7 +125,7 @@ def run_service_monthly_summary(spark: SparkSession, folder: str) -> DataFrame:
 SERVICE_MONTHLY_SUMMARY_SQL = f"""
 WITH c AS ({CANONICAL_TRIPS_SQL})
 SELECT service, CAST(date_trunc('month', pickup_datetime) AS DATE) AS pickup_month, COUNT(*) AS n_trips,
-       CAST(SUM(CAST(ROUND(fare_amount * 100) AS BIGINT)) AS DOUBLE) / 100.0 AS fare_total,
-       CAST(SUM(CAST(ROUND(trip_distance * 1000) AS BIGINT)) AS DOUBLE) / 1000.0 / COUNT(trip_distance) AS avg_distance
+       SUM(fare_amount) AS fare_total,
+       AVG(trip_distance) AS avg_distance
 FROM c GROUP BY 1, 2
 """

@@ -77,7 +77,7 @@ def ctas_partitioned(spark: SparkSession, df: DataFrame, table: str, path: str,
     """Materialise ``df`` partitioned by ``day_column`` (a date; NULL goes to the default partition)."""
     _replace(spark, table)
     spread = df.repartitionByRange(_n_tasks(spark, n_tasks), F.col(day_column), F.xxhash64(*df.columns))
-    spread.write.mode("overwrite").format("parquet").option("path", path).partitionBy(day_column).saveAsTable(table)
+    spread.write.mode("overwrite").format("parquet").option("path", path).option("partitionOverwriteMode", "static").partitionBy(day_column).saveAsTable(table)
     return spark.table(table)
 
 
@@ -93,7 +93,7 @@ def ctas_clustered(spark: SparkSession, df: DataFrame, table: str, path: str, da
     keys = [F.col(c) for c in cluster_by]
     spread = (df.repartitionByRange(_n_tasks(spark, n_tasks), F.col(day_column), *keys, F.xxhash64(*df.columns))
                 .sortWithinPartitions(day_column, *cluster_by))
-    writer = spread.write.mode("overwrite").format("parquet").option("path", path).partitionBy(day_column)
+    writer = spread.write.mode("overwrite").format("parquet").option("path", path).option("partitionOverwriteMode", "static").partitionBy(day_column)
     if row_group_bytes:
         writer = writer.option("parquet.block.size", str(row_group_bytes))
     writer.saveAsTable(table)

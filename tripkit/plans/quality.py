@@ -11,7 +11,7 @@ from tripkit.functions.batches import batch_month, batch_start
 from tripkit.functions.ids import LOOKUP_ID_PATTERN, location_parity, parse_location_id
 from tripkit.functions.timeparts import calendar_date, strict_timestamp
 from tripkit.operators import cleaning, duplicates
-from tripkit.operators.zones import typed_lookup, broadcast_if_small
+from tripkit.operators.zones import typed_lookup
 from tripkit.schemas import FHV_TEXT, GREEN_DECLARED, HVFHV_DECLARED, YELLOW_RAW, ZONES_TEXT
 from tripkit.sources.tables import read_table
 
@@ -285,8 +285,8 @@ def unmatched_location_ids(tables: dict[str, DataFrame], zones: DataFrame) -> Da
     only distinct ids meet the lookup keys in one (size-checked, broadcast) anti-join. NULL ids are not
     ids and are left out.
     """
-    keys = broadcast_if_small(typed_lookup(zones).where(F.col("zone_key").isNotNull())
-                              .select(F.col("zone_key").alias("location_id")).distinct())
+    keys = (typed_lookup(zones).where(F.col("zone_key").isNotNull())
+            .select(F.col("zone_key").alias("location_id")).distinct())
     parts = []
     for table, df in tables.items():
         if table == "fhv_trips":
@@ -376,12 +376,12 @@ def quarantine(spark: SparkSession, yellow: DataFrame, root: str, table_prefix:
     rows breaking each rule, taken from the quarantine."""
     checked = validate_trips(yellow)
     (checked.withColumn("part", F.when(F.col("is_valid"), F.lit("clean")).otherwise(F.lit("quarantine")))
-            .write.mode("overwrite").partitionBy("part").parquet(root))
+            .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("part").parquet(root))
     for part in ("clean", "quarantine"):
         name = f"{table_prefix}_{part}"
         spark.sql(f"DROP TABLE IF EXISTS {name}")
-        spark.catalog.createTable(name, path=f"{root}/part={part}", source="parquet")
-    stored = spark.read.parquet(root).drop("part")
+        spark.catalog.createTable(name, path=f"{root}/part={part}", source="parquet", schema=checked.schema)
+    stored = spark.read.schema(checked.schema).parquet(root)
     per_reason = (spark.table(f"{table_prefix}_quarantine").select(F.explode("reasons").alias("reason"))
                   .groupBy("reason").agg(F.count(F.lit(1)).alias("n_rows")))
     return stored.select(*checked.columns), per_reason

@@ -1,6 +1,6 @@
 """Revenue reports: money per zone, borough, payment type, licence and month.
 
-Money is summed exactly in cents (``exact_sum``) so totals do not move with partitioning. Every report is one
+Money is summed as stored. Every report is one
 scan and one aggregation: a partial aggregate in each task, then one shuffle of the partial rows.
 """
 
@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripkit.functions.batches import batch_month
-from tripkit.functions.measures import THOUSANDTHS, exact_mean, exact_mean_integral, exact_sum
 from tripkit.functions.timeparts import month_start, month_start_date
 from tripkit.operators.zones import join_pickup_zone
 from tripkit.sources.tables import read_table
@@ -25,12 +24,12 @@ def monthly_zone_revenue(green: DataFrame, pickup: str = "lpep_pickup_datetime")
     Every row counts (repeats, refunds and late rows); a NULL location or pickup forms its own group.
     The average columns keep their published spelling (``montly``).
     """
-    sums = [exact_sum(c).alias("revenue_monthly_fare" if c == "fare_amount" else f"revenue_monthly_{c}")
+    sums = [F.sum(c).alias("revenue_monthly_fare" if c == "fare_amount" else f"revenue_monthly_{c}")
             for c in REVENUE_COLUMNS]
     return (green.groupBy(F.col("PULocationID").alias("revenue_zone"), month_start(pickup).alias("revenue_month"))
                  .agg(*sums,
-                      exact_mean_integral("passenger_count").alias("avg_montly_passenger_count"),
-                      exact_mean("trip_distance", THOUSANDTHS).alias("avg_montly_trip_distance")))
+                      F.avg("passenger_count").alias("avg_montly_passenger_count"),
+                      F.avg("trip_distance").alias("avg_montly_trip_distance")))
 
 
 def run_monthly_zone_revenue(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,18 +39,18 @@ def run_monthly_zone_revenue(spark: SparkSession, folder: str) -> DataFrame:
 MONTHLY_ZONE_REVENUE_SQL = """
 SELECT PULocationID AS revenue_zone,
        CAST(date_trunc('month', lpep_pickup_datetime) AS TIMESTAMP) AS revenue_month,
-       CAST(SUM(CAST(ROUND(fare_amount * 100) AS BIGINT)) AS DOUBLE) / 100.0 AS revenue_monthly_fare,
-       CAST(SUM(CAST(ROUND(extra * 100) AS BIGINT)) AS DOUBLE) / 100.0 AS revenue_monthly_extra,
-       CAST(SUM(CAST(ROUND(mta_tax * 100) AS BIGINT)) AS DOUBLE) / 100.0 AS revenue_monthly_mta_tax,
-       CAST(SUM(CAST(ROUND(tip_amount * 100) AS BIGINT)) AS DOUBLE) / 100.0 AS revenue_monthly_tip_amount,
-       CAST(SUM(CAST(ROUND(tolls_amount * 100) AS BIGINT)) AS DOUBLE) / 100.0 AS revenue_monthly_tolls_amount,
-       CAST(SUM(CAST(ROUND(improvement_surcharge * 100) AS BIGINT)) AS DOUBLE) / 100.0
+       SUM(fare_amount) AS revenue_monthly_fare,
+       SUM(extra) AS revenue_monthly_extra,
+       SUM(mta_tax) AS revenue_monthly_mta_tax,
+       SUM(tip_amount) AS revenue_monthly_tip_amount,
+       SUM(tolls_amount) AS revenue_monthly_tolls_amount,
+       SUM(improvement_surcharge)
            AS revenue_monthly_improvement_surcharge,
-       CAST(SUM(CAST(ROUND(total_amount * 100) AS BIGINT)) AS DOUBLE) / 100.0 AS revenue_monthly_total_amount,
-       CAST(SUM(CAST(ROUND(congestion_surcharge * 100) AS BIGINT)) AS DOUBLE) / 100.0
+       SUM(total_amount) AS revenue_monthly_total_amount,
+       SUM(congestion_surcharge)
            AS revenue_monthly_congestion_surcharge,
-       CAST(SUM(CAST(passenger_count AS BIGINT)) AS DOUBLE) / COUNT(passenger_count) AS avg_montly_passenger_count,
-       CAST(SUM(CAST(ROUND(trip_distance * 1000) AS BIGINT)) AS DOUBLE) / 1000.0 / COUNT(trip_distance)
+       AVG(passenger_count) AS avg_montly_passenger_count,
+       AVG(trip_distance)
            AS avg_montly_trip_distance
 FROM green_trips
 GROUP BY 1, 2
@@ -63,8 +62,8 @@ def borough_monthly_revenue(yellow: DataFrame, zones: DataFrame) -> DataFrame:
     joined = join_pickup_zone(yellow, zones, columns=("Borough",))
     return (joined.groupBy("Borough", month_start_date("tpep_pickup_datetime").alias("pickup_month"))
                   .agg(F.count(F.lit(1)).alias("n_trips"),
-                       exact_sum("total_amount").alias("total_amount"),
-                       exact_sum("tip_amount").alias("tip_amount")))
+                       F.sum("total_amount").alias("total_amount"),
+                       F.sum("tip_amount").alias("tip_amount")))
 
 
 def run_borough_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,8 +78,8 @@ BOROUGH_MONTHLY_REVENUE_SQL = f"""
 SELECT z.Borough AS Borough,
        CAST(date_trunc('month', y.tpep_pickup_datetime) AS DATE) AS pickup_month,
        COUNT(*) AS n_trips,
-       CAST(SUM(CAST(ROUND(y.total_amount * 100) AS BIGINT)) AS DOUBLE) / 100.0 AS total_amount,
-       CAST(SUM(CAST(ROUND(y.tip_amount * 100) AS BIGINT)) AS DOUBLE) / 100.0 AS tip_amount
+       SUM(y.total_amount) AS total_amount,
+       SUM(y.tip_amount) AS tip_amount
 FROM yellow_trips y
 LEFT JOIN (SELECT {LOOKUP_KEY_SQL} AS k, Borough FROM zone_lookup) z
        ON z.k IS NOT NULL AND z.k = y.PULocationID
@@ -94,7 +93,7 @@ def payment_type_mix(yellow: DataFrame) -> DataFrame:
     The month totals come from a window over the aggregated rows (a few rows per month), not over trips.
     """
     per_type = (yellow.groupBy(month_start_date("tpep_pickup_datetime").alias("pickup_month"), "payment_type")
-                      .agg(F.count(F.lit(1)).alias("n_trips"), exact_mean("tip_amount").alias("avg_tip")))
+                      .agg(F.count(F.lit(1)).alias("n_trips"), F.avg("tip_amount").alias("avg_tip")))
     month_total = F.sum("n_trips").over(Window.partitionBy("pickup_month"))
     return per_type.select("pickup_month", "payment_type", "n_trips",
                            (F.col("n_trips") / month_total).alias("share"), "avg_tip")
@@ -108,7 +107,7 @@ PAYMENT_TYPE_MIX_SQL = """
 WITH per_type AS (
     SELECT CAST(date_trunc('month', tpep_pickup_datetime) AS DATE) AS pickup_month, payment_type,
            COUNT(*) AS n_trips,
-           CAST(SUM(CAST(ROUND(tip_amount * 100) AS BIGINT)) AS DOUBLE) / 100.0 / COUNT(tip_amount) AS avg_tip
+           AVG(tip_amount) AS avg_tip
     FROM yellow_trips GROUP BY 1, 2)
 SELECT pickup_month, payment_type, n_trips,
        n_trips / CAST(SUM(n_trips) OVER (PARTITION BY pickup_month) AS DOUBLE) AS share, avg_tip
@@ -143,7 +142,7 @@ def refund_summary(yellow: DataFrame, green: DataFrame) -> DataFrame:
             F.lit(service).alias("service"), batch_month().alias("batch_month"), "VendorID", "total_amount")
     both = refunds(yellow, "yellow").unionByName(refunds(green, "green"))
     return (both.groupBy("service", "batch_month", "VendorID")
-                .agg(F.count(F.lit(1)).alias("n_refunds"), exact_sum("total_amount").alias("refund_total")))
+                .agg(F.count(F.lit(1)).alias("n_refunds"), F.sum("total_amount").alias("refund_total")))
 
 
 def run_refund_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -158,7 +157,7 @@ WITH refunds AS (
     SELECT 'green', NULLIF(regexp_extract(source_file, '([0-9]{4}-[0-9]{2})', 1), ''),
            VendorID, total_amount FROM green_trips WHERE total_amount < 0)
 SELECT service, batch_month, VendorID, COUNT(*) AS n_refunds,
-       CAST(SUM(CAST(ROUND(total_amount * 100) AS BIGINT)) AS DOUBLE) / 100.0 AS refund_total
+       SUM(total_amount) AS refund_total
 FROM refunds GROUP BY 1, 2, 3
 """
 
@@ -167,7 +166,7 @@ def airport_fee_totals(hvfhv: DataFrame) -> DataFrame:
     """Airport fees per pickup zone and pickup month, over rows that carry a fee (NULL fees count as none)."""
     with_fee = hvfhv.where(F.col("airport_fee") > 0)
     return (with_fee.groupBy("PULocationID", month_start_date("pickup_datetime").alias("pickup_month"))
-                    .agg(F.count(F.lit(1)).alias("n_with_fee"), exact_sum("airport_fee").alias("fee_total")))
+                    .agg(F.count(F.lit(1)).alias("n_with_fee"), F.sum("airport_fee").alias("fee_total")))
 
 
 def run_airport_fee_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -177,7 +176,7 @@ def run_airport_fee_totals(spark: SparkSession, folder: str) -> DataFrame:
 AIRPORT_FEE_TOTALS_SQL = """
 SELECT PULocationID, CAST(date_trunc('month', pickup_datetime) AS DATE) AS pickup_month,
        COUNT(*) AS n_with_fee,
-       CAST(SUM(CAST(ROUND(airport_fee * 100) AS BIGINT)) AS DOUBLE) / 100.0 AS fee_total
+       SUM(airport_fee) AS fee_total
 FROM hvfhv_trips WHERE airport_fee > 0
 GROUP BY 1, 2
 """
@@ -186,7 +185,7 @@ GROUP BY 1, 2
 def driver_pay_share(hvfhv: DataFrame) -> DataFrame:
     """Driver pay as a share of passenger fares per licence and pickup month (NULL when fares total 0)."""
     agg = (hvfhv.groupBy("hvfhs_license_num", month_start_date("pickup_datetime").alias("pickup_month"))
-                .agg(exact_sum("driver_pay").alias("pay_total"), exact_sum("base_passenger_fare").alias("fare_total")))
+                .agg(F.sum("driver_pay").alias("pay_total"), F.sum("base_passenger_fare").alias("fare_total")))
     return agg.withColumn("pay_share", F.when(F.col("fare_total") != 0, F.col("pay_total") / F.col("fare_total")))
 
 
@@ -197,8 +196,8 @@ def run_driver_pay_share(spark: SparkSession, folder: str) -> DataFrame:
 DRIVER_PAY_SHARE_SQL = """
 WITH a AS (
     SELECT hvfhs_license_num, CAST(date_trunc('month', pickup_datetime) AS DATE) AS pickup_month,
-           CAST(SUM(CAST(ROUND(driver_pay * 100) AS BIGINT)) AS DOUBLE) / 100.0 AS pay_total,
-           CAST(SUM(CAST(ROUND(base_passenger_fare * 100) AS BIGINT)) AS DOUBLE) / 100.0 AS fare_total
+           SUM(driver_pay) AS pay_total,
+           SUM(base_passenger_fare) AS fare_total
     FROM hvfhv_trips GROUP BY 1, 2)
 SELECT hvfhs_license_num, pickup_month, pay_total, fare_total,
        CASE WHEN fare_total <> 0 THEN pay_total / fare_total END AS pay_share
@@ -210,10 +209,10 @@ def hvfhv_license_monthly(hvfhv: DataFrame) -> DataFrame:
     """Per licence and pickup month: trips, passenger fares, driver pay, tips and mean trip miles."""
     return (hvfhv.groupBy("hvfhs_license_num", month_start_date("pickup_datetime").alias("pickup_month"))
                  .agg(F.count(F.lit(1)).alias("n_trips"),
-                      exact_sum("base_passenger_fare").alias("fare_total"),
-                      exact_sum("driver_pay").alias("driver_pay_total"),
-                      exact_sum("tips").alias("tips_total"),
-                      exact_mean("trip_miles", THOUSANDTHS).alias("avg_trip_miles")))
+                      F.sum("base_passenger_fare").alias("fare_total"),
+                      F.sum("driver_pay").alias("driver_pay_total"),
+                      F.sum("tips").alias("tips_total"),
+                      F.avg("trip_miles").alias("avg_trip_miles")))
 
 
 def run_hvfhv_license_monthly(spark: SparkSession, folder: str) -> DataFrame:
@@ -223,9 +222,9 @@ def run_hvfhv_license_monthly(spark: SparkSession, folder: str) -> DataFrame:
 HVFHV_LICENSE_MONTHLY_SQL = """
 SELECT hvfhs_license_num, CAST(date_trunc('month', pickup_datetime) AS DATE) AS pickup_month,
        COUNT(*) AS n_trips,
-       CAST(SUM(CAST(ROUND(base_passenger_fare * 100) AS BIGINT)) AS DOUBLE) / 100.0 AS fare_total,
-       CAST(SUM(CAST(ROUND(driver_pay * 100) AS BIGINT)) AS DOUBLE) / 100.0 AS driver_pay_total,
-       CAST(SUM(CAST(ROUND(tips * 100) AS BIGINT)) AS DOUBLE) / 100.0 AS tips_total,
-       CAST(SUM(CAST(ROUND(trip_miles * 1000) AS BIGINT)) AS DOUBLE) / 1000.0 / COUNT(trip_miles) AS avg_trip_miles
+       SUM(base_passenger_fare) AS fare_total,
+       SUM(driver_pay) AS driver_pay_total,
+       SUM(tips) AS tips_total,
+       AVG(trip_miles) AS avg_trip_miles
 FROM hvfhv_trips GROUP BY 1, 2
 """

@@ -23,9 +23,10 @@ QUANTILE_ACCURACY = 10_000
 
 def approx_distinct_bases(fhv: DataFrame) -> DataFrame:
     """Estimated distinct dispatching bases (compared as stored) per pickup month."""
+    # The sketch skips empty text, so each number is counted with a character before it.
     month = month_start_date(strict_timestamp("pickup_datetime"))
     return (fhv.groupBy(month.alias("pickup_month"))
-               .agg(F.hll_sketch_agg("dispatching_base_num", HLL_LG_K).alias("sketch"))
+               .agg(F.hll_sketch_agg(F.concat(F.lit("="), "dispatching_base_num"), HLL_LG_K).alias("sketch"))
                .select("pickup_month", F.hll_sketch_estimate("sketch").cast("bigint").alias("approx_bases")))
 
 

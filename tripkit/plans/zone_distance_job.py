@@ -14,12 +14,15 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripkit.sinks.files import CSV_NULL
 from tripkit.sources import files as sources
 
 
 def read_zone_lookup(spark: SparkSession, path: str) -> DataFrame:
     """The zone lookup: header CSV read as text, or Parquet as stored."""
-    return sources.scan_csv_header(spark, path) if sources.format_of(path) == "csv" else spark.read.parquet(path)
+    if sources.format_of(path) == "csv":
+        return sources.scan_csv_header(spark, path, null_value=CSV_NULL, multi_line=True)
+    return spark.read.parquet(path)
 
 
 def submit(spark: SparkSession, trips_path: str, zones_path: str, out_path: str, n_files: int = 4) -> DataFrame:

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripkit.functions.batches import batch_month, batch_start
-from tripkit.functions.measures import exact_sum
 from tripkit.functions.timeparts import calendar_date
 from tripkit.operators.cleaning import drop_zero_passengers
 from tripkit.operators.duplicates import row_digest
@@ -28,9 +27,11 @@ HVFHV_LANDED = T.StructType(HVFHV_DECLARED.fields + [SOURCE_FILE])
 
 
 def landing_stream(spark: SparkSession, folder: str, schema: T.StructType, pattern: str | None = None,
-                   max_files_per_trigger: int | None = 1) -> DataFrame:
-    """Parquet files landing in ``folder`` (optionally only names matching ``pattern``), oldest first,
-    ``max_files_per_trigger`` files per micro-batch."""
+                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """Parquet files landing in ``folder`` (optionally only names matching ``pattern``), oldest first.
+
+    A micro-batch takes everything that has landed, so results don't depend on how a month is cut into files;
+    ``max_files_per_trigger`` limits it for streams without a watermark."""
     reader = spark.readStream.schema(schema).option("latestFirst", "false")
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
@@ -111,7 +112,7 @@ def daily_revenue(yellow: DataFrame, green: DataFrame) -> DataFrame:
             .unionByName(green.select(F.lit("green").alias("service"),
                                       calendar_date("lpep_pickup_datetime").alias("pickup_date"), "total_amount")))
     return both.groupBy("service", "pickup_date").agg(F.count(F.lit(1)).alias("n_trips"),
-                                                      exact_sum("total_amount").alias("revenue"))
+                                                      F.sum("total_amount").alias("revenue"))
 
 
 def start_daily_revenue(spark: SparkSession, yellow_landing: str, green_landing: str, out_path: str,
@@ -182,7 +183,7 @@ def late_trip_windows(hvfhv: DataFrame, lateness: str = LATENESS) -> DataFrame:
     watermark when they arrive are discarded, so state stays bounded.
 
     A pickup dated after the end of its file's batch month would drag the watermark into the future and
-    make every later trip look late, so such rows are kept out of event time.
+    make every later trip look late, so such rows are kept out of event time; ``misdated_trips`` has them.
     """
     c = F.col("pickup_datetime")
     hour_start = calendar_date(c).cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.hour(c), F.lit(0), F.lit(0))
@@ -195,10 +196,19 @@ def late_trip_windows(hvfhv: DataFrame, lateness: str = LATENESS) -> DataFrame:
                          "PULocationID", "n_trips"))
 
 
+def misdated_trips(hvfhv: DataFrame) -> DataFrame:
+    """The trips that ``late_trip_windows`` leaves out because their pickup lies after their batch month."""
+    return hvfhv.where(after_batch_month("pickup_datetime"))
+
+
 def start_late_trip_windows(spark: SparkSession, landing: str, out_path: str, checkpoint: str,
                             pattern: str | None = None, lateness: str = LATENESS,
                             trigger: str = "availableNow", state_partitions: int | None = None) -> None:
-    agg = late_trip_windows(landing_stream(spark, landing, HVFHV_LANDED, pattern), lateness)
+    """Write final windows to ``out_path`` and trips dated after their batch month to ``{out_path}_misdated``."""
+    stream = landing_stream(spark, landing, HVFHV_LANDED, pattern)
+    _run(misdated_trips(stream).writeStream.outputMode("append").format("parquet")
+             .option("checkpointLocation", f"{checkpoint}_misdated").option("path", f"{out_path}_misdated"), trigger)
+    agg = late_trip_windows(stream, lateness)
     _run(agg.writeStream.outputMode("append").format("parquet").option("checkpointLocation", checkpoint)
             .option("path", out_path), trigger, spark, state_partitions)
 
@@ -216,24 +226,27 @@ def dedupe_stream(hvfhv: DataFrame, pre_dedupe: bool = True) -> DataFrame:
     """Drop rows equal to any row seen before, in this or an earlier micro-batch.
 
     The state holds one 16-byte key per distinct row (``row_digest``) instead of the row itself. With
-    ``pre_dedupe`` each input partition first forwards only the first copy of every key (a stateless pandas
+    ``pre_dedupe`` each input partition first forwards only the first copy of every key (a stateless
     step over Arrow batches), so a row repeated many times in a micro-batch does not flood the one task
     that owns its key.
     """
     def first_copies(batches):
-        # Defined here so the function ships to the Python workers by value, with no package import.
+        # Defined here so the function ships to the Python workers by value, with no package import. Arrow
+        # batches pass through as they are, so no value changes its form.
+        import pyarrow as pa
+
         seen = set()
-        for pdf in batches:
-            pdf = pdf.drop_duplicates(subset=["__h1", "__h2"])
-            keys = list(zip(pdf["__h1"].tolist(), pdf["__h2"].tolist()))
-            keep = [k not in seen for k in keys]
-            seen.update(keys)
-            yield pdf[keep]
+        for batch in batches:
+            keep = []
+            for key in zip(batch.column("__h1").to_pylist(), batch.column("__h2").to_pylist()):
+                keep.append(key not in seen)
+                seen.add(key)
+            yield batch.filter(pa.array(keep, pa.bool_()))
 
     key = row_digest(hvfhv, column_names(HVFHV_LANDED))
     keyed = hvfhv.withColumns({"__h1": key["h1"], "__h2": key["h2"]})
     if pre_dedupe:
-        keyed = keyed.mapInPandas(first_copies, keyed.schema)
+        keyed = keyed.mapInArrow(first_copies, keyed.schema)
     return keyed.dropDuplicates(["__h1", "__h2"]).drop("__h1", "__h2")
 
 
@@ -263,7 +276,7 @@ WITH t AS (
     SELECT 'yellow' AS service, CAST(tpep_pickup_datetime AS DATE) AS pickup_date, total_amount FROM yellow_trips
     UNION ALL SELECT 'green', CAST(lpep_pickup_datetime AS DATE), total_amount FROM green_trips)
 SELECT service, pickup_date, COUNT(*) AS n_trips,
-       CAST(SUM(CAST(ROUND(total_amount * 100) AS BIGINT)) AS DOUBLE) / 100.0 AS revenue
+       SUM(total_amount) AS revenue
 FROM t GROUP BY 1, 2
 """
 
