@@ -21,7 +21,7 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def text_slices(batches: Iterator[pd.DataFrame], column: str = "text", limit: int = 4 << 20) -> Iterator[pd.DataFrame]:
+def text_slices(batches: Iterator[pd.DataFrame], column: str = "text", limit: int = 1 << 20) -> Iterator[pd.DataFrame]:
     """Split Arrow batches so that each part holds about ``limit`` characters (one longer text stays whole)."""
     for batch in batches:
         sizes = batch[column].str.len().fillna(0).astype("int64").cumsum() // limit

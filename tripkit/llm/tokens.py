@@ -17,7 +17,7 @@ import numpy as np
 
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks already use every core
 
-KNOWN = 1 << 20  # chunks kept by one worker before it starts afresh
+KNOWN = 5 << 17  # chunks kept by one worker before it starts afresh
 TAILS = frozenset(".,;:!?")
 
 
