@@ -11,7 +11,9 @@ aggregated matrix, which still attains the least squared error.
 from __future__ import annotations
 
 import concurrent.futures
+import contextlib
 import random
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -101,34 +103,49 @@ def _with_null_labels(model: StringIndexerModel) -> list[StringIndexerModel]:
             for c, ls in zip(CATEGORICAL, model.labelsArray)]
 
 
-def fit(train: DataFrame, reg_param: float = 0.0, elastic_net: float = 0.0) -> PipelineModel:
-    """Fit the encoding on ``train`` and a linear regression on the encoded rows.
+def _fit_encoding(prepared: DataFrame) -> PipelineModel:
+    """The steps that turn prepared inputs into a ``features`` vector.
 
     Each numeric feature is its value with NULL replaced by the training mean; each categorical feature
     gives one indicator per training value plus one for NULL; an unseen value encodes as all zeros.
-    The prepared rows are cached (memory, then disk) for the three passes: means, categories, regression.
     """
-    prepared = _encoded_inputs(train).persist(StorageLevel.MEMORY_AND_DISK)
+    imputer = Imputer(strategy="mean", inputCols=[f"{c}__num" for c in NUMERIC],
+                      outputCols=[f"{c}__imp" for c in NUMERIC]).fit(prepared)
+    indexers = _with_null_labels(StringIndexer(
+        inputCols=[f"{c}__cat" for c in CATEGORICAL], outputCols=[f"{c}__idx" for c in CATEGORICAL],
+        handleInvalid="keep", stringOrderType="alphabetAsc").fit(prepared))
+    stages = [imputer, *indexers]
+    encoder = OneHotEncoder(inputCols=[f"{c}__idx" for c in CATEGORICAL],
+                            outputCols=[f"{c}__vec" for c in CATEGORICAL], dropLast=True)
+    stages.append(encoder.fit(PipelineModel(stages=stages).transform(prepared)))
+    stages.append(VectorAssembler(inputCols=[f"{c}__imp" for c in NUMERIC] + [f"{c}__vec" for c in CATEGORICAL],
+                                  outputCol="features"))
+    return PipelineModel(stages=stages)
+
+
+@contextlib.contextmanager
+def _encoded(train: DataFrame) -> Iterator[tuple[PipelineModel, DataFrame]]:
+    """The encoding fitted on ``train`` and the encoded rows, whose inputs are cached (memory, then disk) meanwhile."""
+    inputs = [f"{c}__num" for c in NUMERIC] + [f"{c}__cat" for c in CATEGORICAL]
+    prepared = _encoded_inputs(train).select(*inputs, LABEL).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        imputer = Imputer(strategy="mean", inputCols=[f"{c}__num" for c in NUMERIC],
-                          outputCols=[f"{c}__imp" for c in NUMERIC]).fit(prepared)
-        indexers = _with_null_labels(StringIndexer(
-            inputCols=[f"{c}__cat" for c in CATEGORICAL], outputCols=[f"{c}__idx" for c in CATEGORICAL],
-            handleInvalid="keep", stringOrderType="alphabetAsc").fit(prepared))
-        stages = [imputer, *indexers]
-        encoder = OneHotEncoder(inputCols=[f"{c}__idx" for c in CATEGORICAL],
-                                outputCols=[f"{c}__vec" for c in CATEGORICAL], dropLast=True)
-        stages.append(encoder.fit(PipelineModel(stages=stages).transform(prepared)))
-        assembler = VectorAssembler(inputCols=[f"{c}__imp" for c in NUMERIC] + [f"{c}__vec" for c in CATEGORICAL],
-                                    outputCol="features")
-        stages.append(assembler)
-        regression = LinearRegression(featuresCol="features", labelCol=LABEL, predictionCol="prediction",
-                                      solver="normal", regParam=reg_param, elasticNetParam=elastic_net,
-                                      standardization=True, maxIter=200, tol=1e-10)
-        lr_model = regression.fit(PipelineModel(stages=stages).transform(prepared))
+        encoding = _fit_encoding(prepared)
+        yield encoding, encoding.transform(prepared).select("features", LABEL)
     finally:
         prepared.unpersist()
-    return PipelineModel(stages=[*stages, lr_model])
+
+
+def _fit_regression(encoding: PipelineModel, encoded: DataFrame, reg_param: float, elastic_net: float) -> PipelineModel:
+    regression = LinearRegression(featuresCol="features", labelCol=LABEL, predictionCol="prediction",
+                                  solver="normal", regParam=reg_param, elasticNetParam=elastic_net,
+                                  standardization=True, maxIter=200, tol=1e-10)
+    return PipelineModel(stages=[*encoding.stages, regression.fit(encoded)])
+
+
+def fit(train: DataFrame, reg_param: float = 0.0, elastic_net: float = 0.0) -> PipelineModel:
+    """Fit the encoding on ``train`` and a linear regression on the encoded rows."""
+    with _encoded(train) as (encoding, encoded):
+        return _fit_regression(encoding, encoded, reg_param, elastic_net)
 
 
 def predict(model: PipelineModel, rows: DataFrame, output: str = "predicted_tip_amount") -> DataFrame:
@@ -157,7 +174,6 @@ def training_summary(model: PipelineModel, train: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- description and evaluation
 
-# Fixed-point scale of each numeric feature's mean: dollars in cents, miles in thousandths.
 # Quantile summary accuracy for the median absolute error: rank error at most n / 100000.
 MEDIAN_ACCURACY = 100_000
 
@@ -173,8 +189,7 @@ def feature_info(rows: DataFrame) -> DataFrame:
     aggs = []
     for c in NUMERIC:
         x = F.col(c).cast("double")
-        mean = F.avg(c) if c == "passenger_count" else F.avg(c)
-        aggs += [F.min(x).alias(f"{c}__min"), F.max(x).alias(f"{c}__max"), mean.alias(f"{c}__mean"),
+        aggs += [F.min(x).alias(f"{c}__min"), F.max(x).alias(f"{c}__max"), F.avg(c).alias(f"{c}__mean"),
                  F.lit(medians[c]).cast("double").alias(f"{c}__median"),
                  F.stddev_samp(x).alias(f"{c}__stddev"), F.count_if(x.isNull()).alias(f"{c}__nulls")]
     for c in CATEGORICAL:
@@ -308,24 +323,19 @@ def penalty_params(l1: float, l2: float) -> tuple[float, float]:
 
 def tune(spark: SparkSession, split_df: DataFrame, model_path: str, n_trials: int = 5, parallelism: int = 2,
          seed: int = SPLIT_SEED) -> DataFrame:
-    """Fit one model per trial on the train rows, score mean squared error on the eval rows, at most
+    """Encode the train rows once, fit one regression per trial, score mean squared error on the eval rows, at most
     ``parallelism`` fits at once; store the best trial's model (lowest loss, ties to the lowest id)."""
-    train = train_rows(split_df).persist(StorageLevel.MEMORY_AND_DISK)
     evaluation = eval_rows(split_df)
-    trials = draw_trials(n_trials, seed)
 
-    def run(trial):
-        trial_id, l1, l2 = trial
-        reg, enet = penalty_params(l1, l2)
-        model = fit(train, reg, enet)
-        loss = predict(model, evaluation, "p").agg(F.avg(F.pow(F.col(LABEL) - F.col("p"), 2))).first()[0]
-        return trial_id, l1, l2, loss, model
+    with _encoded(train_rows(split_df)) as (encoding, encoded):
+        def run(trial):
+            trial_id, l1, l2 = trial
+            model = _fit_regression(encoding, encoded, *penalty_params(l1, l2))
+            loss = predict(model, evaluation, "p").agg(F.avg(F.pow(F.col(LABEL) - F.col("p"), 2))).first()[0]
+            return trial_id, l1, l2, loss, model
 
-    try:
         with concurrent.futures.ThreadPoolExecutor(max_workers=parallelism) as pool:
-            results = list(pool.map(run, trials))
-    finally:
-        train.unpersist()
+            results = list(pool.map(run, draw_trials(n_trials, seed)))
     best = min(results, key=lambda r: (float("inf") if r[3] is None else r[3], r[0]))
     save(best[4], model_path)
     rows = [(r[0], float(r[1]), float(r[2]), None if r[3] is None else float(r[3]), r[0] == best[0])
@@ -421,9 +431,7 @@ c AS (
     UNION ALL SELECT 'DOLocationID', DOLocationID FROM f
     UNION ALL SELECT 'payment_type', payment_type FROM f)
 SELECT input, MIN(x) AS min, MAX(x) AS max,
-       CASE input WHEN 'passenger_count' THEN AVG(x)
-                  WHEN 'trip_distance' THEN AVG(x)
-                  ELSE AVG(x) END AS mean,
+       AVG(x) AS mean,
        quantile_disc(x, 0.5) AS median,
        STDDEV_SAMP(x) AS stddev, CAST(NULL AS BIGINT) AS category_count,
        CAST(COUNT(*) - COUNT(x) AS BIGINT) AS null_count

@@ -6,7 +6,8 @@ a value range that must hold the wanted rank (its rank error is at most m / accu
 margin of two error widths on each side is safe), then exact counts below and inside the new range keep the
 rank exact. Once a range holds at most ``collect_limit`` distinct values, their (value, count) pairs, not
 the rows, come back and the rank is read off. Each round shrinks a range about accuracy / 4 times, so a few
-rounds suffice at any size; memory per round is one sketch per column.
+rounds suffice at any size; memory per round is one sketch per column. Only a range that cannot shrink, because
+it holds few values for the sketch's accuracy, is read off earlier.
 """
 
 from __future__ import annotations
@@ -39,7 +40,7 @@ def _pick(df: DataFrame, x: Column, lo, hi, rank: int):
 
 
 def exact_lower_medians(df: DataFrame, columns: Sequence[str], accuracy: int = 10_000,
-                        collect_limit: int = 100_000, max_rounds: int = 6) -> dict[str, float | None]:
+                        collect_limit: int = 100_000) -> dict[str, float | None]:
     """The lower median of each column as a double (NULLs ignored; None for a column without values)."""
     eps = 1.0 / accuracy
     xs = {c: F.col(f"`{c}`").cast("double") for c in columns}
@@ -53,9 +54,7 @@ def exact_lower_medians(df: DataFrame, columns: Sequence[str], accuracy: int = 1
             result[c] = None
         else:
             state[c] = (math.ceil(n / 2), None, None, n)
-    for _ in range(max_rounds):
-        if not state:
-            break
+    while state:
         names = list(state)
         aggs = []
         for i, c in enumerate(names):
@@ -82,8 +81,9 @@ def exact_lower_medians(df: DataFrame, columns: Sequence[str], accuracy: int = 1
                      F.count_if(_inside(xs[c], new_lo, new_hi)).alias(f"w{i}")]
         exact = df.agg(*aggs).first()
         for i, (c, (new_lo, new_hi)) in enumerate(narrowing.items()):
-            rank = state[c][0]
+            rank, _, _, held = state[c]
             state[c] = (rank - exact[f"b{i}"], new_lo, new_hi, exact[f"w{i}"])
-    for c, (rank, lo, hi, _) in state.items():
-        result[c] = _pick(df, xs[c], lo, hi, rank)
+            if exact[f"w{i}"] == held:
+                result[c] = _pick(df, xs[c], new_lo, new_hi, rank - exact[f"b{i}"])
+                del state[c]
     return result
