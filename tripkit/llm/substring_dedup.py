@@ -116,7 +116,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     summary = staged(docs.where("doc_id is not null").mapInPandas(
         _summaries(window), "doc_id long, n_words long, whole long, check long, seeds array<long>"), "repeat-seeds")
     whole = ["n_words", "whole", "check"]
-    first = summary.groupBy(*whole).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    first = staged(summary.groupBy(*whole).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last"), "repeat-copies")
     copies = summary.select("doc_id", *whole).join(first, whole).where("doc_id > first").select("doc_id").distinct()
     seeds = summary.select("doc_id", "seeds").join(copies, "doc_id", "left_anti").select("doc_id", F.explode("seeds").alias("seed"))
     seeds = staged(seeds, "repeat-seeds")
