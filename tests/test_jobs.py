@@ -52,6 +52,8 @@ def test_zones_load_keeps_text_exactly(spark, sf0001):
     url = jobs.embedded_database_url(run_folder(spark, "db-test"))
     zones = read_table(spark, sf0001, "zone_lookup")
     back = jobs.load_zones_to_database(spark, zones, url, "Z")
+    sizes = [r["n"] for r in back.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n")).collect()]
+    assert len(sizes) == jobs.DB_CONNECTIONS and max(sizes) <= 2 * min(sizes)
     assert back.drop("index").exceptAll(zones).count() == 0 and back.count() == zones.count()
 
 

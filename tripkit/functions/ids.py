@@ -28,11 +28,6 @@ def lookup_id(text: str | Column) -> Column:
     return F.when(t.rlike(LOOKUP_ID_PATTERN), t.try_cast("bigint"))
 
 
-def whole_number(value: str | Column) -> Column:
-    """A whole-number count stored as a double (1.0) as a bigint; NULL stays NULL."""
-    return _col(value).cast("bigint")
-
-
 def category_text(value: str | Column) -> Column:
     """A numeric id as category text: 132 and 132.0 both give '132'; NULL stays NULL."""
     return _col(value).cast("bigint").cast("string")

@@ -24,11 +24,6 @@ def strict_timestamp(text: str | Column) -> Column:
     return F.when(t.rlike(STRICT_TIMESTAMP_PATTERN), t.try_cast("timestamp_ntz"))
 
 
-def as_wall_clock(ts: str | Column) -> Column:
-    """A timestamp as ``timestamp_ntz``, keeping its wall-clock reading."""
-    return _col(ts).cast("timestamp_ntz")
-
-
 def calendar_date(ts: str | Column) -> Column:
     """The calendar date of a wall-clock time (``to_date``); NULL stays NULL."""
     return F.to_date(_col(ts))
@@ -59,11 +54,6 @@ def duration_seconds(start: str | Column, end: str | Column) -> Column:
     return F.timestamp_diff("SECOND", s, e)
 
 
-def duration_hours(start: str | Column, end: str | Column) -> Column:
-    """Duration in fractional hours, as a double."""
-    return duration_seconds(start, end) / F.lit(3600.0)
-
-
 def between_dates(ts: str | Column, lo, hi) -> Column:
     """Rows whose calendar date lies in ``[lo, hi]``, whole days included.
 

@@ -23,11 +23,6 @@ def count_copies(df: DataFrame, count_column: str = "n_copies") -> DataFrame:
     return df.groupBy(*_cols(df, None)).agg(F.count(F.lit(1)).alias(count_column))
 
 
-def drop_repeats(df: DataFrame) -> DataFrame:
-    """One copy of each different row."""
-    return df.dropDuplicates()
-
-
 def row_digest(df: DataFrame, columns: Sequence[str] | None = None) -> Column:
     """A 128-bit key of a row's values: two independently seeded 64-bit xxHash values over the columns and a
     mask of which columns are NULL (the hash alone skips NULLs, so the mask keeps NULL positions apart).

@@ -25,8 +25,3 @@ def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
     """
     w = Window.partitionBy(*group).orderBy(*order)
     return df.withColumn(rank_column, F.row_number().over(w)).where(F.col(rank_column) <= k)
-
-
-def preview(df: DataFrame, n: int = 100) -> DataFrame:
-    """Any ``n`` rows (``LIMIT n``), read from as few files as needed."""
-    return df.limit(n)

@@ -263,10 +263,3 @@ def file_stats(spark: SparkSession, df: DataFrame, out_path: str, n_files: int =
 def run_file_stats(spark: SparkSession, folder: str) -> DataFrame:
     out = f"{run_folder(spark, 'file_stats')}/out"
     return file_stats(spark, read_table(spark, folder, "green_trips"), out)
-
-
-def table_shape_of(df: DataFrame) -> DataFrame:
-    """Columns, types and row count of any DataFrame (``printSchema`` plus ``count`` as one result)."""
-    cols = F.array(*[F.struct(F.lit(i + 1).alias("position"), F.lit(c).alias("column_name"),
-                              F.lit(t).alias("data_type")) for i, (c, t) in enumerate(df.dtypes)])
-    return df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.inline(cols), "n_rows")
