@@ -45,11 +45,20 @@ def _frequencies(counts: np.ndarray, scale: int) -> np.ndarray:
     return out
 
 
+def _alphabet(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(distinct ids, the place of each id among them, their counts); ids as low as a vocabulary's need no sort."""
+    if ids.max() >= 1 << 24:
+        return np.unique(ids, return_inverse=True, return_counts=True)
+    counts = np.bincount(ids)
+    symbols = np.flatnonzero(counts)
+    return symbols, (np.cumsum(counts > 0) - 1)[ids], counts[symbols]
+
+
 def encode_ids(ids: np.ndarray) -> bytes:
     """One file's bytes: header, frequency table, checkpoints, then the blocks' streams."""
     if not len(ids):
         return MAGIC + struct.pack("<QBII", 0, 0, 0, 0)
-    symbols, at, counts = np.unique(ids, return_inverse=True, return_counts=True)
+    symbols, at, counts = _alphabet(ids)
     scale = max(12, int(len(symbols)).bit_length() + 2)
     freq = _frequencies(counts, scale)
     blocks = -(-len(ids) // (LANES * STEPS))
