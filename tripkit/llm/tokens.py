@@ -40,6 +40,7 @@ class Encoder:
         probe = [self._library.encode(t, add_special_tokens=False).ids for t in ("a", " a", " A")]
         self._drops_spaces = probe[0] == probe[1]
         self._lowers = self._drops_spaces and probe[1] == probe[2]
+        self._lead = "" if self._drops_spaces else chr(BYTE_LETTERS[ord(" ")])
         self._forget()
 
     def _forget(self) -> None:
@@ -81,8 +82,8 @@ class Encoder:
     def _new(self, part: str) -> int:
         """Encode one part; plain letters are one unit for the model, anything else goes through the whole library."""
         if part.isalpha() and (part.isascii() or unicodedata.is_normalized("NFC", part)) and not (self._lowers and part != part.lower()):
-            text = self._written(part).encode("utf-8").decode("latin-1").translate(BYTE_LETTERS)
-            found = [t.id for t in self._library.model.tokenize(text)]
+            text = part if part.isascii() else part.encode("utf-8").decode("latin-1").translate(BYTE_LETTERS)
+            found = [t.id for t in self._library.model.tokenize(self._lead + text)]
         else:
             found = self._library.encode(self._written(part), add_special_tokens=False).ids
         return self._keep(part, found)
@@ -92,6 +93,9 @@ class Encoder:
         for key in keys:
             if key in index:
                 continue
+            if key.isalpha() and (key.islower() or not self._lowers):
+                self._new(key)
+                continue
             at = [index[p] if p in index else self._new(p) for p in self._parts(key)]
             if len(at) == 1:
                 index[key] = at[0]
