@@ -19,6 +19,44 @@ def test_one_page(page, expected):
     assert main_text(page, {"div.zz9": -3.0}) == expected
 
 
+PARAGRAPHS = [f"Paragraph {k} tells a part of the story in one plain sentence." for k in range(6)]
+
+
+@pytest.mark.parametrize("page", [
+    '<body class="right-sidebar">{}</body>', '<body class="sidebar">{}</body>', '<form action="/">{}</form>', '<div class="widget">{}</div>',
+    "<head><title>A title of several words</title><div>{}</div>", '<p>Top</p><form><nav><a href="/">Home</a></nav>{}</form><footer>Us</footer>',
+])
+def test_wrappers_keep_their_text(page):
+    found = main_text(page.format("".join(f"<p>{p}</p>" for p in PARAGRAPHS)), {}).split("\n")
+    assert found[-6:] == PARAGRAPHS
+
+
+def test_containers_of_single_paragraphs_keep_them():
+    for name in ("elementor-widget-container", "widget"):
+        assert main_text("".join(f'<div class="{name}"><p>{p}</p></div>' for p in PARAGRAPHS), {}) == "\n".join(PARAGRAPHS)
+
+
+def test_labelled_pages_can_clear_a_well_known_name(spark):
+    story = "".join(f"<p>{p}</p>" for p in PARAGRAPHS)
+    df = spark.createDataFrame([(k, f'<article><div class="notice">{story}</div></article>') for k in range(9)], "page_id long, html string")
+    weights = fit_tag_weights(df)
+    page = f'<div class="notice"><p>One short note.</p></div><div>{story}</div>'
+    assert main_text(page, weights).startswith("One short note.") and not main_text(page, {}).startswith("One")
+
+
+def test_menus_with_unknown_names_are_left_out():
+    story = "".join(f"<p>{p}</p>" for p in PARAGRAPHS)
+    menu = "".join(f'<li><a href="/{k}">{t}</a></li>' for k, t in enumerate(["Home", "Terms of service", "Ten things to know before you travel"] * 3))
+    page = f'<div class="qx1"><ul>{menu}</ul></div><div class="qx2">{story}</div><div class="qx3"><ul>{menu}</ul></div>'
+    assert main_text(page, {}) == "\n".join(PARAGRAPHS)
+    assert main_text(f'<div class="qx1"><ul>{menu}</ul></div>', {}) == ""
+
+
+def test_learned_odds_move_the_region():
+    page = f'<div class="qx1"><span>Tuesday</span> <span>Mild</span></div><div class="qx2"><p>{PARAGRAPHS[0]}</p></div>'
+    assert main_text(page, {"<span": -3.0, "div.qx1": -0.5}) == PARAGRAPHS[0]
+
+
 def test_weights_come_from_labelled_pages(spark):
     rows = [(k, "u", AROUND.format(f"<article>{ARTICLE}</article>", "no"), 1) for k in range(20)] + [(90, "u", None, 1), (90, None, AROUND.format(f"<div>{ARTICLE}</div>", "no"), 1)]
     df = spark.createDataFrame(rows, "page_id long, url string, html string, text int")

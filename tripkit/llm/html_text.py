@@ -1,8 +1,9 @@
 """Extract a page's main text: the contiguous region of its tokens with the highest score.
 
-Words score positive and tags negative, and a tag that marks boilerplate also makes the words it encloses negative.
-How strongly a tag speaks against main text is learned from labelled pages: those that mark their article with an
-element of its own. One linear scan then finds the best contiguous region; boilerplate inside it is left out.
+Words score positive; tags and the words of links score negative, so a list of links scores below zero under any class
+name. How strongly a tag or an element speaks against main text is learned from labelled pages: those that mark their
+article with an element of its own. One linear scan then finds the best contiguous region; boilerplate inside it is
+left out. Lists of well-known names only stand in for evidence, and no name outweighs most of a page's words.
 """
 
 from __future__ import annotations
@@ -27,28 +28,39 @@ HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup td th time tt u var wbr br img".split())
 LABEL = frozenset(("article", "main"))
-# Elements that never hold main text, and words in class, id or role names that say the same.
+HEAD = frozenset("title base link meta".split())
+NEVER = frozenset(("head", "select"))  # hold no main text, however many words they have
+# Elements that rarely hold main text, and whole class, id or role names that say the same.
 BOILERPLATE = frozenset("head nav footer aside form button select dialog menu object video audio canvas".split())
-BOILERPLATE_NAMES = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer "
-    "masthead menu nav navbar navigation newsletter notice popup promo related search share sharing sidebar social sponsored "
-    "subscribe toolbar widget".split())
-PRIOR = 20.0  # words of evidence that the two lists above count for
+DISCUSSION = frozenset("comment comments comment-list comments-area comments-section disqus disqus_thread".split())  # may outgrow the article
+BOILERPLATE_NAMES = DISCUSSION | frozenset(
+    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs consent cookie cookies cookie-banner cookie-consent cookie-notice footer "
+    "main-menu main-nav masthead menu nav navbar navigation newsletter notice popup promo related related-articles related-posts search share "
+    "share-buttons sharing sidebar site-footer site-header site-nav social social-links social-share sponsored subscribe toolbar widget".split())
+PRIOR = 20.0  # words or tags of evidence that the lists and scores here count for
+TAG_SCORES = {"a": -1.0, "li": -1.0, "ul": -0.5, "td": -0.5, "div": -0.3, "span": -0.2}  # until learned; others -0.1
+LINKED = -0.5  # a word inside a link
 
 
 @dataclass
 class Piece:
-    """One stretch of text between tags: its words, the tags that enclose it, and its place in the page."""
+    """One stretch of text between tags: its number of words, the elements that enclose it, and those opened since the text before."""
 
     text: str
+    words: int
     path: tuple[str, ...]
-    tags_before: int
+    opened: tuple[str, ...]
     breaks: bool
     labelled: bool
 
 
 def _mark(name: str, attributes: str) -> str:
-    """What stands for an element in the weights: its name with its class, id and role words."""
+    """What stands for an element in the weights: its name with its class, id and role words.
+
+    Names on the page as a whole say nothing about its parts, so they are left out.
+    """
+    if name in ("html", "body"):
+        return name
     found = NAMES.findall(attributes) if attributes else []
     words = sorted({w.lower() for groups in found for w in " ".join(groups).split()})
     return ".".join([name, *(["hidden"] if attributes and HIDDEN.search(attributes) else []), *words])
@@ -57,56 +69,90 @@ def _mark(name: str, attributes: str) -> str:
 def pieces(page: str | None) -> Iterator[Piece]:
     """The texts of a page in order. End tags close everything opened since; stray ones are ignored."""
     open_tags: list[tuple[str, str]] = []
-    tags, breaks = 0, True
+    opened: list[str] = []
+    breaks = True
     for m in TOKEN.finditer(page or ""):
         raw, closing, name, attributes, text = m.groups()
         if text is not None:
-            words = " ".join(html.unescape(text).split())
-            spaced = (" " if text[0].isspace() else "") + words + (" " if words and text[-1].isspace() else "")
+            words = html.unescape(text).split()
+            spaced = (" " if text[0].isspace() else "") + " ".join(words) + (" " if words and text[-1].isspace() else "")
             if spaced:
                 labelled = any(n in LABEL for n, _ in open_tags)
-                yield Piece(spaced, tuple(mark for _, mark in open_tags), tags, breaks, labelled)
-                tags, breaks = 0, False
+                yield Piece(spaced, len(words), tuple(mark for _, mark in open_tags), tuple(opened), breaks, labelled)
+                opened, breaks = [], False
         elif name:
             name = name.lower()
-            tags += 1
             breaks |= name not in INLINE
             if name == "br":
-                yield Piece(" ", (), 0, breaks, False)
+                yield Piece(" ", 0, (), (), breaks, False)
                 breaks = False
             elif closing:
                 at = next((k for k in range(len(open_tags) - 1, -1, -1) if open_tags[k][0] == name), None)
                 if at is not None:
                     del open_tags[at:]
-            elif name not in VOID and not attributes.endswith("/"):
-                if name == "p" and open_tags and open_tags[-1][0] == "p":
+            elif name not in VOID and not attributes.endswith("/") and (name != "a" or "href" in attributes.lower()):
+                if name in ("p", "a") and open_tags and open_tags[-1][0] == name:
+                    open_tags.pop()
+                elif open_tags and open_tags[-1][0] == "head" and name not in HEAD:
                     open_tags.pop()
                 open_tags.append((name, _mark(name, attributes)))
+                opened.append(open_tags[-1][1])
 
 
 def _known(mark: str) -> bool:
     name, *words = mark.split(".")
-    return name in BOILERPLATE or "hidden" in words or any(
-        part in BOILERPLATE_NAMES for word in words for part in re.split(r"[-_]+", word))
+    return name in BOILERPLATE or "hidden" in words or not BOILERPLATE_NAMES.isdisjoint(words)
+
+
+def _held(found: list[Piece]) -> Counter:
+    """The words under each mark."""
+    held = Counter()
+    for p in found:
+        for mark in {*p.path}:
+            held[mark] += p.words
+    return held
+
+
+def _overruled(found: list[Piece]) -> set[str]:
+    """Marks that hold most of the page's words, and so can't be what surrounds its main text.
+
+    Readers' comments don't count as words of the page here, as they may be longer than the article. They, and marks
+    known only from other pages, have to hold nearly everything to be overruled.
+    """
+    discussion = lambda mark: not DISCUSSION.isdisjoint(mark.split(".")[1:])
+    everything, own = _held(found), [p for p in found if not any(map(discussion, p.path))]
+    total, rest, held = sum(p.words for p in found), sum(p.words for p in own), _held(own)
+    return {m for m, n in everything.items() if m.split(".")[0] not in NEVER and (
+        n > 0.95 * total or _known(m) and not discussion(m) and held[m] > rest / 2)}
 
 
 def _evidence(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Words inside and outside the article for each mark; outside, only the outermost element is to blame."""
+    """Words inside and outside the article for each mark, and opened elements for each ``<name``; ``<`` has all words.
+
+    Outside, only the outermost element is to blame. A well-known name inside speaks for main text only where it holds
+    most of the article; otherwise it is an insertion.
+    """
     inside, outside = Counter(), Counter()
     for part in text_slices(batches, "html"):
         for page in part["html"]:
             found = list(pieces(page))
             if not any(p.labelled for p in found):
                 continue
+            article = [p for p in found if p.labelled]
+            held, most = _held(article), sum(p.words for p in article) / 2
             for p in found:
-                n, own = len(p.text.split()), [m for m in p.path if m.split(".")[0] not in ("html", "body", *LABEL)]
+                side = inside if p.labelled else outside
+                side.update("<" + mark.split(".")[0] for mark in p.opened)
+                side["<"] += p.words
+                n, own = p.words, [m for m in p.path if m.split(".")[0] not in ("html", "body", *LABEL)]
                 for mark in own if p.labelled else own[:1]:
-                    (inside if p.labelled else outside)[mark] += n
+                    if not p.labelled or held[mark] > most or not _known(mark):
+                        side[mark] += n
     yield pd.DataFrame([(m, inside[m], outside[m]) for m in {*inside, *outside}], columns=["mark", "inside", "outside"])
 
 
 def fit_tag_weights(pages: DataFrame, sample: int = 2000) -> dict[str, float]:
-    """Log odds of main text under each kind of element, from at most ``sample`` pages chosen by a hash of their id.
+    """Log odds of main text under each kind of element and at each ``<name`` tag, from at most ``sample`` pages chosen by a hash of their id.
 
     Only labelled pages among them count. The result is as small as the sample's set of element kinds.
     """
@@ -114,27 +160,46 @@ def fit_tag_weights(pages: DataFrame, sample: int = 2000) -> dict[str, float]:
     counts = pages.select("page_id", "html").join(F.broadcast(chosen.distinct()), "page_id", "left_semi").select("html").mapInPandas(
         _evidence, "mark string, inside long, outside long")
     totals = counts.groupBy("mark").agg(F.sum("inside").alias("inside"), F.sum("outside").alias("outside")).collect()
-    return {r.mark: math.log((r.inside + 1) / (r.outside + 1 + PRIOR * _known(r.mark))) for r in totals}
+    words = next(((r.inside + 1) / (r.outside + 1) for r in totals if r.mark == "<"), 1.0)
+    weights = {}
+    for r in totals:
+        if not r.mark.startswith("<"):
+            weights[r.mark] = math.log((r.inside + 1) / (r.outside + 1 + PRIOR * _known(r.mark)))
+        elif r.mark != "<":
+            n, odds = r.inside + r.outside, math.log((r.inside + 1) / (r.outside + 1) / words)
+            weights[r.mark] = (n * odds + PRIOR * TAG_SCORES.get(r.mark[1:], -0.1)) / (n + PRIOR)
+    return weights
 
 
 def main_text(page: str | None, weights: dict[str, float]) -> str:
     """The best region's text: one line for each block, white space inside a block turned into one space."""
     found = list(pieces(page))
-    cache: dict[str, bool] = {}
+    overruled = _overruled(found)
+    cache: dict[str, tuple[float, float]] = {}
 
-    def against(mark: str) -> bool:
+    def scores(mark: str) -> tuple[float, float]:
+        """Log odds for the words under a mark, and the score of its tag."""
         if mark not in cache:
-            cache[mark] = _known(mark) or weights.get(mark, 0.0) < -1.0
+            name = mark.split(".")[0]
+            odds = min(0.0, weights.get(mark, -math.log(1 + PRIOR) if _known(mark) else 0.0))
+            tag = max(-1.0, min(0.0, weights.get("<" + name, TAG_SCORES.get(name, -0.1))))
+            if mark in overruled:
+                odds, tag = 0.0, tag + odds
+            cache[mark] = odds, 0.0 if odds < -1 else tag
         return cache[mark]
 
     best, best_span, total, start, kept = 0.0, (0, 0), 0.0, 0, []
     for k, p in enumerate(found):
-        kept.append(not any(against(m) for m in p.path))
-        n = len(p.text.split())
-        total -= 0.01 * p.tags_before
+        odds = min((scores(m)[0] for m in p.path), default=0.0)
+        kept.append(odds >= -1)
         if total <= 0:
             total, start = 0.0, k
-        total += n if kept[-1] else -0.05 * n
+        if kept[-1]:
+            total += sum(scores(m)[1] for m in p.opened)
+            word = LINKED if any(m == "a" or m.startswith("a.") for m in p.path) else 1 + odds
+        else:
+            word = 0.02 * odds  # left out anyway, so it hardly parts the text around it
+        total += word * p.words
         if total > best:
             best, best_span = total, (start, k + 1)
     blocks, line, breaks = [], [], False
