@@ -65,3 +65,9 @@ def test_weights_come_from_labelled_pages(spark):
     texts = sorted(r.text for r in extract_main_text(df).collect())
     assert texts == ["", *[TEXT] * 21]
     assert extract_main_text(df.limit(0)).count() == 0
+
+
+def test_few_labelled_pages_are_all_found(spark):
+    rows = [(k, AROUND.format(f"<article>{ARTICLE}</article>" if k % 50 == 0 else f"<div>{ARTICLE}</div>", "no")) for k in range(200)]
+    df = spark.createDataFrame(rows, "page_id long, html string")
+    assert fit_tag_weights(df, sample=4) == fit_tag_weights(df.where("page_id % 50 = 0"))

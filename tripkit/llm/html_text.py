@@ -154,9 +154,10 @@ def _evidence(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def fit_tag_weights(pages: DataFrame, sample: int = 2000) -> dict[str, float]:
     """Log odds of main text under each kind of element and at each ``<name`` tag, from at most ``sample`` pages chosen by a hash of their id.
 
-    Only labelled pages among them count. The result is as small as the sample's set of element kinds.
+    They are chosen among the labelled pages alone, however few those are. The result is as small as the sample's set of element kinds.
     """
-    chosen = pages.select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(sample)
+    labelled = pages.where(F.col("html").rlike(r"(?i)<(?:article|main)[\s/>]"))
+    chosen = labelled.select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(sample)
     counts = pages.select("page_id", "html").join(F.broadcast(chosen.distinct()), "page_id", "left_semi").select("html").mapInPandas(
         _evidence, "mark string, inside long, outside long")
     totals = counts.groupBy("mark").agg(F.sum("inside").alias("inside"), F.sum("outside").alias("outside")).collect()
