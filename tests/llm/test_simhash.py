@@ -63,5 +63,16 @@ def test_long_chain_is_one_component(spark):
     assert found == {**{k: 0 for k in range(1, 201)}, 301: 300}
 
 
+def test_one_row_of_each_group_stays(spark):
+    rows = [(None, "alone without an id"), (None, "two copies without ids"), (None, "two copies without ids"), (2**60 + 1, "named and unnamed copy"),
+            (None, "named and unnamed copy"), (7, "a repeated row"), (7, "a repeated row"), (8, "a repeated row"), (7, "other text under that id")]
+    df = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, row string").repartition(3)
+    kept = keep_first_of_each_group(df)
+    assert kept.columns == df.columns
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted({(i, t) for i, t in rows if (i, t) not in (
+        (None, "named and unnamed copy"), (8, "a repeated row"))}, key=str)
+
+
 def test_empty_table(spark):
+    assert keep_first_of_each_group(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0

@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripkit.llm.components import components
@@ -39,7 +39,7 @@ def _majority(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return out
 
 
-def _fingerprints(shingle: int):
+def _fingerprints(shingle: int, keys: tuple[str, ...] = ("doc_id",)):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         digest = xxhash.xxh64_intdigest
         for part in text_slices(batches):
@@ -58,7 +58,7 @@ def _fingerprints(shingle: int):
             sizes, found = np.array(sizes, np.int64), np.zeros(len(part), np.uint64)
             if sizes.any():
                 found[sizes > 0] = _majority(np.concatenate(hashes), sizes[sizes > 0])
-            yield pd.DataFrame({"doc_id": part["doc_id"], "bits": found.view(np.int64)})
+            yield part[[*keys]].assign(bits=found.view(np.int64))
     return run
 
 
@@ -145,6 +145,13 @@ def near_links(prints: DataFrame, radius: int = 2, share: int = 4096) -> DataFra
     return groups.where("size(left) + size(right) > 1").select("left", "right").mapInPandas(_compare(radius), "u long, v long").distinct()
 
 
+def _groups(prints: DataFrame, first: Column, radius: int) -> DataFrame:
+    """(bits, root, lowest) for each distinct fingerprint: what names its group, and the smallest ``first`` among its rows."""
+    nodes = staged(prints.groupBy("bits").agg(F.min(first).alias("lowest")), "fingerprints")
+    joined = components(near_links(nodes.select("bits"), radius))
+    return nodes.join(joined, nodes.bits == joined.node, "left").select("bits", "lowest", F.coalesce("component", "bits").alias("root"))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:
     """(doc_id, bits, component_id) for every document: its fingerprint and the smallest id in its group.
 
@@ -154,18 +161,24 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataF
     an id get the group of their fingerprint. An empty table gives an empty result.
     """
     prints = staged(fingerprints(docs, shingle), "fingerprints")
-    nodes = staged(prints.groupBy("bits").agg(F.min("doc_id").alias("lowest")), "fingerprints")
-    joined = components(near_links(nodes.select("bits"), radius))
-    root = nodes.join(joined, nodes.bits == joined.node, "left").select("bits", "lowest", F.coalesce("component", "bits").alias("root"))
+    root = _groups(prints, F.col("doc_id"), radius)
     groups = root.groupBy("root").agg(F.min("lowest").alias("component_id"))
     named = root.join(groups, "root").select("bits", "component_id")
     return prints.join(named, "bits").select("doc_id", "bits", "component_id")
 
 
 def keep_first_of_each_group(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:
-    """The rows of ``docs`` whose document has the smallest id of its near-duplicate group."""
-    kept = near_duplicates(docs, shingle, radius).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """One row of ``docs`` for each near-duplicate group: the one with the smallest id.
+
+    Rows without an id come last, so they stay only if no row of their group has one. Of rows that share the
+    smallest id, repeated rows among them, one stays. An empty table gives an empty result.
+    """
+    rows = staged(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered")
+    place = F.coalesce(F.col("doc.doc_id").cast("long"), F.lit(2**63 - 1)).alias("place")
+    prints = staged(rows.select(place, "row", F.col("doc.text").cast("string").alias("text")).mapInPandas(
+        _fingerprints(shingle, ("place", "row")), "place long, row long, bits long"), "fingerprints")
+    kept = _groups(prints, F.struct("place", "row"), radius).groupBy("root").agg(F.min("lowest").alias("first")).select("first.row")
+    return rows.join(kept, "row", "left_semi").select("doc.*")
 
 
 def run_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
