@@ -33,6 +33,9 @@ TOKEN = ".".join(base64.urlsafe_b64encode(json.dumps(p).encode()).decode().rstri
     ("see " + TOKEN, [("signed", 4, 4 + len(TOKEN))]),
     (base64.b64encode(b"db password=hunter22").decode(), [("encoded", 0, 28)]),
     ("thenonethingthatislongerthantwentyfour", []),
+    (base64.b64encode(b"password=hunter2").decode(), [("encoded", 0, 24)]), (base64.b64encode(b"token=abcdef").decode(), [("encoded", 0, 16)]),
+    (base64.b64encode("né password=hunter22".encode()).decode(), [("encoded", 0, 28)]),
+    (base64.b64encode("né password=hunter22".encode("latin-1")).decode(), [("encoded", 0, 28)]),
 ])
 def test_spans(text, expected):
     assert find_secrets(text) == expected
@@ -41,6 +44,9 @@ def test_spans(text, expected):
 def test_key_blocks_and_redaction(spark):
     block = "-----BEGIN PRIVATE KEY-----\n" + base64.encodebytes(KEY).decode() + "-----END PRIVATE KEY-----"
     assert find_secrets(f"a {block} b") == [("key", 2, 2 + len(block))]
+    for escaped in (json.dumps(block), json.dumps(json.dumps(block)), json.dumps(block.replace("\n", "\r\n")).replace("/", "\\/")):
+        assert [kind for kind, *_ in find_secrets(escaped)] == ["key"]
+        assert find_secrets(escaped)[0][2] == escaped.rindex("-----") + 5
     rows = [(1, f"a {block} b", 1), (2, "clean", 1), (3, None, 1), (4, "token=" + "0f" * 12 + "; end", 1), (4, "token=" + "0f" * 12 + "; end", 1)]
     df = spark.createDataFrame(rows, "doc_id long, text string, secrets int")
     assert [r[0] for r in df.select(redacted("text")).collect()] == ["a [secret] b", "clean", None, "[secret]; end", "[secret]; end"]

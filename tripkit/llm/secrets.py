@@ -24,9 +24,10 @@ from tripkit.llm.staging import text_slices
 ASSIGN = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
-PEM = re.compile(r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY-----([A-Za-z0-9+/=\s]+)-----END [A-Z0-9 ]*PRIVATE KEY-----")
+PEM = re.compile(r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY-----((?:[A-Za-z0-9+/=\s]|\\+[nr/])+)-----END [A-Z0-9 ]*PRIVATE KEY-----")
+ESCAPES = re.compile(r"\\+(?:[nr]|(?=/))")  # line breaks and slashes as JSON strings write them
 SIGNED = re.compile(r"(?<![\w.-])(eyJ[A-Za-z0-9_-]{5,})\.([A-Za-z0-9_-]+)\.[A-Za-z0-9_-]*")
-ENCODED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{24,}={0,2}")
+ENCODED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")  # 16 encode the shortest named secret, token=abcdef
 KINDS = ("assign", "access", "hex", "key", "signed", "encoded")
 OPENSSH = b"openssh-key-v1\0"
 
@@ -93,7 +94,7 @@ def _encoded_kind(run: str) -> str | None:
     for data in (_base64(run), bytes.fromhex(run) if len(run) % 2 == 0 and re.fullmatch("[0-9a-fA-F]+", run) else b""):
         if is_private_key(data):
             return "key"
-        if data.isascii() and any(True for _ in _named(data.decode("ascii"))):
+        if any(True for _ in _named(data.decode("utf-8", "replace"))):
             return "encoded"
     return None
 
@@ -106,7 +107,7 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     text = text or ""
     found = [*_named(text), *(("hex", *m.span()) for m in HEX.finditer(text))]
     if "PRIVATE KEY-----" in text:
-        found += [("key", *m.span()) for m in PEM.finditer(text) if is_private_key(_base64(m[1]))]
+        found += [("key", *m.span()) for m in PEM.finditer(text) if is_private_key(_base64(ESCAPES.sub("", m[1])))]
     if "eyJ" in text:
         found += [("signed", *m.span()) for m in SIGNED.finditer(text) if _is_signed_token(m[1], m[2])]
     blocks = [(a, b) for kind, a, b in found if kind in ("key", "signed")]
