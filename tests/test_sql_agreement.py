@@ -11,8 +11,8 @@ from tests.oracle import assert_same
 REPORTS = [
     ("plans.revenue", n) for n in ("monthly_zone_revenue", "borough_monthly_revenue", "payment_type_mix",
                                    "tip_rate_by_zone", "refund_summary", "airport_fee_totals", "driver_pay_share",
-                                   "hvfhv_license_monthly")
-] + [
+                                   "hvfhv_license_monthly", "revenue_levels_report")
+] + [("plans.timelines", "green_pickup_competition"), ("plans.timelines", "peak_trips_under_way")] + [
     ("plans.activity", n) for n in ("daily_trip_counts", "trips_on_day", "trips_by_party_size",
                                     "hourly_pickup_profile", "average_speed_by_zone", "wait_time_by_zone",
                                     "shared_ride_match_rate", "wav_fulfilment", "fhv_base_monthly_trips",
@@ -36,7 +36,7 @@ JOBS = [
 ] + [
     ("plans.layouts", n) for n in ("warehouse_layouts", "fhv_warehouse_layouts", "layout_equivalence",
                                    "partition_stats")
-] + [("ml.tip_model", "ml_feature_table"), ("ml.tip_model", "ml_feature_info")] + [
+] + [("plans.database_release_job", "database_release_job"), ("ml.tip_model", "ml_feature_table"), ("ml.tip_model", "ml_feature_info")] + [
     ("streaming.jobs", n) for n in ("stream_ingest_trips", "stream_daily_revenue", "stream_hourly_zone_pickups",
                                     "stream_dedupe_trips")
 ]

@@ -34,6 +34,11 @@ def day_start(ts: str | Column) -> Column:
     return F.to_date(_col(ts)).cast("timestamp_ntz")
 
 
+def hour_start(ts: str | Column) -> Column:
+    """The full hour of ``ts`` as ``timestamp_ntz``."""
+    return day_start(ts) + F.make_dt_interval(F.lit(0), F.hour(_col(ts)), F.lit(0), F.lit(0))
+
+
 def month_start_date(ts: str | Column) -> Column:
     """First day of the month of ``ts``, as a date."""
     return F.trunc(F.to_date(_col(ts)), "month")

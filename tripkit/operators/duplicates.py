@@ -57,3 +57,14 @@ def repeat_stats(df: DataFrame, group: Sequence[str]) -> DataFrame:
     return (copies.groupBy(*group)
                   .agg(F.sum("__copies").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct"))
                   .withColumn("n_repeated", F.col("n_rows") - F.col("n_distinct")))
+
+
+def expand_copies(df: DataFrame, count_column: str, block: int = 4096) -> DataFrame:
+    """As many copies of each row as ``count_column`` says, without that column; the reverse of ``count_copies``.
+
+    Copies are made in blocks, so that no row ever holds a list of all its copies.
+    """
+    n = F.col(count_column)
+    blocks = df.where(n > 0).withColumn("__start", F.explode(F.sequence(F.lit(0).cast("bigint"), n - 1, F.lit(block).cast("bigint"))))
+    size = F.least(F.lit(block).cast("bigint"), n - F.col("__start"))
+    return blocks.withColumn("__copy", F.explode(F.sequence(F.lit(1).cast("bigint"), size))).drop(count_column, "__start", "__copy")

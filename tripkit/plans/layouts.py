@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tripkit.functions.timeparts import between_dates, calendar_date
 from tripkit.plans.activity import typed_fhv
 from tripkit.session import run_folder
+from tripkit.sinks.versions import publish_version
 from tripkit.sources.tables import read_table, table_path
 
 LAYOUTS = ("plain", "partitioned", "clustered")
@@ -49,10 +50,8 @@ def _n_tasks(spark: SparkSession, n: int | None) -> int:
 
 
 def ctas(spark: SparkSession, df: DataFrame, table: str, path: str) -> DataFrame:
-    """Materialise a query as a plain table, replacing it."""
-    _replace(spark, table)
-    df.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(table)
-    return spark.table(table)
+    """Materialise a query as a plain table, replacing it once the new version is complete."""
+    return publish_version(spark, df.write, table, path)
 
 
 def ctas_typed(spark: SparkSession, df: DataFrame, table: str, path: str, schema) -> DataFrame:
@@ -74,11 +73,10 @@ def pruned_scan(t: DataFrame, day_column: str, lo: str, hi: str, ts_column: str
 
 def ctas_partitioned(spark: SparkSession, df: DataFrame, table: str, path: str, day_column: str,
                      n_tasks: int | None = None) -> DataFrame:
-    """Materialise ``df`` partitioned by ``day_column`` (a date; NULL goes to the default partition)."""
-    _replace(spark, table)
+    """Materialise ``df`` partitioned by ``day_column`` (a date; NULL goes to the default partition), replacing the
+    table once the new version is complete."""
     spread = df.repartitionByRange(_n_tasks(spark, n_tasks), F.col(day_column), F.xxhash64(*df.columns))
-    spread.write.mode("overwrite").format("parquet").option("path", path).option("partitionOverwriteMode", "static").partitionBy(day_column).saveAsTable(table)
-    return spark.table(table)
+    return publish_version(spark, spread.write.partitionBy(day_column), table, path)
 
 
 def ctas_clustered(spark: SparkSession, df: DataFrame, table: str, path: str, day_column: str,
@@ -89,15 +87,13 @@ def ctas_clustered(spark: SparkSession, df: DataFrame, table: str, path: str, da
     Row-group statistics then bound ``cluster_by`` tightly, so a predicate on it skips row groups; a smaller
     ``row_group_bytes`` (Parquet block size) gives finer skipping at the cost of more metadata.
     """
-    _replace(spark, table)
     keys = [F.col(c) for c in cluster_by]
     spread = (df.repartitionByRange(_n_tasks(spark, n_tasks), F.col(day_column), *keys, F.xxhash64(*df.columns))
                 .sortWithinPartitions(day_column, *cluster_by))
-    writer = spread.write.mode("overwrite").format("parquet").option("path", path).option("partitionOverwriteMode", "static").partitionBy(day_column)
+    writer = spread.write.partitionBy(day_column)
     if row_group_bytes:
         writer = writer.option("parquet.block.size", str(row_group_bytes))
-    writer.saveAsTable(table)
-    return spark.table(table)
+    return publish_version(spark, writer, table, path)
 
 
 def build_yellow_layouts(spark: SparkSession, source_path: str, root: str, prefix: str = "yellow_trips",

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripkit.functions.batches import batch_month
+from tripkit.functions.ids import lookup_id
 from tripkit.functions.timeparts import month_start, month_start_date
 from tripkit.operators.zones import join_pickup_zone
 from tripkit.sources.tables import read_table
@@ -228,3 +229,48 @@ SELECT hvfhs_license_num, CAST(date_trunc('month', pickup_datetime) AS DATE) AS
        AVG(trip_miles) AS avg_trip_miles
 FROM hvfhv_trips GROUP BY 1, 2
 """
+
+
+# The columns of each level of the report, from the finest to the total.
+REVENUE_LEVELS = {
+    "zone_month": ("Borough", "PULocationID", "pickup_month"), "zone": ("Borough", "PULocationID"),
+    "borough_month": ("Borough", "pickup_month"), "borough": ("Borough",), "month": ("pickup_month",), "total": (),
+}
+
+
+def revenue_levels(yellow: DataFrame, zones: DataFrame) -> DataFrame:
+    """Yellow trips and revenue per zone and month with all subtotals, which add up: one row per level and group.
+
+    Trips are counted per location and month first, so the lookup is joined to few rows and the subtotals cost no
+    second scan. ``level`` tells a column that a level leaves out from a real NULL. An id listed several times takes its
+    smallest borough. The total is there without trips too.
+    """
+    keys = REVENUE_LEVELS["zone_month"]
+    found = yellow.groupBy("PULocationID", month_start_date("tpep_pickup_datetime").alias("pickup_month")).agg(
+        F.count("*").alias("n_trips"), F.sum("total_amount").alias("total_amount"))
+    boroughs = zones.groupBy(lookup_id("LocationID").alias("zone_key")).agg(F.min("Borough").alias("Borough")).where("zone_key IS NOT NULL")
+    named = found.join(boroughs, found.PULocationID.cast("bigint") == boroughs.zone_key, "left").select(*keys, "n_trips", "total_amount")
+    no_trips = named.sparkSession.createDataFrame([(None, None, None, 0, None)], named.schema)
+    level = F.element_at(F.create_map(*[F.lit(x) for name, kept in REVENUE_LEVELS.items() for x in (
+        sum(1 << (len(keys) - 1 - k) for k, c in enumerate(keys) if c not in kept), name)]), F.grouping_id().cast("int"))
+    return (named.unionByName(no_trips).groupingSets([[F.col(c) for c in kept] for kept in REVENUE_LEVELS.values()], *keys)
+            .agg(level.alias("level"), F.sum("n_trips").alias("n_trips"), F.sum("total_amount").alias("total_amount"))
+            .where("n_trips > 0 OR level = 'total'").select("level", *keys, "n_trips", "total_amount"))
+
+
+def run_revenue_levels_report(spark: SparkSession, folder: str) -> DataFrame:
+    return revenue_levels(read_table(spark, folder, "yellow_trips"), read_table(spark, folder, "zone_lookup"))
+
+
+REVENUE_LEVELS_REPORT_SQL = """
+WITH z AS (SELECT TRY_CAST(trim(LocationID) AS BIGINT) AS k, MIN(Borough) AS Borough FROM zone_lookup
+           WHERE regexp_full_match(trim(LocationID), '[+-]?[0-9]+') GROUP BY 1),
+t AS (SELECT z.Borough, y.PULocationID, CAST(date_trunc('month', tpep_pickup_datetime) AS DATE) AS pickup_month, total_amount
+      FROM yellow_trips y LEFT JOIN z ON z.k = y.PULocationID)
+SELECT 'zone_month' AS level, Borough, PULocationID, pickup_month, COUNT(*) AS n_trips, SUM(total_amount) AS total_amount FROM t GROUP BY ALL
+UNION ALL SELECT 'zone', Borough, PULocationID, NULL, COUNT(*), SUM(total_amount) FROM t GROUP BY Borough, PULocationID
+UNION ALL SELECT 'borough_month', Borough, NULL, pickup_month, COUNT(*), SUM(total_amount) FROM t GROUP BY Borough, pickup_month
+UNION ALL SELECT 'borough', Borough, NULL, NULL, COUNT(*), SUM(total_amount) FROM t GROUP BY Borough
+UNION ALL SELECT 'month', NULL, NULL, pickup_month, COUNT(*), SUM(total_amount) FROM t GROUP BY pickup_month
+UNION ALL SELECT 'total', NULL, NULL, NULL, COUNT(*), SUM(total_amount) FROM t
+"""
