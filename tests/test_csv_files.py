@@ -1,8 +1,10 @@
 """Differing CSV files as one table, and the types found in them; all lines are made up for the test."""
 
 import datetime as dt
+import gzip
+import os
 
-from tripkit.plans import revenue
+from tripkit.plans import csv_files, revenue
 from tripkit.plans.csv_files import csv_column_types, typed_csv_trips
 from tripkit.plans.revenue_report_job import run_revenue_report_job
 from tripkit.sources.tables import read_table
@@ -41,3 +43,16 @@ def test_revenue_report_holds_the_green_report(spark, sf0001):
     assert report.columns == ["service", *green.columns]
     amounts = lambda rows: {(r.revenue_zone, r.revenue_month): round(r.revenue_monthly_total_amount or 0, 6) for r in rows.collect()}
     assert amounts(report.where("service = 'green'")) == amounts(green)
+
+
+def test_one_view_over_files_with_differing_headers(spark, scratch):
+    # Made-up files: two roots, other columns, another order and other spellings; one is compressed.
+    files = {"a/yellow_tripdata_2020-01.csv": "VendorID,passenger_count,total_amount\n\n1,0,5\n1,1,2.5\n2,,1\n",
+             "a/yellow_tripdata_2020-02.csv": "total_amount,Passenger_Count,congestion_surcharge\n7,1.0,2\nN/A,2\n",
+             "b/green_tripdata_2020-01.csv.gz": '"passenger_count","total_amount"\n3,4\n'}
+    for name, text in files.items():
+        os.makedirs(os.path.dirname(f"{scratch}/{name}"), exist_ok=True)
+        with open(f"{scratch}/{name}", "wb") as file:
+            file.write(gzip.compress(text.encode()) if name.endswith("gz") else text.encode())
+    found = csv_files.csv_view_report(spark, [f"{scratch}/a/yellow_*.csv", f"{scratch}/b/*.csv.gz"]).collect()
+    assert {tuple(r) for r in found} == {("yellow", "2020-01", 2, 3.5, None), ("yellow", "2020-02", 2, 7.0, 2.0), ("green", "2020-01", 1, 4.0, None)}

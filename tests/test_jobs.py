@@ -168,7 +168,8 @@ def test_reruns_replace_what_they_published(spark, sf0001):
     none_kept = yellow.withColumn("passenger_count", F.lit(0.0))
     assert jobs.clean_month_to_lake(spark, none_kept, "yellow", "2022-01", lake)[0].count() == 0
     assert jobs.clean_month_to_lake(spark, yellow.limit(0), "yellow", "2022-03", lake)[0].count() == 0
-    jobs.backfill_lake(spark, {"yellow": none_kept}, lake, months=(2,))
+    emptied = jobs.backfill_lake(spark, {"yellow": none_kept}, lake, months=(2,)).where("month = 2").collect()
+    assert [(r.rows_read > 0, r.rows_written) for r in emptied] == [(True, 0)]
     assert jobs.read_lake_batch(spark, lake, "yellow", "2022-02").count() == 0
 
 

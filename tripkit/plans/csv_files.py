@@ -15,6 +15,7 @@ from tripkit.functions.batches import batch_month
 from tripkit.functions.timeparts import strict_timestamp
 from tripkit.plans.layouts import ctas
 from tripkit.session import run_folder
+from tripkit.sources.files import scan_csv_by_header
 from tripkit.sources.tables import read_table
 
 WHOLE = r"^-?[0-9]+\z"
@@ -97,6 +98,31 @@ def csv_column_types(lines: DataFrame) -> DataFrame:
                     F.coalesce("n_missing", F.lit(0)).cast("bigint").alias("n_missing"), "drifts"))
 
 
+def csv_view(spark: SparkSession, view: str, patterns: list[str]) -> DataFrame:
+    """Name all CSV files that match the globs as one view for SQL, though their headers differ; every column is text."""
+    scan_csv_by_header(spark, patterns).createOrReplaceTempView(view)
+    return spark.table(view)
+
+
+CSV_VIEW_REPORT = r"""
+SELECT regexp_extract(source_path, '([a-z]+)_tripdata_([0-9]{4}-[0-9]{2})', 1) AS service,
+       regexp_extract(source_path, '([a-z]+)_tripdata_([0-9]{4}-[0-9]{2})', 2) AS batch_month,
+       COUNT(*) AS n_trips, SUM(TRY_CAST(total_amount AS DOUBLE)) AS total_amount,
+       SUM(TRY_CAST(congestion_surcharge AS DOUBLE)) AS congestion_surcharge
+FROM IDENTIFIER(:view) WHERE TRY_CAST(passenger_count AS DOUBLE) IS DISTINCT FROM 0
+GROUP BY 1, 2
+"""
+
+
+def csv_view_report(spark: SparkSession, patterns: list[str]) -> DataFrame:
+    """Trips, revenue and surcharges per service and month straight from the landed CSV files, by one SQL query.
+
+    Trips with zero passengers are left out, those with a missing count are kept."""
+    view = f"csv_trips_{uuid.uuid4().hex[:8]}"
+    csv_view(spark, view, patterns)
+    return spark.sql(CSV_VIEW_REPORT, args={"view": view})
+
+
 def run_csv_files_to_table(spark: SparkSession, folder: str) -> DataFrame:
     table = f"csv_trips_{uuid.uuid4().hex[:8]}"
     return csv_files_to_table(spark, read_table(spark, folder, "trip_file_lines"), table, f"{run_folder(spark, 'csv_trips')}/{table}")

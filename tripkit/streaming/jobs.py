@@ -40,9 +40,10 @@ def landing_stream(spark: SparkSession, folder: str, schema: T.StructType, patte
     return reader.parquet(folder)
 
 
-def _run(writer, trigger: str, spark: SparkSession | None = None, state_partitions: int | None = None) -> None:
+def start_query(writer, trigger: str, spark: SparkSession | None = None, state_partitions: int | None = None,
+                settings: dict[str, str] | None = None) -> None:
     """Start the query; ``state_partitions`` sets how many partitions its state is split into. That number is
-    fixed in the checkpoint when the query first starts; the session's own setting is restored afterwards
+    fixed in the checkpoint when the query first starts; the session's own settings are restored afterwards
     (a query copies the session settings when it starts)."""
     if trigger == "availableNow":
         writer = writer.trigger(availableNow=True)
@@ -50,15 +51,20 @@ def _run(writer, trigger: str, spark: SparkSession | None = None, state_partitio
         writer = writer.trigger(once=True)
     else:
         writer = writer.trigger(processingTime=trigger)
-    previous = None
-    if spark is not None and state_partitions:
-        previous = spark.conf.get("spark.sql.shuffle.partitions")
-        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    wanted = dict(settings or {})
+    if state_partitions:
+        wanted["spark.sql.shuffle.partitions"] = str(state_partitions)
+    previous = {key: spark.conf.get(key, None) for key in wanted}
     try:
+        for key, value in wanted.items():
+            spark.conf.set(key, value)
         query = writer.start()
     finally:
-        if previous is not None:
-            spark.conf.set("spark.sql.shuffle.partitions", previous)
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
     if trigger in ("availableNow", "once"):
         query.awaitTermination()
 
@@ -86,7 +92,7 @@ def start_ingest_trips(spark: SparkSession, landing: str, lake_root: str, checkp
                        pattern: str | None = None, trigger: str = "availableNow") -> None:
     """Clean yellow files as they land and append them to the lake, partitioned by batch month."""
     rows = ingest_trips(landing_stream(spark, landing, YELLOW_LANDED, pattern))
-    _run(rows.writeStream.format("parquet").option("checkpointLocation", checkpoint)
+    start_query(rows.writeStream.format("parquet").option("checkpointLocation", checkpoint)
              .option("compression", "gzip").partitionBy("batch_month").outputMode("append")
              .option("path", lake_root), trigger)
 
@@ -120,7 +126,7 @@ def start_daily_revenue(spark: SparkSession, yellow_landing: str, green_landing:
                         trigger: str = "availableNow", state_partitions: int | None = None) -> None:
     agg = daily_revenue(landing_stream(spark, yellow_landing, YELLOW_LANDED, yellow_pattern),
                         landing_stream(spark, green_landing, GREEN_LANDED, green_pattern))
-    _run(agg.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
+    start_query(agg.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
             .foreachBatch(_overwrite_table(out_path)), trigger, spark, state_partitions)
 
 
@@ -147,7 +153,7 @@ def start_hourly_zone_pickups(spark: SparkSession, landing: str, out_path: str,
                               state_partitions: int | None = None) -> None:
     """Keep every hourly window up to date, late rows included (complete output, rewritten each batch)."""
     agg = hourly_zone_pickups(landing_stream(spark, landing, HVFHV_LANDED, pattern))
-    _run(agg.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
+    start_query(agg.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
             .foreachBatch(_overwrite_table(out_path)), trigger, spark, state_partitions)
 
 
@@ -206,10 +212,10 @@ def start_late_trip_windows(spark: SparkSession, landing: str, out_path: str, ch
                             trigger: str = "availableNow", state_partitions: int | None = None) -> None:
     """Write final windows to ``out_path`` and trips dated after their batch month to ``{out_path}_misdated``."""
     stream = landing_stream(spark, landing, HVFHV_LANDED, pattern)
-    _run(misdated_trips(stream).writeStream.outputMode("append").format("parquet")
+    start_query(misdated_trips(stream).writeStream.outputMode("append").format("parquet")
              .option("checkpointLocation", f"{checkpoint}_misdated").option("path", f"{out_path}_misdated"), trigger)
     agg = late_trip_windows(stream, lateness)
-    _run(agg.writeStream.outputMode("append").format("parquet").option("checkpointLocation", checkpoint)
+    start_query(agg.writeStream.outputMode("append").format("parquet").option("checkpointLocation", checkpoint)
             .option("path", out_path), trigger, spark, state_partitions)
 
 
@@ -254,7 +260,7 @@ def start_dedupe_trips(spark: SparkSession, landing: str, lake_root: str, checkp
                        pattern: str | None = None, trigger: str = "availableNow",
                        state_partitions: int | None = None) -> None:
     rows = dedupe_stream(landing_stream(spark, landing, HVFHV_LANDED, pattern))
-    _run(rows.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+    start_query(rows.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
              .option("path", lake_root), trigger, spark, state_partitions)
 
 
