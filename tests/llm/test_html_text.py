@@ -1,8 +1,10 @@
 """Main text of pages built by the test, with and without an element that marks the article."""
 
+import time
+
 import pytest
 
-from tripkit.llm.html_text import extract_main_text, fit_tag_weights, main_text
+from tripkit.llm.html_text import extract_main_text, fit_tag_weights, main_text, tokens
 
 ARTICLE = "<h1>Title &amp; more</h1><p>First <b>bold</b>text,<br>next\n line.<p>One.</p><ul><li>item a</li><li>item&nbsp;b</li></ul><div class='ad'>Buy now, buy more</div><p>End.</p>"
 TEXT = "Title & more\nFirst boldtext, next line.\nOne.\nitem a\nitem b\nEnd."
@@ -52,6 +54,32 @@ def test_menus_with_unknown_names_are_left_out():
     assert main_text(f'<div class="qx1"><ul>{menu}</ul></div>', {}) == ""
 
 
+@pytest.mark.parametrize("weights", [{}, {"<a": -3.0, "<li": -3.0, "<ul": -3.0, "<td": -3.0}])
+def test_links_lists_and_tables_in_an_article_stay(weights):
+    story = "".join(f"<p>{p}</p>" for p in PARAGRAPHS)
+    menu = "<ul>" + "<li><a href=/>Home</a></li>" * 5 + "</ul>"
+    page = (f'{menu}<div><h1><a href="/x">A linked headline</a></h1>{story}<table><tr><th>Length<td>30 m</tr><tr><th>Width</th><td>4 m</td></tr></table>'
+            f'<ul><li>Salt</li><li>Oil</li></ul><p>See <a href="/r">the long report that everybody in town has read by now</a> and also the story before it, which ran last week.</p></div>{menu}')
+    assert main_text(page, weights).split("\n") == ["A linked headline", *PARAGRAPHS, "Length 30 m", "Width 4 m", "Salt", "Oil",
+                                                    "See the long report that everybody in town has read by now and also the story before it, which ran last week."]
+
+
+@pytest.mark.parametrize("page, expected", [
+    ('<p title="5" tall">Text here</p>', "Text here"), ('<p data-x="<b>no</b>" lang=en>Text > here</p>', "Text > here"), ("<p title='it>Text here</p><p>More", "Text here\nMore"),
+    ("<p>Text here <a href='x", "Text here"), ("<p>1 < 2 text", "1 < 2 text"), ("<p>Text<!-- <p>no</p>", "Text"), ("<p>Text<! no", "Text"),
+])
+def test_broken_markup_stays_out(page, expected):
+    assert main_text(page, {}) == expected
+
+
+@pytest.mark.parametrize("part", ["<a '", '<a x="', "<a x='>\" ", '<a x=">" ', "<!", "<", "</", "<script ", "<a>", "&", "<p>a <b", "<!--"])
+def test_time_grows_with_the_page(part):
+    page, start = part * ((1 << 20) // len(part)), time.process_time()
+    for _ in tokens(page):
+        pass
+    assert time.process_time() - start < 3
+
+
 def test_learned_odds_move_the_region():
     page = f'<div class="qx1"><span>Tuesday</span> <span>Mild</span></div><div class="qx2"><p>{PARAGRAPHS[0]}</p></div>'
     assert main_text(page, {"<span": -3.0, "div.qx1": -0.5}) == PARAGRAPHS[0]

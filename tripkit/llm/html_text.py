@@ -1,7 +1,7 @@
 """Extract a page's main text: the contiguous region of its tokens with the highest score.
 
-Words score positive; tags and the words of links score negative, so a list of links scores below zero under any class
-name. How strongly a tag or an element speaks against main text is learned from labelled pages: those that mark their
+Words score positive; tags and blocks that are mostly links score negative, so a list of links scores below zero under
+any class name. How strongly a tag or an element speaks against main text is learned from labelled pages: those that mark their
 article with an element of its own. One linear scan then finds the best contiguous region; boilerplate inside it is
 left out. Lists of well-known names only stand in for evidence, and no name outweighs most of a page's words.
 """
@@ -21,14 +21,27 @@ from pyspark.sql import functions as F
 
 from tripkit.llm.staging import text_slices
 
-TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(script|style|template|noscript|textarea|svg|iframe)\b(?:[^>"']|"[^"]*"|'[^']*')*>.*?(?:</\1\s*>|\Z)"""
-                   r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|([^<]+|<)""", re.S | re.I)
+QUOTED = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""  # a sign in a quoted value doesn't end the tag
+
+
+def _tokens(attributes: str) -> re.Pattern:
+    """Comments, elements without text, tags, and text, for tags with such attributes."""
+    return re.compile(rf"""<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|<(script|style|template|noscript|textarea|svg|iframe)\b{attributes}>.*?(?:</\1\s*>|\Z)"""
+                      rf"""|<(/?)([a-zA-Z][^\s/>]*+)({attributes})>|([^<]+|<)""", re.S | re.I)
+
+
+TOKEN, BROKEN = _tokens(QUOTED), _tokens("[^>]*+")
+TAG_START = re.compile("</?[a-zA-Z]")
+CLOSED = re.compile(r"""(?:^|["'\s])/$""")  # a slash after a bare value belongs to the value
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup td th time tt u var wbr br img".split())
 LABEL = frozenset(("article", "main"))
 HEAD = frozenset("title base link meta".split())
+CELLS = frozenset(("td", "th"))
+ARRANGED = frozenset("a li ul ol dl dt dd table tr td th".split())  # speak against main text only where they hold links
+TITLES = frozenset(("h1", "h2"))  # are text even if they are links
 NEVER = frozenset(("head", "select"))  # hold no main text, however many words they have
 # Elements that rarely hold main text, and whole class, id or role names that say the same.
 BOILERPLATE = frozenset("head nav footer aside form button select dialog menu object video audio canvas".split())
@@ -39,7 +52,7 @@ BOILERPLATE_NAMES = DISCUSSION | frozenset(
     "share-buttons sharing sidebar site-footer site-header site-nav social social-links social-share sponsored subscribe toolbar widget".split())
 PRIOR = 20.0  # words or tags of evidence that the lists and scores here count for
 TAG_SCORES = {"a": -1.0, "li": -1.0, "ul": -0.5, "td": -0.5, "div": -0.3, "span": -0.2}  # until learned; others -0.1
-LINKED = -0.5  # a word inside a link
+LINKED = -0.5  # a word in a block that is mostly links
 
 
 @dataclass
@@ -54,6 +67,23 @@ class Piece:
     labelled: bool
 
 
+def tokens(page: str) -> Iterator[re.Match]:
+    """The tokens of a page, in time that grows with its length.
+
+    A tag ends at the next ``>`` outside a quoted value. Where one never ends, quotes are taken for broken from there on,
+    and a last tag without any ``>`` is left out with what follows.
+    """
+    for m in TOKEN.finditer(page):
+        if m[5] == "<" and TAG_START.match(page, m.start()):
+            last = page.rfind(">") + 1
+            if last > m.start():
+                yield from BROKEN.finditer(page, m.start(), last)
+                rest = TAG_START.search(page, last)
+                yield from TOKEN.finditer(page, last, rest.start() if rest else len(page))
+            return
+        yield m
+
+
 def _mark(name: str, attributes: str) -> str:
     """What stands for an element in the weights: its name with its class, id and role words.
 
@@ -71,7 +101,7 @@ def pieces(page: str | None) -> Iterator[Piece]:
     open_tags: list[tuple[str, str]] = []
     opened: list[str] = []
     breaks = True
-    for m in TOKEN.finditer(page or ""):
+    for m in tokens(page or ""):
         raw, closing, name, attributes, text = m.groups()
         if text is not None:
             words = html.unescape(text).split()
@@ -83,14 +113,14 @@ def pieces(page: str | None) -> Iterator[Piece]:
         elif name:
             name = name.lower()
             breaks |= name not in INLINE
-            if name == "br":
+            if name == "br" or name in CELLS and not closing:
                 yield Piece(" ", 0, (), (), breaks, False)
                 breaks = False
-            elif closing:
+            if closing:
                 at = next((k for k in range(len(open_tags) - 1, -1, -1) if open_tags[k][0] == name), None)
                 if at is not None:
                     del open_tags[at:]
-            elif name not in VOID and not attributes.endswith("/") and (name != "a" or "href" in attributes.lower()):
+            elif name not in VOID and not CLOSED.search(attributes) and (name != "a" or "href" in attributes.lower()):
                 if name in ("p", "a") and open_tags and open_tags[-1][0] == name:
                     open_tags.pop()
                 elif open_tags and open_tags[-1][0] == "head" and name not in HEAD:
@@ -172,6 +202,19 @@ def fit_tag_weights(pages: DataFrame, sample: int = 2000) -> dict[str, float]:
     return weights
 
 
+def _link_lists(found: list[Piece]) -> list[bool]:
+    """For each piece, whether it lies in a block that is mostly links; links in running text and in titles are text."""
+    out, start = [], 0
+    for k in range(1, len(found) + 1):
+        if k == len(found) or found[k].breaks:
+            block = found[start:k]
+            linked = sum(p.words for p in block if any(m.split(".")[0] == "a" for m in p.path))
+            title = any(m.split(".")[0] in TITLES for p in block for m in p.path)
+            out += [not title and 2 * linked > sum(p.words for p in block)] * len(block)
+            start = k
+    return out
+
+
 def main_text(page: str | None, weights: dict[str, float]) -> str:
     """The best region's text: one line for each block, white space inside a block turned into one space."""
     found = list(pieces(page))
@@ -190,14 +233,14 @@ def main_text(page: str | None, weights: dict[str, float]) -> str:
         return cache[mark]
 
     best, best_span, total, start, kept = 0.0, (0, 0), 0.0, 0, []
-    for k, p in enumerate(found):
+    for k, (p, links) in enumerate(zip(found, _link_lists(found))):
         odds = min((scores(m)[0] for m in p.path), default=0.0)
         kept.append(odds >= -1)
         if total <= 0:
             total, start = 0.0, k
         if kept[-1]:
-            total += sum(scores(m)[1] for m in p.opened)
-            word = LINKED if any(m == "a" or m.startswith("a.") for m in p.path) else 1 + odds
+            total += sum(scores(m)[1] for m in p.opened if links or m.split(".")[0] not in ARRANGED)
+            word = LINKED if links else 1 + odds
         else:
             word = 0.02 * odds  # left out anyway, so it hardly parts the text around it
         total += word * p.words
