@@ -2,6 +2,7 @@
 
 import base64
 import json
+import time
 
 import pytest
 
@@ -41,6 +42,45 @@ def test_spans(text, expected):
     assert find_secrets(text) == expected
 
 
+ENCRYPTED = der(0x30, der(0x30, der(6, bytes.fromhex("2a864886f70d01050d")), der(0x30)), der(4, bytes(96)))
+LONG = base64.b64encode(b"the nightly job logs in with password=hunter2222 and then copies all of the tables").decode()
+
+
+def block(label, *lines):
+    return "\n".join([f"-----BEGIN {label}-----", *lines, f"-----END {label}-----"])
+
+
+@pytest.mark.parametrize("text, kind", [
+    (block("ENCRYPTED PRIVATE KEY", base64.encodebytes(ENCRYPTED).decode().strip()), "key"),
+    (block("RSA PRIVATE KEY", "Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,00FF", "", base64.encodebytes(bytes(range(64))).decode().strip()), "key"),
+    (json.dumps(block("RSA PRIVATE KEY", "Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,00FF", "", base64.encodebytes(bytes(range(64))).decode().strip()))[1:-1], "key"),
+    (block("RSA PRIVATE KEY", "Comment: made up", "", base64.encodebytes(KEY).decode().strip()), "key"),
+    (base64.encodebytes(KEY).decode().strip(), "key"), (LONG[:60] + "\n" + LONG[60:], "encoded"), (base64.b64encode(ENCRYPTED).decode(), "key"),
+])
+def test_whole_keys_and_wrapped_lines(text, kind):
+    assert find_secrets(f"see {text} there") == [(kind, 4, 4 + len(text))]
+
+
+@pytest.mark.parametrize("before", ["/", "_", "-", "cfg/", "a/b/cd-", "-----"])
+def test_encoded_text_after_a_separator(before):
+    for data, kind in ((b"password=hunter2 for all", "encoded"), (KEY, "key")):
+        text = base64.b64encode(data).decode()
+        (found, start, end), = find_secrets(f"x {before}{text}")
+        assert found == kind and start <= 2 + len(before) and end == 2 + len(before) + len(text)
+
+
+def test_blocks_without_a_key():
+    for lines in (["Proc-Type: 4,ENCRYPTED"], ["nothing"], [base64.b64encode(KEY[:-1]).decode()]):
+        assert find_secrets(block("RSA PRIVATE KEY", *lines)) == []
+
+
+def test_long_runs_take_linear_time():
+    for text in ("ab+/" * 250_000, "MII/" * 250_000, "-----BEGIN PRIVATE KEY-----" * 40_000, ("A" * 64 + "\n") * 15_000):
+        start = time.process_time()
+        find_secrets(text)
+        assert time.process_time() - start < 5
+
+
 def test_key_blocks_and_redaction(spark):
     block = "-----BEGIN PRIVATE KEY-----\n" + base64.encodebytes(KEY).decode() + "-----END PRIVATE KEY-----"
     assert find_secrets(f"a {block} b") == [("key", 2, 2 + len(block))]

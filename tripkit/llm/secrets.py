@@ -24,12 +24,17 @@ from tripkit.llm.staging import text_slices
 ASSIGN = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
-PEM = re.compile(r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY-----((?:[A-Za-z0-9+/=\s]|\\+[nr/])+)-----END [A-Z0-9 ]*PRIVATE KEY-----")
-ESCAPES = re.compile(r"\\+(?:[nr]|(?=/))")  # line breaks and slashes as JSON strings write them
+PEM = re.compile(r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY-----((?:[^-]|-(?!----))++)-----END [A-Z0-9 ]*PRIVATE KEY-----")
+BREAKS = re.compile(r"\\+[nr]")  # line breaks and slashes as JSON strings write them
+SLASHES = re.compile(r"\\+(?=/)")
+HEADER = re.compile(r"[A-Za-z-]+: .*|[ \t]+\S.*")  # a line of a key's header, or one that goes on with it
 SIGNED = re.compile(r"(?<![\w.-])(eyJ[A-Za-z0-9_-]{5,})\.([A-Za-z0-9_-]+)\.[A-Za-z0-9_-]*")
-ENCODED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")  # 16 encode the shortest named secret, token=abcdef
+ENCODED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+={0,2}")  # 16 encode the shortest named secret, token=abcdef
+WRAPPED = re.compile(r"(?<![A-Za-z0-9+/_-])(?:[A-Za-z0-9+/_-]{40,}+\r?\n)++[A-Za-z0-9+/_-]*+={0,2}")
+PRINTED = re.compile(rb"[^\x00-\x08\x0b\x0c\x0e-\x1f\x7f]*")
 KINDS = ("assign", "access", "hex", "key", "signed", "encoded")
 OPENSSH = b"openssh-key-v1\0"
+PASSWORD_BASED = (bytes.fromhex("060b2a864886f70d010c"), bytes.fromhex("06092a864886f70d0105"), bytes.fromhex("060a2a864886f70d010c"))  # ciphers of encrypted keys
 
 
 def _base64(text: str) -> bytes:
@@ -60,8 +65,18 @@ def _elements(data: bytes) -> list[tuple[int, bytes]] | None:
     return out
 
 
+def _fills(data: bytes, at: int) -> bool:
+    """Whether a sequence that begins at ``at`` ends with the data, by its length alone."""
+    if data[at:at + 1] != b"\x30" or at + 2 > len(data):
+        return False
+    size, at = data[at + 1], at + 2
+    width = size & 0x7F if size >= 0x80 else 0
+    return at + width + (int.from_bytes(data[at:at + width], "big") if width else size) == len(data)
+
+
 def is_private_key(data: bytes) -> bool:
-    """Whether the bytes are one private key: a sequence that starts with a version number, or an OpenSSH key."""
+    """Whether the bytes are one private key: a sequence that starts with a version number or, if it is encrypted, with
+    a password-based cipher; or an OpenSSH key."""
     if data.startswith(OPENSSH):
         at = len(OPENSSH)
         for _ in range(3):  # cipher, key derivation and its options
@@ -71,6 +86,8 @@ def is_private_key(data: bytes) -> bool:
     if not outer or len(outer) != 1:
         return False
     inner = _elements(outer[0][1])
+    if inner and [tag for tag, _ in inner] == [0x30, 4]:
+        return inner[0][1].startswith(PASSWORD_BASED) and _elements(inner[0][1]) is not None
     return bool(inner) and len(inner) >= 2 and inner[0][0] == 2 and inner[0][1] in (b"\0", b"\1") and all(
         tag != 0x30 or _elements(content) is not None for tag, content in inner)
 
@@ -90,12 +107,41 @@ def _named(text: str) -> Iterator[tuple[str, int, int]]:
         yield from (("access", *m.span()) for m in ACCESS.finditer(text))
 
 
-def _encoded_kind(run: str) -> str | None:
-    for data in (_base64(run), bytes.fromhex(run) if len(run) % 2 == 0 and re.fullmatch("[0-9a-fA-F]+", run) else b""):
+def _is_key_block(body: str) -> bool:
+    """Whether the text between the lines of a key block is a key. One encrypted as its header says shows no structure."""
+    lines = SLASHES.sub("", BREAKS.sub("\n", body)).strip().splitlines()
+    size = next((k for k, line in enumerate(lines) if not HEADER.fullmatch(line)), len(lines))
+    data = _base64("".join(lines[size:]))
+    return is_private_key(data) or bool(data) and "ENCRYPTED" in "".join(lines[:size]) and len(data) % 8 == 0
+
+
+def _encoded(run: str) -> tuple[str, int] | None:
+    """(kind, start) of a secret in a stretch of base64 or hex characters.
+
+    What is encoded may begin after any separator, as in a path. Those a multiple of four characters apart are decoded
+    together, so the whole takes four passes at most.
+    """
+    if len(run) % 2 == 0 and re.fullmatch("[0-9a-fA-F]+", run):
+        data = bytes.fromhex(run)
         if is_private_key(data):
-            return "key"
+            return "key", 0
         if any(True for _ in _named(data.decode("utf-8", "replace"))):
-            return "encoded"
+            return "encoded", 0
+    starts = [0, *(m.end() for m in re.finditer("[+/_-]", run))]
+    for shift in range(4):
+        own = [s for s in starts if s % 4 == shift and len(run) - s >= 16]
+        if not own:
+            continue
+        bare = run[own[0]:].rstrip("=")
+        data = _base64(bare[:-1] if len(bare) % 4 == 1 else bare)
+        at = [(s, (s - own[0]) // 4 * 3) for s in own]
+        for start, place in at:
+            if (_fills(data, place) or data.startswith(OPENSSH, place)) and is_private_key(data[place:]):
+                return "key", start
+        named = next(iter(_named(data.decode("latin-1"))), None)
+        if named:
+            before = [(s, p) for s, p in at if p <= named[1]]
+            return "encoded", next((s for s, p in before[-8:] if PRINTED.fullmatch(data, p, named[1])), before[-1][0])
     return None
 
 
@@ -107,16 +153,23 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     text = text or ""
     found = [*_named(text), *(("hex", *m.span()) for m in HEX.finditer(text))]
     if "PRIVATE KEY-----" in text:
-        found += [("key", *m.span()) for m in PEM.finditer(text) if is_private_key(_base64(ESCAPES.sub("", m[1])))]
+        found += [("key", *m.span()) for m in PEM.finditer(text) if _is_key_block(m[1])]
     if "eyJ" in text:
         found += [("signed", *m.span()) for m in SIGNED.finditer(text) if _is_signed_token(m[1], m[2])]
     blocks = [(a, b) for kind, a, b in found if kind in ("key", "signed")]
-    for m in ENCODED.finditer(text):
-        run = m[0]
-        if run[1:].islower() and run.isalpha() or any(a <= m.start() < b for a, b in blocks):
-            continue  # a long word, or part of what is already confirmed
-        if kind := _encoded_kind(run):
-            found.append((kind, *m.span()))
+    for pattern in (WRAPPED, ENCODED):
+        for m in pattern.finditer(text):
+            run = m[0].rstrip()
+            if pattern is ENCODED and run[1:].islower() and run.isalpha() or any(a <= m.start() < b for a, b in blocks):
+                continue  # a long word, or part of what is already confirmed
+            lines = run.split()
+            if len(lines) == 1 and pattern is WRAPPED or len({*map(len, lines[:-1])}) > 1 or len(lines[-1]) > len(lines[0]):
+                continue  # not one text wrapped at a fixed width
+            if kind := _encoded("".join(lines)):
+                start = m.start() if pattern is WRAPPED else m.start() + kind[1]
+                found.append((kind[0], start, m.start() + len(run)))
+                if pattern is WRAPPED:
+                    blocks.append(found[-1][1:])
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
