@@ -6,7 +6,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from tripkit.llm.quality_rules import POLICIES, RULES, ablations, keep_good, ledger, mask, passes
+from tripkit.llm.quality_rules import POLICIES, RULES, ablations, decisive_rule, keep_good, ledger, mask, passes, run_quality_rules
 
 WORD = re.compile("[^\x20\x09-\x0D]+")
 
@@ -35,6 +35,26 @@ def test_measurements_equal_plain_version(spark):
     assert good.columns == df.columns and {r.doc_id for r in good.collect()} == kept
 
 
+def test_policies_are_answered_from_the_stored_ledger(spark, sf0001):
+    found = run_quality_rules(spark, sf0001)
+    assert "text" not in found.columns and found.count() == spark.read.parquet(f"{sf0001}/documents.parquet").count()
+    rows = found.collect()
+    for r in rows:
+        failed = [name for k, name in enumerate(RULES) if r.failures >> k & 1]
+        assert r.kept == (not set(failed) & set(POLICIES["standard"])) and r.kept_strictly == (not failed)
+    alone = {r.rule: r.failed_alone for r in ablations(found, "standard").collect()}
+    assert alone == {name: sum(r.decisive_rule == name for r in rows) for name in POLICIES["standard"]}
+    assert spark.range(1).select(decisive_rule(F.lit(3), "standard")).first()[0] is None
+
+
+def test_further_rules(spark):
+    texts = {"long_words": "x" * 40 + " " + "y" * 40, "short_words": "a b c", "numbers": "12345 a678", "cut_off_lines": "read on...\nmore \u2026 \nend", "list_lines": "- a\n * b\n\u2022 c", None: "plain words here"}
+    rows = ledger(spark.createDataFrame(list(texts.items()), "doc_id string, text string")).collect()
+    more = list(RULES)[5:]
+    assert {r.doc_id: [n for k, n in enumerate(RULES) if r.failures >> k & 1 and n in more and n != "short_words" or n == r.doc_id] for r in rows} == {
+        name: [name] if name else [] for name in texts}
+
+
 def test_ablations_count_what_each_rule_adds(spark):
     rows = [(k, k % 32) for k in range(100)]
     found = {r.rule: (r.failed, r.failed_alone) for r in ablations(spark.createDataFrame(rows, "doc_id long, failures int"), "standard").collect()}

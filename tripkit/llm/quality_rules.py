@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripkit.llm.staging import staged
 from tripkit.llm.text import let, run_hashes, words
 
 REPEAT_WINDOW = 8
@@ -23,12 +24,18 @@ RULES: dict[str, Callable[[Column], Column]] = {
     "symbols": lambda m: 100 * m["n_symbols"] > 35 * m["n_words"],
     "repeated_lines": lambda m: 2 * m["n_dup_lines"] > m["n_lines"],
     "shouting": lambda m: 2 * m["n_exclamations"] > m["n_words"],
+    "long_words": lambda m: m["word_chars"] > 15 * m["n_words"],
+    "short_words": lambda m: m["word_chars"] < 2 * m["n_words"],
+    "numbers": lambda m: 2 * m["n_digits"] > m["word_chars"],
+    "cut_off_lines": lambda m: 10 * m["n_cut_lines"] > 3 * m["n_lines"],
+    "list_lines": lambda m: 10 * m["n_list_lines"] > 9 * m["n_lines"],
 }
 
 # Policy versions: the rules whose failure rejects a document.
 POLICIES: dict[str, tuple[str, ...]] = {
     "basic": ("few_words", "repeated_words"),
     "standard": ("few_words", "repeated_words", "symbols", "repeated_lines", "shouting"),
+    "strict": tuple(RULES),
 }
 
 
@@ -52,12 +59,15 @@ def measurements(text: Column) -> Column:
                         repeated.alias("n_repeat_words"))
 
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    of_lines = let(lines, lambda x: F.struct(F.size(x).cast("long").alias("n_lines"), (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines")))
+    of_lines = let(lines, lambda x: F.struct(F.size(x).cast("long").alias("n_lines"), (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
+                                                F.size(F.filter(x, lambda line: line.rlike(r"(?:\.\.\.|\u2026)\s*\z"))).cast("long").alias("n_cut_lines"),
+                                                F.size(F.filter(x, lambda line: line.rlike(r"\A\s*[-*\u2022]\s"))).cast("long").alias("n_list_lines")))
     return let(F.struct(let(words(text), of_words).alias("w"), of_lines.alias("l")), lambda m: F.struct(
         m["w"]["n_words"].alias("n_words"), m["w"]["word_chars"].alias("word_chars"),
         F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
         m["l"]["n_dup_lines"].alias("n_dup_lines"), m["w"]["n_repeat_words"].alias("n_repeat_words"),
-        m["l"]["n_lines"].alias("n_lines"), F.regexp_count(text, F.lit("!")).cast("long").alias("n_exclamations")))
+        m["l"]["n_lines"].alias("n_lines"), F.regexp_count(text, F.lit("!")).cast("long").alias("n_exclamations"),
+        F.regexp_count(text, F.lit("[0-9]")).cast("long").alias("n_digits"), m["l"]["n_cut_lines"].alias("n_cut_lines"), m["l"]["n_list_lines"].alias("n_list_lines")))
 
 
 def _failures(m: Column) -> Column:
@@ -86,6 +96,12 @@ def passes(failures: Column, policy: str) -> Column:
     return failures.bitwiseAND(F.lit(mask(policy))) == 0
 
 
+def decisive_rule(failures: Column, policy: str) -> Column:
+    """The rule without which a policy would keep a document that it rejects; NULL if there is none or more than one."""
+    failed, names = failures.bitwiseAND(F.lit(mask(policy))), list(RULES)
+    return reduce(lambda found, name: found.when(failed == 1 << names.index(name), name), POLICIES[policy], F.when(F.lit(False), ""))
+
+
 def ablations(entries: DataFrame, policy: str) -> DataFrame:
     """For each rule of a policy: documents that fail it, and those that no other rule of the policy rejects.
 
@@ -106,7 +122,12 @@ def keep_good(docs: DataFrame, policy: str = "standard") -> DataFrame:
 
 
 def run_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
-    """Measurements and verdicts of the landed documents under the standard policy."""
-    entries = ledger(spark.read.parquet(f"{folder}/documents.parquet"))
+    """Measurements and verdicts of the landed documents.
+
+    The ledger is stored once; the verdicts of every policy, and what each rule alone decides, are read from it.
+    """
+    entries = staged(ledger(spark.read.parquet(f"{folder}/documents.parquet")), "quality-ledger")
+    failures = F.col("failures")
     return entries.select("doc_id", "m.n_words", "m.word_chars", "m.n_symbols", "m.n_dup_lines", "m.n_repeat_words",
-                          (~passes(F.col("failures"), "basic")).alias("base_failed"), passes(F.col("failures"), "standard").alias("kept"))
+                          (~passes(failures, "basic")).alias("base_failed"), passes(failures, "standard").alias("kept"), "failures",
+                          passes(failures, "strict").alias("kept_strictly"), decisive_rule(failures, "standard").alias("decisive_rule"))
