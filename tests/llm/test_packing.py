@@ -6,9 +6,11 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
-from tripkit.llm.packing import Index, fill_windows, pack_documents
+from tripkit.llm import lexical_index
+from tripkit.llm.packing import Index, fill_windows, pack_documents, seed_windows
 
 
 def test_every_id_lies_in_one_piece_without_padding(spark):
@@ -54,3 +56,41 @@ def test_scores_equal_the_formula_and_neighbours_come_first():
     assert all(sum(b - a for _, a, b in w) == 64 for w in windows[:-1])
     mixed = sum(len({d % 2 for d, _, _ in w}) > 1 for w in windows)
     assert mixed <= 2
+
+
+def remainders(spark, n, seed):
+    rnd = np.random.default_rng(seed)
+    words = np.minimum(rnd.zipf(1.3, (n, 60)), 3000) + (np.arange(n) % 7)[:, None] * 5  # seven kinds of texts, some words in all
+    rows = [(k, k, int(size), own[:size].astype("<u4").tobytes()) for k, (own, size) in enumerate(zip(words, rnd.integers(1, 60, n)))]
+    return spark.createDataFrame(rows, "row long, doc_id long, length long, ids binary").repartition(5), {r[0]: np.frombuffer(r[3], "<u4") for r in rows}
+
+
+@pytest.mark.parametrize("n", [700, 3000])
+def test_whole_corpus_search_finds_the_best_neighbours(spark, n):
+    table, texts = remainders(spark, n, n)
+    full, found = Index([texts[k] for k in range(n)]), {}
+    for r in lexical_index.nearest(table, table.where("row % 100 = 0"), best=10).collect():
+        found.setdefault(r.query, {})[r.row] = r.score
+    assert sorted(found) == list(range(0, n, 100))
+    recall = []
+    for query, near in found.items():
+        scores = full.scores(texts[query])
+        assert all(abs(scores[row] - score) < 1e-6 for row, score in near.items())
+        recall.append(sum(score >= np.sort(scores)[-10] - 1e-9 for score in near.values()) / 10)
+    assert np.mean(recall) >= 0.999
+
+
+def test_seed_windows_are_full_and_use_each_text_once(spark):
+    table, texts = remainders(spark, 2000, 4)
+    rows = seed_windows(table, 128).collect()
+    assert len({r.row for r in rows}) == len(rows)
+    own = defaultdict(list)
+    for r in rows:
+        own[r.seed].append((r.offset_in, r.taken, r.row))
+    assert len(own) > 10
+    for seed, window in own.items():
+        at = 0
+        for offset, taken, row in sorted(window):
+            assert offset == at and taken <= len(texts[row])
+            at += taken
+        assert at == 128 and min(window)[2] == seed

@@ -1,9 +1,10 @@
 """Pack documents into fixed-length training sequences next to documents with similar words.
 
-Every full window of a long document is a sequence of its own. What is left over goes to shards of lexically close
-remainders. Each shard has an inverted BM25 index of its own: a seed document asks it for unused neighbours, and they
-fill the seed's window in order of score, the last one cut to fit. The ids that remain at a shard's end are cut into
-sequences whose lengths are powers of two, which need no padding.
+Every full window of a long document is a sequence of its own. What is left over is packed by lexical retrieval, in two
+rounds. First one remainder in a hundred is a seed: an inverted BM25 index over all remainders returns its neighbours,
+each neighbour goes to the seed it is closest to, and they fill the seed's window in order of score, the last one cut to
+fit. Then everything unused goes to slices of close remainders, each with an index of its own, in which every one left
+is a seed. The ids that remain at the end are cut into sequences whose lengths are powers of two, which need no padding.
 """
 
 from __future__ import annotations
@@ -15,15 +16,16 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tripkit.llm.lexical_index import B, K1, nearest, ranges
 from tripkit.llm.staging import staged, text_slices
 from tripkit.llm.tokens import encoder
 from tripkit.llm.wordhash import mix, window_hashes
 
-K1, B = 1.2, 0.75
-SHARD = 1024  # remainders in one index
+SHARD = 1024  # remainders in one slice
+SEEDS = 100  # documents whose id this divides are seeds for the whole corpus
 PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, ids binary"
 COLUMNS = [c.split()[0] for c in PIECE.split(", ")]
 
@@ -73,7 +75,7 @@ class Index:
         """The BM25 score of every text for the ids of ``text``."""
         at = np.searchsorted(self.terms, np.unique(text))
         n = self.df[at]
-        places = np.repeat(self.first[at] - (np.cumsum(n) - n), n) + np.arange(int(n.sum()))
+        places = ranges(self.first[at], n)
         return np.bincount(self.docs[places], self.weights[places], self.size).astype(float)
 
 
@@ -160,6 +162,23 @@ def _frame(rows: list[tuple]) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=COLUMNS).astype({"doc_id": "Int64"})
 
 
+def seed_windows(rest: DataFrame, length: int) -> DataFrame:
+    """(row, seed, offset_in, taken): the remainders that fill a seed's window, and how many of their first ids it takes.
+
+    ``rest`` holds row, doc_id, length and ids. A remainder is used once, by the seed it scores highest for. Windows that
+    the unused neighbours can't fill are given up, so their remainders stay free.
+    """
+    seeds = rest.where(F.col("doc_id") % SEEDS == 0)
+    others = rest.where(~F.coalesce(F.col("doc_id") % SEEDS == 0, F.lit(False)))
+    closest = Window.partitionBy("row").orderBy(F.desc("score"), "query")
+    used = nearest(others, seeds).withColumn("choice", F.row_number().over(closest)).where("choice = 1").select("row", F.col("query").alias("seed"), "score")
+    sizes = rest.select("row", F.col("length").alias("size"))
+    members = used.join(sizes, "row").unionByName(seeds.select("row", F.col("row").alias("seed"), F.lit(float("inf")).alias("score"), F.col("length").alias("size")))
+    window = Window.partitionBy("seed")
+    placed = members.withColumn("offset", F.sum("size").over(window.orderBy(F.desc("score"), "row")) - F.col("size")).withColumn("total", F.sum("size").over(window))
+    return placed.where((F.col("total") >= length) & (F.col("offset") < length)).select("row", "seed", F.col("offset").alias("offset_in"), F.least("size", length - F.col("offset")).cast("int").alias("taken"))
+
+
 def pack_documents(docs: DataFrame, tokenizer: str, length: int = 1024, end: int = 0, keep_ids: bool = True) -> DataFrame:
     """Pieces of documents in sequences of ``length`` ids; each id of each text lies in exactly one piece.
 
@@ -168,14 +187,22 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = 1024, end: int
     ``end``; a null or empty text is that id alone. Rows are packed one by one, so repeated rows and missing ids keep
     their pieces; other columns are ignored; an empty table gives no pieces. ``length`` is a power of two.
 
-    Remainders are ordered by the smallest hash of their neighbouring id pairs, which close texts tend to share, and
-    dealt in that order, so copies lie together but no task has more than its share of them.
+    In the second round, remainders are ordered by the smallest hash of their neighbouring id pairs, which close texts
+    tend to share, and dealt in that order, so copies lie together but no task has more than its share of them.
     """
     pieces = staged(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInPandas(
-        _windows(tokenizer, length, end, keep_ids), PIECE + ", near long"), "packing")
-    rest = pieces.where("near is not null").repartitionByRange("near", "doc_id", "start").sortWithinPartitions("near", "doc_id", "start")
-    packed = rest.select("doc_id", "start", "doc_tokens", "ids").mapInPandas(_pack(length, keep_ids), PIECE)
-    return pieces.where("near is null").drop("near").unionByName(packed)
+        _windows(tokenizer, length, end, keep_ids), PIECE + ", near long").withColumn("row", F.monotonically_increasing_id()), "packing")
+    rest = pieces.where("near is not null")
+    placed = rest.join(staged(seed_windows(rest, length), "seed-windows"), "row", "left").withColumn("taken", F.coalesce("taken", F.lit(0)))
+    own = F.substring(F.col("ids"), F.lit(1), 4 * F.col("taken"))
+    seeded = placed.where("taken > 0").select("doc_id", "start", F.col("taken").cast("long").alias("length"), F.crc32(own).alias("ids_crc32"), "doc_tokens",
+                                              (-1 - F.col("seed")).alias("sequence_id"), F.col("offset_in").alias("offset"), own.alias("ids"))
+    free = placed.where("taken < length").select("near", "doc_id", (F.col("start") + F.col("taken")).alias("start"), "doc_tokens",
+                                                 F.substring(F.col("ids"), 4 * F.col("taken") + 1, 4 * F.col("length").cast("int")).alias("ids"))
+    ordered = free.repartitionByRange("near", "doc_id", "start").sortWithinPartitions("near", "doc_id", "start")
+    packed = ordered.select("doc_id", "start", "doc_tokens", "ids").mapInPandas(_pack(length, keep_ids), PIECE)
+    done = pieces.where("near is null").drop("near", "row").unionByName(seeded)
+    return (done if keep_ids else done.withColumn("ids", F.lit(None).cast("binary"))).unionByName(packed)
 
 
 def run_packing(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
