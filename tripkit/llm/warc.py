@@ -230,14 +230,16 @@ def archived_pages(spark: SparkSession, path: str) -> DataFrame:
     """
     size, digest = F.octet_length("payload").cast("long"), F.sha1("payload")
     read = staged(read_archive(spark, path).select(*FIELDS, size.alias("size"), digest.alias("digest"), "problem"), "archive-records")
-    target = read.where("record_type = 'response'").groupBy(F.col("record_id").alias("refers_to")).agg(
-        F.first(F.struct("page_id", "size", "digest")).alias("target"))
-    both = read.join(target, "refers_to", "left")
-    revisit = F.col("record_type") == "revisit"
-    found = F.when(revisit, F.col("target.digest")).otherwise(F.col("digest"))
-    problem = F.coalesce("problem", F.when(revisit & F.col("target").isNull(), "missing payload").when(found != F.col("named"), "wrong digest"))
-    return both.select("page_id", F.when(revisit, F.col("target.size")).otherwise(F.col("size")).alias("payload_bytes"), found.alias("payload_digest"),
-                       "record_type", F.col("target.page_id").alias("refers_to"), problem.alias("problem"))
+    told = F.struct("page_id", "size", "digest", "named", "problem")
+    own = read.where("record_type <> 'revisit' OR record_type IS NULL").select("record_type", told.alias("told"), F.lit(None).cast("struct<page_id: long, size: long, digest: string>").alias("of"))
+    target = read.where("record_type = 'response'").groupBy(F.col("record_id").alias("refers_to")).agg(F.first(F.struct("page_id", "size", "digest")).alias("of"))
+    # Revisits of one payload are joined with it in runs, so that a very frequent payload doesn't fill one task.
+    runs = read.where("record_type = 'revisit'").groupBy("refers_to", F.shiftright(F.monotonically_increasing_id(), 10).alias("run")).agg(F.collect_list(told).alias("run_told"))
+    revisits = runs.join(target, "refers_to", "left").select(F.lit("revisit").alias("record_type"), F.explode("run_told").alias("told"), "of")
+    found = F.coalesce("told.digest", "of.digest")
+    problem = F.coalesce("told.problem", F.when(found.isNull(), "missing payload").when(found != F.col("told.named"), "wrong digest"))
+    return own.unionByName(revisits).select("told.page_id", F.coalesce("told.size", "of.size").alias("payload_bytes"), found.alias("payload_digest"),
+                                            "record_type", F.col("of.page_id").alias("refers_to"), problem.alias("problem"))
 
 
 def run_web_archive(spark: SparkSession, folder: str) -> DataFrame:
