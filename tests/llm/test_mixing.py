@@ -68,3 +68,11 @@ def test_empty_tables(spark):
     assert mix(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0
     blank = mix(spark.createDataFrame([(1, None, None), (2, " ", "a")], "doc_id long, text string, source string")).collect()
     assert {(r.taken, r.target) for r in blank} == {(0, 0.0)}
+
+
+def test_rows_without_an_id_are_taken_as_planned(spark):
+    rows = [(k if k % 2 else None, "ab"[k % 3 == 0], "w " * 20, k) for k in range(3000)] + [(1, "a", "w " * 20, 5)] * 50
+    df = spark.createDataFrame(rows, "doc_id long, source string, text string, copies int")
+    planned = mix(df).agg({"copies": "sum"}).first()[0]
+    mixed = mixed_documents(df)
+    assert mixed.columns == df.columns and abs(mixed.count() - planned) <= 0.02 * planned and abs(planned - 1.5 * len(rows)) <= 0.02 * planned

@@ -60,28 +60,30 @@ def _overlap(start: Column, end: Column) -> Column:
 
 
 def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, most: float = 2, block: int = 16,
-        shard_words: int = 1 << 20, seed: int = 42) -> DataFrame:
+        shard_words: int = 1 << 20, seed: int = 42, carry: tuple[str, ...] = ()) -> DataFrame:
     """(doc_id, source, size, source_size, target, taken, copies) for every row of ``docs``.
 
     ``taken`` is the number of words the mix takes from the document, repeats counted; ``copies`` rounds that to
     whole documents. The mix holds ``share`` times all words. A null text has size 0 and is never taken; rows
-    without a source form a source of their own, the last in order. Repeated rows count as documents of their own
-    and ties are broken by id. An empty table, or one without words, gives targets of 0.
+    without a source form a source of their own, the last in order. Repeated rows and rows without an id count as
+    documents of their own, and ties are broken by id. An empty table, or one without words, gives targets of 0.
+    Columns named in ``carry`` are returned too.
 
     Sources are cut into shards of about ``shard_words`` words, so no task orders the whole of a large source.
     """
-    sizes = staged(docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), word_count(F.col("text")).alias("size")), "mix-sizes")
+    sizes = staged(docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), word_count(F.col("text")).alias("size"), *carry,
+                              F.coalesce(F.col("doc_id").cast("long"), -1 - F.monotonically_increasing_id()).alias("own_key")), "mix-sizes")
     sources = staged(source_targets(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most), "mix-sources")
     planned = sources.withColumn("blocks", F.round(F.sum("target").over(Window.partitionBy(F.lit(0))) / block).cast("long")).withColumn("all", F.lit(0))
     quotas = staged(apportion(planned, ["all"], ["source"], "target", "blocks").select(F.col("source").alias("name"), F.col("quota").alias("blocks")), "mix-sources")
     known = sources.join(quotas, F.col("source").eqNullSafe(F.col("name")), "left").select(
         F.col("source").alias("name"), "source_size", "target", F.coalesce("blocks", F.lit(0)).alias("blocks"))
     placed = sizes.join(known, F.col("source").eqNullSafe(F.col("name")), "left").drop("name").withColumn(
-        "shard", F.expr(f"pmod(xxhash64(doc_id, {seed}), cast(ceil(greatest(source_size, 1) / {shard_words}) as long))"))
+        "shard", F.expr(f"pmod(xxhash64(own_key, {seed}), cast(ceil(greatest(source_size, 1) / {shard_words}) as long))"))
     shards = placed.groupBy("source", "shard", "blocks").agg(F.sum("size").alias("length"))
     dealt = apportion(shards, ["source"], ["shard"], "length", "blocks").select(F.col("source").alias("name"), F.col("shard").alias("part"), "length", "quota")
     laid = placed.join(dealt, F.col("source").eqNullSafe(F.col("name")) & (F.col("shard") == F.col("part")), "left")
-    circle = Window.partitionBy("source", "shard").orderBy(F.xxhash64("doc_id", F.lit(seed + 1)), "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    circle = Window.partitionBy("source", "shard").orderBy(F.xxhash64("own_key", F.lit(seed + 1)), "own_key", "size").rowsBetween(Window.unboundedPreceding, -1)
     run = F.least(F.col("quota") * block, (F.col("length") * most).cast("long"))
     laid = laid.withColumn("at", F.coalesce(F.sum("size").over(circle), F.lit(0))).withColumn("rounds", F.expr("0L")).withColumn("run", run)
     laid = laid.withColumn("rounds", F.floor(F.col("run") / F.col("length"))).withColumn("rest", F.col("run") % F.col("length"))
@@ -90,16 +92,20 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float =
     partly = _overlap(F.col("from"), F.least(to, F.col("length"))) + _overlap(F.lit(0), to - F.col("length"))
     middle = F.pmod(F.col("at") + F.floor(F.col("size") / 2) - F.col("from"), F.col("length")) < F.col("rest")
     return laid.select(
-        "doc_id", "source", "size", "source_size", "target",
+        "doc_id", "source", "size", "source_size", "target", *carry,
         F.coalesce(F.col("rounds") * F.col("size") + partly, F.lit(0)).cast("long").alias("taken"),
         F.when(F.col("size") > 0, F.coalesce(F.col("rounds") + middle.cast("int"), F.lit(0))).otherwise(0).cast("int").alias("copies"))
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
-    """The rows of ``docs`` as the mix takes them: left out, once, or repeated."""
-    copies = mix(docs, **options).where("copies > 0").groupBy(F.col("doc_id").alias("mixed_id")).agg(F.max("copies").alias("mixed_copies"))
-    joined = docs.select(F.struct("*").alias("row")).join(copies, F.col("row.doc_id").cast("long").eqNullSafe(F.col("mixed_id")))
-    return joined.select("row", F.explode(F.expr("sequence(1, mixed_copies)"))).select("row.*")
+    """The rows of ``docs`` as the mix takes them: left out, once, or repeated.
+
+    Each row is taken as often as the mix says for it, whether or not its id is missing or repeated.
+    """
+    rows = staged(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("mixed_row")), "mix-rows")
+    copies = mix(rows.select("doc.doc_id", "doc.source", "doc.text", "mixed_row"), carry=("mixed_row",), **options)
+    taken = rows.join(copies.where("copies > 0").select("mixed_row", "copies"), "mixed_row")
+    return taken.select("doc", F.explode(F.expr("sequence(1, copies)"))).select("doc.*")
 
 
 def run_mixing(spark: SparkSession, folder: str) -> DataFrame:
