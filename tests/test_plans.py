@@ -46,7 +46,8 @@ def test_partitioned_layout_reads_only_the_requested_days(spark, sf0001):
     part = layouts.vendor_questions(spark.table(names["partitioned"]), "2022-06-01", "2022-06-30", 1)
     text = part._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(pickup_date" in text
-    days = {d for d in os.listdir(f"{root}/partitioned") if d.startswith("pickup_date=")}
+    version, = os.listdir(f"{root}/partitioned")
+    days = {d for d in os.listdir(f"{root}/partitioned/{version}") if d.startswith("pickup_date=")}
     assert len(days) > 30
     rows = {r.layout: (r.n_vendors, r.n_trips) for r in layouts.layout_equivalence(spark, names).collect()}
     assert len(set(rows.values())) == 1
