@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripkit.llm.staging import staged
+from tripkit.llm.tokens import encoder
 
 K1, B = 1.2, 0.75
-TEXTS = 16_384  # in a shard
+TEXTS = 4_096  # in a shard
 QUERIES = 2_048  # in a block
 
 
@@ -27,6 +28,7 @@ def ranges(first: np.ndarray, count: np.ndarray) -> np.ndarray:
 
 def _shards(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Postings by id: ``ids`` has each id of the shard once, ``held`` in how many texts, then those texts with their counts."""
+    encoder.cache_clear()  # a worker that made the ids may still hold all words it has seen
     rows: list[int] = []
     texts: list[np.ndarray] = []
 
@@ -78,15 +80,16 @@ def _search(idf: np.ndarray, mean: float, best: int):
                 sizes, ids, held, times, asked, lengths = (np.frombuffer(x, "<u4").astype(np.int64) for x in (p.sizes, p.ids, p.held, p.times, p.asked, p.lengths))
                 texts, first = np.frombuffer(p.texts, "<u2"), np.cumsum(held) - held
                 weights = np.repeat(idf[ids], held) * times * (K1 + 1) / (times + K1 * (1 - B + B * sizes[texts] / mean))
-                size, count = min(best, len(rows)), np.where(idf[ids] > 0, held, 0)
+                size, count, found = min(best, len(rows)), np.where(idf[ids] > 0, held, 0), []
                 for query, own in zip(queries, np.split(asked, np.cumsum(lengths)[:-1])):
                     at = np.searchsorted(ids, own)
                     at = at[(at < len(ids)) & (ids[np.minimum(at, len(ids) - 1)] == own)]
                     places = ranges(first[at], count[at])
                     scores = np.bincount(texts[places], weights[places], len(rows))
                     top = np.argpartition(-scores, size - 1)[:size]
-                    top = top[scores[top] > 0]
-                    yield pd.DataFrame({"query": query, "row": rows[top], "score": scores[top]})
+                    found.append((np.full(size, query), rows[top], scores[top]))
+                near = pd.DataFrame(dict(zip(("query", "row", "score"), map(np.concatenate, zip(*found)))))
+                yield near[near["score"] > 0]
     return run
 
 
@@ -103,7 +106,8 @@ def nearest(texts: DataFrame, queries: DataFrame, best: int = 32) -> DataFrame:
     held = np.zeros(max(totals, default=0) + 1)
     held[list(totals)] = list(totals.values())
     idf = np.maximum(0, np.log((n - held + 0.5) / (held + 0.5)))
-    blocks = queries.select("row", "ids").mapInPandas(_blocks, "queries binary, asked binary, lengths binary")
+    asked = staged(queries.select("row", "ids"), "queries")
+    blocks = asked.coalesce(max(1, -(-asked.count() // QUERIES))).mapInPandas(_blocks, "queries binary, asked binary, lengths binary")
     found = index.crossJoin(staged(blocks, "query-blocks")).mapInPandas(_search(idf, size / max(n, 1), best), "query long, row long, score double")
     order = Window.partitionBy("query").orderBy(F.desc("score"), "row")
     return found.withColumn("place", F.row_number().over(order)).where(F.col("place") <= best).drop("place")
