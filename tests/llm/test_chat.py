@@ -36,3 +36,10 @@ def test_table(spark):
     assert found[1].turns_sha256 == hashlib.sha256(b"user\nhi\nassistant\nyes\n").hexdigest()
     assert found[2].turns_sha256 == hashlib.sha256(b"assistant\n\n\nx\n").hexdigest()
     assert format_conversations(df.limit(0)).count() == 0
+
+
+def test_rows_without_an_id_stay_apart(spark):
+    rows = [(None, 0, "user", "a"), (None, 1, "assistant", "b"), (None, 1, "assistant", "b"), (7, 0, "user", "c"), (7, 1, "user", "d")]
+    df = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    found = [(r.conv_id, r.n_turns, r.loss_chars) for r in read_back(format_conversations(df)).collect()]
+    assert sorted(found, key=str) == sorted([(None, 1, 0), (None, 1, 1), (None, 1, 1), (7, 2, 0)], key=str)

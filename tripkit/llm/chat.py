@@ -69,8 +69,8 @@ def format_conversations(rows: DataFrame, template: Callable[[list[Turn]], str]
 
     ``turns`` and ``loss`` are spans in code points, end exclusive; ``rewrites`` is the first turn at which the
     template changed what it had rendered before, else null. Turns are ordered by number, missing numbers first;
-    equal numbers are ordered by role, then text, and repeated rows are all kept. A null role or text is empty, a
-    null conv_id is a conversation of its own, other columns are ignored, and an empty table gives no rows.
+    equal numbers are ordered by role, then text, and repeated rows are all kept. A null role or text is empty, each
+    row without a conv_id is a conversation of one turn, other columns are ignored, and an empty table gives no rows.
     A conversation is one training example, so it is rendered in one task and has to fit there.
     """
     def render(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -82,9 +82,11 @@ def format_conversations(rows: DataFrame, template: Callable[[list[Turn]], str]
                 out.append((conv, text, as_rows(spans), as_rows(loss), rewrites))
             yield pd.DataFrame(out, columns=["conv_id", "formatted", "turns", "loss", "rewrites"]).astype({"conv_id": "Int64", "rewrites": "Int64"})
 
-    grouped = rows.groupBy(F.col("conv_id").cast("long")).agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("said"))
+    told = rows.select(F.col("conv_id").cast("long").alias("conv_id"), F.struct("turn", "role", "text").alias("turn"))
+    grouped = told.where("conv_id is not null").groupBy("conv_id").agg(F.sort_array(F.collect_list("turn")).alias("said"))
+    alone = told.where("conv_id is null").select("conv_id", F.array("turn").alias("said"))
     spans = "array<struct<start: long, end: long>>"
-    return grouped.toDF("conv_id", "said").mapInPandas(render, f"conv_id long, formatted string, turns {spans}, loss {spans}, rewrites long")
+    return grouped.unionByName(alone).mapInPandas(render, f"conv_id long, formatted string, turns {spans}, loss {spans}, rewrites long")
 
 
 def _read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
