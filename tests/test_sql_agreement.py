@@ -27,7 +27,7 @@ REPORTS = [
     ("plans.quality", n) for n in ("cleaning_audit", "missing_value_counts", "table_shape", "late_rows_report",
                                    "duplicate_rows_report", "dedupe_trips", "zone_lookup_issues",
                                    "unmatched_location_ids", "trip_validation_quarantine", "location_parity")
-] + [("plans.sketches", "approx_top_zone_pairs")]
+] + [("plans.sketches", "approx_top_zone_pairs"), ("plans.sketches", "quarterly_top_zone_pairs")]
 
 JOBS = [
     ("plans.jobs", n) for n in ("clean_month_to_lake", "lake_to_warehouse", "raw_fhv_to_lake", "raw_hvfhv_to_lake",

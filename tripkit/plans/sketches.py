@@ -1,9 +1,9 @@
 """Approximate reports built on mergeable sketches.
 
 Sketch aggregates are partial-aggregated in every task and merged after the shuffle, so their memory is
-bounded per group whatever the row count: an HLL sketch for distinct counts and a quantile summary for
-percentiles. The pair ranking counts exactly, because (pickup, drop-off) pairs are bounded by the
-square of the zone count; each task pre-aggregates its pairs before anything is shuffled.
+bounded per group whatever the row count: an HLL sketch for distinct counts, a quantile summary for
+percentiles and a frequency summary for the busiest (pickup, drop-off) pairs. The frequency summary has room for
+every pair of the published zones, so their counts are exact, and damaged ids beyond them can't make it grow.
 """
 
 from __future__ import annotations
@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripkit.functions.timeparts import month_start_date, strict_timestamp
-from tripkit.operators.ranking import top_k
+from tripkit.operators.frequency import TRACKED, merged, most_frequent, summarized
+from tripkit.session import run_folder
 from tripkit.sources.tables import read_table
 
 # HLL sketch size: 2^14 buckets, about 0.8% relative standard error; small sets are counted exactly.
@@ -48,15 +49,30 @@ def run_approx_trip_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return approx_trip_quantiles(read_table(spark, folder, "hvfhv_trips"))
 
 
+def _with_pair(hvfhv: DataFrame) -> DataFrame:
+    """Add ``pair``, the two location ids as one value: ``pickup/drop-off``, with nothing in place of a NULL."""
+    ids = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ("PULocationID", "DOLocationID")]
+    return hvfhv.withColumn("pair", F.concat_ws("/", *ids))
+
+
+def _ranked_pairs(summaries: DataFrame, *by: str, k: int) -> DataFrame:
+    """The ``k`` busiest pairs of each summary, ties by ids ascending with NULL last.
+
+    A summary gives all pairs it holds, which are of a fixed number, so equal counts are ranked the same on every run.
+    """
+    found = most_frequent(summaries, *by, k=TRACKED).select(
+        *by, F.expr("try_cast(nullif(split(value, '/')[0], '') AS bigint)").alias("PULocationID"),
+        F.expr("try_cast(nullif(split(value, '/')[1], '') AS bigint)").alias("DOLocationID"), F.col("n").alias("est_trips"))
+    order = Window.partitionBy(*by).orderBy(F.col("est_trips").desc(), F.col("PULocationID").asc_nulls_last(),
+                                            F.col("DOLocationID").asc_nulls_last())
+    ranked = found.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= k)
+    return ranked.select(*by, "rank", "PULocationID", "DOLocationID", "est_trips")
+
+
 def approx_top_zone_pairs(hvfhv: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` most frequent (pickup, drop-off) id pairs (NULL a value of its own), ranked by count,
     ties by ids ascending with NULL last."""
-    pairs = hvfhv.groupBy("PULocationID", "DOLocationID").agg(F.count(F.lit(1)).alias("est_trips"))
-    best = top_k(pairs, [F.col("est_trips").desc(), F.col("PULocationID").asc_nulls_last(),
-                         F.col("DOLocationID").asc_nulls_last()], k)
-    w = Window.orderBy(F.col("est_trips").desc(), F.col("PULocationID").asc_nulls_last(),
-                       F.col("DOLocationID").asc_nulls_last())
-    return best.select(F.row_number().over(w).cast("int").alias("rank"), "PULocationID", "DOLocationID", "est_trips")
+    return _ranked_pairs(summarized(_with_pair(hvfhv), "pair"), k=k)
 
 
 def run_approx_top_zone_pairs(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,3 +85,34 @@ SELECT CAST(row_number() OVER (ORDER BY n DESC, PULocationID ASC NULLS LAST, DOL
 FROM (SELECT PULocationID, DOLocationID, COUNT(*) AS n FROM hvfhv_trips GROUP BY 1, 2)
 ORDER BY n DESC, PULocationID ASC NULLS LAST, DOLocationID ASC NULLS LAST LIMIT 20
 """
+
+
+def store_monthly_pairs(spark: SparkSession, hvfhv: DataFrame, path: str) -> DataFrame:
+    """Write one frequency summary of zone pairs for each pickup month (NULL a month of its own) and read them back."""
+    monthly = summarized(_with_pair(hvfhv).withColumn("month", month_start_date("pickup_datetime")), "pair", "month")
+    monthly.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def quarterly_top_zone_pairs(monthly: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` busiest (pickup, drop-off) pairs of each quarter, merged from stored monthly summaries.
+
+    No trip is read again, so a new month costs one summary, and any other period can be asked for in the same way.
+    """
+    quarters = monthly.withColumn("quarter", F.trunc("month", "quarter"))
+    return _ranked_pairs(merged(quarters, "quarter"), "quarter", k=k)
+
+
+def run_quarterly_top_zone_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    path = f"{run_folder(spark, 'monthly_pairs')}/summaries"
+    return quarterly_top_zone_pairs(store_monthly_pairs(spark, read_table(spark, folder, "hvfhv_trips"), path))
+
+
+QUARTERLY_TOP_ZONE_PAIRS_SQL = """
+SELECT quarter, CAST(place AS INTEGER) AS rank, PULocationID, DOLocationID, n AS est_trips
+FROM (SELECT *, row_number() OVER (PARTITION BY quarter ORDER BY n DESC, PULocationID ASC NULLS LAST,
+                                   DOLocationID ASC NULLS LAST) AS place
+      FROM (SELECT CAST(date_trunc('quarter', pickup_datetime) AS DATE) AS quarter, PULocationID, DOLocationID, COUNT(*) AS n
+            FROM hvfhv_trips GROUP BY 1, 2, 3))
+WHERE place <= 10
+"""
