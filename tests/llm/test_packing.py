@@ -6,6 +6,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 from tokenizers import Tokenizer
 
@@ -80,6 +81,24 @@ def test_whole_corpus_search_finds_the_best_neighbours(spark, n):
     assert np.mean(recall) >= 0.999
 
 
+def test_a_task_gives_each_query_its_best_texts_once_however_many_shards_it_reads(monkeypatch):
+    monkeypatch.setattr(lexical_index, "TEXTS", 50)
+    rnd = np.random.default_rng(5)
+    texts = [np.minimum(rnd.zipf(1.3, rnd.integers(5, 60)), 900).astype("<u4") for _ in range(600)]
+    texts[100:300] = [texts[100]] * 200  # copies score the same
+    table = pd.DataFrame({"row": range(600), "ids": [t.tobytes() for t in texts]})
+    shards, blocks = (pd.concat(make(iter([part]))) for make, part in ((lexical_index._shards, table), (lexical_index._blocks, table[::40])))
+    full, held = Index(texts), np.bincount(np.concatenate([np.unique(t) for t in texts]))
+    idf = np.maximum(0, np.log((600 - held + 0.5) / (held + 0.5)))
+    search = lexical_index._search(idf, np.flatnonzero((idf > 0) & (held > 40)), np.mean([len(t) for t in texts]), 10)
+    found = pd.concat(search(iter([shards.merge(blocks, how="cross")])))
+    assert len(shards) == 12 and found.groupby("query").size().to_dict() == {k: 10 for k in range(0, 600, 40)}
+    for query, own in found.groupby("query"):
+        scores = full.scores(texts[query])
+        assert np.allclose(scores[own["row"]], own["score"], atol=1e-6)
+        assert np.allclose(np.sort(own["score"]), np.sort(scores)[-10:], atol=1e-6)
+
+
 def test_seed_windows_are_full_and_use_each_text_once(spark):
     table, texts = remainders(spark, 2000, 4)
     rows = seed_windows(table, 128).collect()

@@ -18,7 +18,9 @@ from tripkit.llm.tokens import encoder
 
 K1, B = 1.2, 0.75
 TEXTS = 4_096  # in a shard
-QUERIES = 2_048  # in a block
+QUERIES = 1_024  # in a block
+PARTS = 12  # of the index; each gives its own best texts for a query, however many shards it has
+COMMON = 512  # ids at most whose scores are a matrix product
 
 
 def ranges(first: np.ndarray, count: np.ndarray) -> np.ndarray:
@@ -72,24 +74,53 @@ def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame([packed], columns=["queries", "asked", "lengths"])
 
 
-def _search(idf: np.ndarray, mean: float, best: int):
+def _search(idf: np.ndarray, common: np.ndarray, mean: float, best: int):
+    """The ``best`` texts of each query over all shards that a task is given.
+
+    Ids in ``common`` are held by many texts, so their scores are one matrix product; the others go by their postings.
+    """
+    column = np.full(len(idf), -1)
+    column[common] = np.arange(len(common))
+
+    def scores_of(p, queries: int, texts_in: int) -> np.ndarray:
+        sizes, ids, held, times, asked, lengths = (np.frombuffer(x, "<u4").astype(np.int64) for x in (p.sizes, p.ids, p.held, p.times, p.asked, p.lengths))
+        texts, owner = np.frombuffer(p.texts, "<u2").astype(np.int64), np.repeat(np.arange(queries), lengths)
+        weights = np.repeat(idf[ids], held) * times * (K1 + 1) / (times + K1 * (1 - B + B * sizes[texts] / mean))
+        owner, asked = owner[asked < len(idf)], asked[asked < len(idf)]
+        by_posting, by_ask = np.repeat(column[ids], held), column[asked]
+        weight, wanted = np.zeros((len(common), texts_in)), np.zeros((queries, len(common)))
+        weight[by_posting[by_posting >= 0], texts[by_posting >= 0]] = weights[by_posting >= 0]
+        wanted[owner[by_ask >= 0], by_ask[by_ask >= 0]] = 1
+        at = np.minimum(np.searchsorted(ids, asked), len(ids) - 1)
+        rare = (ids[at] == asked) & (by_ask < 0) & (idf[asked] > 0)
+        at, count = at[rare], held[at[rare]]
+        places = ranges((np.cumsum(held) - held)[at], count)
+        cells = np.repeat(owner[rare] * texts_in, count) + texts[places]
+        return wanted @ weight + np.bincount(cells, weights[places], queries * texts_in).reshape(queries, texts_in)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        kept: dict[int, tuple] = {}  # by block: its queries, the lowest score that is still among the best, and the best
         for batch in batches:
             for p in batch.itertuples(index=False):
                 rows, queries = (np.frombuffer(x, "<i8") for x in (p.rows, p.queries))
-                sizes, ids, held, times, asked, lengths = (np.frombuffer(x, "<u4").astype(np.int64) for x in (p.sizes, p.ids, p.held, p.times, p.asked, p.lengths))
-                texts, first = np.frombuffer(p.texts, "<u2"), np.cumsum(held) - held
-                weights = np.repeat(idf[ids], held) * times * (K1 + 1) / (times + K1 * (1 - B + B * sizes[texts] / mean))
-                size, count, found = min(best, len(rows)), np.where(idf[ids] > 0, held, 0), []
-                for query, own in zip(queries, np.split(asked, np.cumsum(lengths)[:-1])):
-                    at = np.searchsorted(ids, own)
-                    at = at[(at < len(ids)) & (ids[np.minimum(at, len(ids) - 1)] == own)]
-                    places = ranges(first[at], count[at])
-                    scores = np.bincount(texts[places], weights[places], len(rows))
-                    top = np.argpartition(-scores, size - 1)[:size]
-                    found.append((np.full(size, query), rows[top], scores[top]))
-                near = pd.DataFrame(dict(zip(("query", "row", "score"), map(np.concatenate, zip(*found)))))
-                yield near[near["score"] > 0]
+                _, floor, *old = kept.get(int(queries[0]), (queries, np.zeros(len(queries)), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)))
+                scores = scores_of(p, len(queries), len(rows))
+                better = scores > floor[:, None] + 1e-9
+                many = np.flatnonzero(better.sum(axis=1) > best)
+                if len(many):
+                    better[many] = False
+                    better[many[:, None], np.argpartition(-scores[many], best - 1, axis=1)[:, :best]] = True
+                query, text = np.nonzero(better)
+                # Rounded, so that equal texts score the same wherever they stand in a shard.
+                query, row, score = map(np.concatenate, zip(old, (query, rows[text], scores[query, text].round(9))))
+                order = np.lexsort((row, -score, query))
+                query, row, score = query[order], row[order], score[order]
+                place = np.arange(len(query)) - np.searchsorted(query, query)
+                floor = np.zeros(len(queries))
+                floor[query[place == best - 1]] = score[place == best - 1]
+                kept[int(queries[0])] = queries, floor, query[place < best], row[place < best], score[place < best]
+        for queries, _, query, row, score in kept.values():
+            yield pd.DataFrame({"query": queries[query], "row": row, "score": score})
     return run
 
 
@@ -97,8 +128,11 @@ def nearest(texts: DataFrame, queries: DataFrame, best: int = 32) -> DataFrame:
     """(query, row, score): for each query the ``best`` texts by BM25 over all of ``texts``.
 
     Both tables hold ``row`` (long, unique) and ``ids`` (little-endian 32-bit integers, at least one). An id in over half
-    of the texts has no weight. Texts without a common id are no neighbours; ties go to the smaller row within a shard's
-    best. The vocabulary's counts pass through the driver, texts and queries don't.
+    of the texts has no weight. Texts without a common id are no neighbours; ties go to the smaller row within the best of a
+    part of the index. The vocabulary's counts pass through the driver, texts and queries don't.
+
+    Every query is scored against every text, so the time grows with the product of both numbers; the rows that tasks
+    give back grow with the queries alone.
     """
     index = staged(texts.select("row", "ids").mapInPandas(_shards, "rows binary, sizes binary, ids binary, held binary, texts binary, times binary"), "lexical-index")
     totals = {r.id: r.n for r in index.select("ids", "held", "sizes").mapInPandas(_totals, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect()}
@@ -106,8 +140,11 @@ def nearest(texts: DataFrame, queries: DataFrame, best: int = 32) -> DataFrame:
     held = np.zeros(max(totals, default=0) + 1)
     held[list(totals)] = list(totals.values())
     idf = np.maximum(0, np.log((n - held + 0.5) / (held + 0.5)))
+    common = np.argsort(-np.where(idf > 0, held, 0), kind="stable")[:COMMON]
+    common = common[(idf[common] > 0) & (held[common] > n / 16)]
     asked = staged(queries.select("row", "ids"), "queries")
     blocks = asked.coalesce(max(1, -(-asked.count() // QUERIES))).mapInPandas(_blocks, "queries binary, asked binary, lengths binary")
-    found = index.crossJoin(staged(blocks, "query-blocks")).mapInPandas(_search(idf, size / max(n, 1), best), "query long, row long, score double")
+    pairs = index.coalesce(PARTS).hint("shuffle_replicate_nl").crossJoin(staged(blocks, "query-blocks"))
+    found = pairs.mapInPandas(_search(idf, common, size / max(n, 1), best), "query long, row long, score double")
     order = Window.partitionBy("query").orderBy(F.desc("score"), "row")
     return found.withColumn("place", F.row_number().over(order)).where(F.col("place") <= best).drop("place")
