@@ -1,11 +1,14 @@
 """Request matches and silence alerts agree with plain SQL over the same trips, also when stopped after any month."""
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_same
 from tripkit.session import run_folder
 from tripkit.sources.tables import read_table
+from tripkit.streaming import jobs
 from tripkit.streaming.requests import PICKUP, REQUEST, STREAM_REQUEST_MATCHES_SQL, read_request_matches, start_request_matches
 from tripkit.streaming.silence import STREAM_SILENT_BASES_SQL, start_silent_bases
 
@@ -33,6 +36,24 @@ def test_matches_survive_restarts(spark, request, folder):
     assert held.select(F.min("key.month")).first()[0].month == 12  # earlier months were let go
 
 
+def test_request_state_is_on_disk_and_split_by_landed_rows(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(jobs, "STATE_ROWS", 100)
+    run, trips = run_folder(spark, "requests-size-test"), read_table(spark, sf0001, "hvfhv_trips").where("request_datetime IS NOT NULL").limit(1000)
+    land(trips, ["2022"], (REQUEST.fieldNames(), "true", f"{run}/requests"), (PICKUP.fieldNames(), "true", f"{run}/pickups"))
+    rows = spark.read.parquet(f"{run}/requests").count()
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider)
+    spark.conf.set(provider, "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider")
+    try:
+        start_request_matches(spark, f"{run}/requests", f"{run}/pickups", f"{run}/out", f"{run}/checkpoint")
+    finally:
+        spark.conf.set(provider, before)
+    with open(f"{run}/checkpoint/offsets/0") as log:
+        settings = json.loads(log.read().splitlines()[1])["conf"]
+    assert settings[provider].endswith(".RocksDBStateStoreProvider")
+    assert int(settings["spark.sql.shuffle.partitions"]) == -(-2 * rows // 100) > 8
+
+
 @pytest.mark.parametrize("folder", ["sf0001", "odd"])
 def test_alerts_survive_restarts(spark, request, folder):
     folder, run = request.getfixturevalue(folder), run_folder(spark, "silence-test")

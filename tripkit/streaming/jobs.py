@@ -25,6 +25,11 @@ YELLOW_LANDED = T.StructType(YELLOW_RAW.fields + [SOURCE_FILE])
 GREEN_LANDED = T.StructType(GREEN_DECLARED.fields + [SOURCE_FILE])
 HVFHV_LANDED = T.StructType(HVFHV_DECLARED.fields + [SOURCE_FILE])
 
+STATE_ROWS = 500_000  # landed rows for each state partition
+# State on local disk instead of the JVM heap, with one limit for the memory of all state partitions of an executor.
+ROCKSDB = {"spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+           "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true"}
+
 
 def landing_stream(spark: SparkSession, folder: str, schema: T.StructType, pattern: str | None = None,
                    max_files_per_trigger: int | None = None) -> DataFrame:
@@ -69,6 +74,12 @@ def start_query(writer, trigger: str, spark: SparkSession | None = None, state_p
         query.awaitTermination()
 
 
+def state_partitions_for(spark: SparkSession, *landings: str) -> int:
+    """State partitions for a stream that may keep every row of what has landed: a task's share doesn't grow with the data."""
+    landed = sum(spark.read.parquet(folder).count() for folder in landings)
+    return max(8, -(-landed // STATE_ROWS))
+
+
 def _overwrite_table(path: str):
     """A foreachBatch function writing the whole (complete-mode) result of each micro-batch to ``path``.
 

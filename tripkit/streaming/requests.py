@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tripkit.functions.batches import batch_month, batch_start
 from tripkit.schemas import parse_schema
-from tripkit.streaming.jobs import event_time, landing_stream, start_query
+from tripkit.streaming.jobs import ROCKSDB, event_time, landing_stream, start_query, state_partitions_for
 
 REQUEST = parse_schema("source_file string, hvfhs_license_num string, dispatching_base_num string, PULocationID bigint, "
                        "DOLocationID bigint, request_datetime timestamp_ntz")
@@ -40,12 +40,14 @@ def start_request_matches(spark: SparkSession, requests: str, pickups: str, out_
                           trigger: str = "availableNow", state_partitions: int | None = None) -> None:
     """Match what lands in the folders ``requests`` and ``pickups``; each micro-batch writes the requests it changed.
 
-    A micro-batch that is repeated after a stop replaces its own output."""
+    A micro-batch that is repeated after a stop replaces its own output. ``state_partitions`` is fixed at the first start;
+    by default it follows from the rows that have landed by then."""
     def write(batch: DataFrame, number: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out_path}/batch={number}")
 
     found = request_matches(landing_stream(spark, requests, REQUEST), landing_stream(spark, pickups, PICKUP), minutes)
-    start_query(found.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write), trigger, spark, state_partitions)
+    start_query(found.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write), trigger, spark,
+                state_partitions or state_partitions_for(spark, requests, pickups), ROCKSDB)
 
 
 def read_request_matches(spark: SparkSession, out_path: str) -> DataFrame:

@@ -15,11 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from tripkit.functions.batches import batch_month
-from tripkit.streaming.jobs import HVFHV_LANDED, event_time, landing_stream, start_query
+from tripkit.streaming.jobs import HVFHV_LANDED, ROCKSDB, event_time, landing_stream, start_query
 
 HOURS = 24
-# Timers need this state store.
-ROCKSDB = {"spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"}
 
 
 class Silences(StatefulProcessor):
@@ -79,7 +77,7 @@ def start_silent_bases(spark: SparkSession, landing: str, out_path: str, checkpo
     """Append alerts to ``out_path`` as monthly files land."""
     alerts = silent_bases(landing_stream(spark, landing, HVFHV_LANDED), hours)
     start_query(alerts.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint).option("path", out_path),
-                trigger, spark, state_partitions, ROCKSDB)
+                trigger, spark, state_partitions, ROCKSDB)  # timers need this state store
 
 
 STREAM_SILENT_BASES_SQL = f"""
