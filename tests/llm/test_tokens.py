@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from tripkit.llm import tokens
 from tripkit.llm.tokens import Encoder
 
 PIECES = ["The", "the,", "it's", "'s", "don't.", " ", "  ", "\n", "\t", "\r\n", "\xa0", " ", "\x1c", "\x85", "é", "é", "́", "ΑΣ", "Σ.", "İ", "ß", "日本。",
@@ -29,3 +30,27 @@ def test_same_ids_as_running_text(name):
     check()
     ids, lengths = own.encode_with_end(["", "a"], 7)
     assert ids[0] == 7 and ids[-1] == 7 and lengths.tolist()[0] == 1
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_known_words_are_not_encoded_again(name, monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    own, library = Encoder(path), Tokenizer.from_file(path)
+    own.encode(["some words here and more  words:\nsome %%% - here"])
+    text = "some words  here%%% and more words: here"
+    expected = library.encode(text, add_special_tokens=False).ids
+    own.encode(["a%%%"])
+    monkeypatch.setattr(own, "_library", None)
+    monkeypatch.setattr(own, "_model", None, raising=False)
+    assert own.encode([text])[0].tolist() == expected
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_ids_stay_when_rare_words_are_dropped(name, monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    monkeypatch.setattr(tokens, "KNOWN", 20)
+    own, library = Encoder(path), Tokenizer.from_file(path)
+    for k in range(30):
+        text = f"The common Words, number{k} and {'x' * k}y. <|ENDOFTEXT|>"  # made up for the test; not the end mark, which is in lower case
+        assert own.encode([text])[0].tolist() == library.encode(text, add_special_tokens=False).ids
+        assert len(own._index) < 60

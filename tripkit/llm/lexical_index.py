@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripkit.llm.staging import staged
-from tripkit.llm.tokens import encoder
+from tripkit.llm.tokens import encoder, ranges
 
 K1, B = 1.2, 0.75
 TEXTS = 4_096  # in a shard
@@ -23,11 +23,6 @@ PARTS = 12  # of the index; each gives its own best texts for a query, however m
 COMMON = 512  # ids at most whose scores are a matrix product
 
 
-def ranges(first: np.ndarray, count: np.ndarray) -> np.ndarray:
-    """The places of several ranges in a row, each given by its first place and length."""
-    return np.repeat(first - (np.cumsum(count) - count), count) + np.arange(int(count.sum()))
-
-
 def _shards(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Postings by id: ``ids`` has each id of the shard once, ``held`` in how many texts, then those texts with their counts."""
     encoder.cache_clear()  # a worker that made the ids may still hold all words it has seen

@@ -19,9 +19,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripkit.llm.lexical_index import B, K1, nearest, ranges
+from tripkit.llm.lexical_index import B, K1, nearest
 from tripkit.llm.staging import staged, text_slices
-from tripkit.llm.tokens import encoder
+from tripkit.llm.tokens import encoder, ranges
 from tripkit.llm.wordhash import mix, window_hashes
 
 SHARD = 1024  # remainders in one slice
