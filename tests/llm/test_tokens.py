@@ -2,6 +2,7 @@
 
 import os
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -54,3 +55,23 @@ def test_ids_stay_when_rare_words_are_dropped(name, monkeypatch):
         text = f"The common Words, number{k} and {'x' * k}y. <|ENDOFTEXT|>"  # made up for the test; not the end mark, which is in lower case
         assert own.encode([text])[0].tolist() == library.encode(text, add_special_tokens=False).ids
         assert len(own._index) < 60
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_pieces_with_equal_hashes_or_long_names_keep_their_own_ids(name, monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    monkeypatch.setattr(tokens, "SPREAD", np.array([[1], [0], [0]], np.uint64))  # only the first eight bytes tell pieces apart
+    own, library = Encoder(path), Tokenizer.from_file(path)
+    text = " ".join(f"{'abcdefgh' * k}{end}" for k in range(1, 5) for end in ("", "one", "two", "one"))
+    for _ in range(3):
+        assert own.encode([text, text])[0].tolist() == 2 * library.encode(text, add_special_tokens=False).ids
+
+
+def test_accented_words_are_known_before_any_mark(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    own, library = Encoder(path), Tokenizer.from_file(path)
+    own.encode(["un café là , . %%%", "a, a. a%%%"])
+    text = "un café, là. café%%% là, café."
+    expected = library.encode(text, add_special_tokens=False).ids
+    monkeypatch.setattr(own, "_library", None)
+    assert own.encode([text])[0].tolist() == expected

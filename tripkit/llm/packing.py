@@ -40,15 +40,17 @@ def _windows(tokenizer: str, length: int, end: int, keep_ids: bool):
         sequence = TaskContext.get().partitionId() << 32
         for part in text_slices(batches):
             ids, sizes = encoder(tokenizer).encode_with_end(part["text"].tolist(), end)
-            pairs, rows = window_hashes(mix(ids.astype(np.uint64)), 2), []
-            for doc, b, n in zip(part["doc_id"], np.cumsum(sizes).tolist(), sizes.tolist()):
+            rests, ends, rows = sizes % length, np.cumsum(sizes), []
+            first = np.cumsum(rests) - rests
+            pairs = window_hashes(mix(ids[ranges(ends - rests, rests)].astype(np.uint64)), 2) >> np.uint64(1)
+            for doc, b, n, at_rest in zip(part["doc_id"], ends.tolist(), sizes.tolist(), first.tolist()):
                 a, doc = b - n, None if pd.isna(doc) else int(doc)
                 for at in range(0, n - length + 1, length):
                     own = ids[a + at:a + at + length]
                     rows.append((doc, at, length, _crc(own), n, 2 * sequence, 0, own.astype("<u4").tobytes() if keep_ids else None, None))
                     sequence += 1
                 if rest := n % length:
-                    near = int(pairs[b - rest:b - 1].min() >> np.uint64(1)) if rest > 1 else 0
+                    near = int(pairs[at_rest:at_rest + rest - 1].min()) if rest > 1 else 0
                     rows.append((doc, n - rest, rest, None, n, None, None, ids[b - rest:b].astype("<u4").tobytes(), near))
             frame = pd.DataFrame(rows, columns=[*COLUMNS, "near"])
             yield frame.astype({c: "Int64" for c in ("doc_id", "ids_crc32", "sequence_id", "offset", "near")})
@@ -70,10 +72,19 @@ class Index:
         idf = np.maximum(0, np.log((len(texts) - df + 0.5) / (df + 0.5)))
         self.weights = np.repeat(idf, df) * times * (K1 + 1) / (times + K1 * (1 - B + B * sizes[self.docs] / sizes.mean()))
         self.first, self.df, self.size = first, np.where(idf > 0, df, 0), len(texts)
+        weighty = np.repeat(idf > 0, df)
+        owners, own = self.docs[weighty], np.repeat(np.arange(len(df)), df)[weighty]
+        self.own = np.split(own[np.argsort(owners, kind="stable")], np.cumsum(np.bincount(owners, minlength=len(texts)))[:-1])
 
     def scores(self, text: np.ndarray) -> np.ndarray:
         """The BM25 score of every text for the ids of ``text``."""
-        at = np.searchsorted(self.terms, np.unique(text))
+        return self._sums(np.searchsorted(self.terms, np.unique(text)))
+
+    def scores_for(self, k: int) -> np.ndarray:
+        """The same for the ids of text ``k`` of the shard."""
+        return self._sums(self.own[k])
+
+    def _sums(self, at: np.ndarray) -> np.ndarray:
         n = self.df[at]
         places = ranges(self.first[at], n)
         return np.bincount(self.docs[places], self.weights[places], self.size).astype(float)
@@ -93,7 +104,7 @@ def fill_windows(texts: list[np.ndarray], length: int, window: list[tuple[int, i
             seed += 1
         if seed == len(texts):
             break
-        near = index.scores(texts[seed])
+        near = index.scores_for(seed)
         near[seed] = np.inf
         near[~free] = -1
         taken = 0
